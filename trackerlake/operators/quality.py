@@ -52,18 +52,20 @@ def quality_verdict(metrics: DataFrame, min_records: int = 100, max_null_percent
     ok_rows = F.col("total_records") >= min_records
     ok_ids = F.col("id_null_percentage") <= max_null_percentage
     ok_titles = F.col("title_null_percentage") <= max_null_percentage
-    checks = F.array(
-        F.struct(F.lit("min_records").alias("check_name"), F.lit("error").alias("severity"),
-                 d("total_records").alias("observed"), F.lit(float(min_records)).alias("threshold"),
-                 ok_rows.alias("passed")),
-        F.struct(F.lit("id_nulls"), F.lit("error"), d("id_null_percentage"), F.lit(float(max_null_percentage)), ok_ids),
-        F.struct(F.lit("title_nulls"), F.lit("error"), d("title_null_percentage"),
-                 F.lit(float(max_null_percentage)), ok_titles),
-        F.struct(F.lit("recent_records"), F.lit("warning"), d("recent_records"), F.lit(float(min_recent)),
-                 F.col("recent_records") >= min_recent),
-        F.struct(F.lit("overall"), F.lit("error"), F.lit(None).cast("double"), F.lit(None).cast("double"),
-                 ok_rows & ok_ids & ok_titles),
-    )
+    none = F.lit(None).cast("double")
+    specs = [
+        ("min_records", "error", d("total_records"), F.lit(float(min_records)), ok_rows),
+        ("id_nulls", "error", d("id_null_percentage"), F.lit(float(max_null_percentage)), ok_ids),
+        ("title_nulls", "error", d("title_null_percentage"), F.lit(float(max_null_percentage)), ok_titles),
+        ("recent_records", "warning", d("recent_records"), F.lit(float(min_recent)),
+         F.col("recent_records") >= min_recent),
+        ("overall", "error", none, none, ok_rows & ok_ids & ok_titles),
+    ]
+    checks = F.array(*[
+        F.struct(F.lit(name).alias("check_name"), F.lit(sev).alias("severity"), obs.alias("observed"),
+                 thr.alias("threshold"), ok.alias("passed"))
+        for name, sev, obs, thr, ok in specs
+    ])
     return metrics.select(*REPO, F.inline(checks))
 
 

@@ -44,3 +44,13 @@ def local_path(path: str) -> str:
         while path.startswith("//"):
             path = path[1:]
     return os.path.abspath(path)
+
+
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """Point ``DataFrame.checkpoint`` at the shared checkpoint folder when the context has none."""
+    current = spark.sparkContext.getCheckpointDir()
+    if current:
+        return current
+    folder = f"{checkpoint_root(spark)}/rdd"
+    spark.sparkContext.setCheckpointDir(folder)
+    return folder
