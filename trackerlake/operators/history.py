@@ -125,6 +125,25 @@ def classify_batch(batch: DataFrame, live: DataFrame, tracked=TRACKED_COLUMNS) -
     return joined.withColumn("change_class", cls).drop("_has_live", *[f"_live_{c}" for c in tracked])
 
 
+def classify_newer(batch: DataFrame, live: DataFrame) -> DataFrame:
+    """Class each record as ``new``, ``changed`` (strictly newer ``updated_at``) or ``stale``.
+
+    Used where records arrive in any order and the newest update must win
+    whatever the order: a record replaces the live version only when its
+    ``updated_at`` is later (a set time beats NULL); on a tie the live version
+    stays. The result does not depend on how records are split into batches.
+    """
+    cur = live.select("id", F.col("updated_at").alias("_live_updated_at"), F.lit(True).alias("_has_live"))
+    newer = F.col("updated_at").isNotNull() & (
+        F.col("_live_updated_at").isNull() | (F.col("updated_at") > F.col("_live_updated_at")))
+    cls = (
+        F.when(F.col("_has_live").isNull(), F.lit("new"))
+        .when(newer, F.lit("changed"))
+        .otherwise(F.lit("stale"))
+    )
+    return batch.join(cur, "id", "left").withColumn("change_class", cls).drop("_has_live", "_live_updated_at")
+
+
 def apply_batch(history: DataFrame, classified: DataFrame, batch_ts) -> DataFrame:
     """The history after a type-2 load of a classified batch at ``batch_ts``.
 
