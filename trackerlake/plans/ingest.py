@@ -51,3 +51,98 @@ def approx_daily_active_issues(spark: SparkSession, tables_dir: str) -> DataFram
     """Per repository and day of update, approximately how many distinct issues were updated."""
     accepted = I.accepted_records(I.checked_records(counted_pages(C.pages(spark, tables_dir))))
     return I.approx_daily_active(accepted)
+
+
+# DuckDB statement of the ingest: counted pages, array elements, reject reason and flattened fields.
+_ISO = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,9})?(Z|[+-]\d{2}:\d{2})$"
+_TS_CHECK = "(json_type(e, '$.KEY') IS NOT NULL AND json_type(e, '$.KEY') <> 'NULL' AND (VALUE) IS NULL)"
+_TS_VALUE = ("CASE WHEN regexp_matches(json_extract_string(e, '$.KEY'), '" + _ISO + "') "
+             "THEN timezone('UTC', TRY_CAST(json_extract_string(e, '$.KEY') AS TIMESTAMPTZ)) END")
+
+
+def _ts(k: str) -> str:
+    return _TS_VALUE.replace("KEY", k)
+
+
+def _ts_bad(k: str) -> str:
+    return _TS_CHECK.replace("VALUE", _ts(k)).replace("KEY", k)
+
+
+def _bad_list(k: str) -> str:
+    return (f"(json_type(e, '$.{k}') IS NOT NULL AND json_type(e, '$.{k}') <> 'NULL' AND "
+            f"(json_type(e, '$.{k}') <> 'ARRAY' OR list_bool_or([json_type(x) NOT IN ('OBJECT', 'NULL') "
+            f"FOR x IN json_extract(e, '$.{k}[*]')])))")
+
+
+def _names(k: str, field: str) -> str:
+    return (f"coalesce(list_filter([json_extract_string(x, '$.{field}') FOR x IN json_extract(e, '$.{k}[*]') "
+            f"IF json_type(x) = 'OBJECT'], lambda n: n IS NOT NULL AND n <> ''), []::VARCHAR[])")
+
+
+INGEST_ELEMENTS_SQL = f"""
+WITH counted AS (
+  SELECT * FROM issue_pages
+  QUALIFY row_number() OVER (PARTITION BY repo_owner, repo_name, fetched_at, page_no ORDER BY landed_at, page_id) = 1),
+arrays AS (
+  SELECT repo_owner, repo_name, fetched_at, page_no, json_extract(payload, '$[*]') AS arr FROM counted
+  WHERE json_valid(payload) AND json_type(payload) = 'ARRAY'),
+elements AS (
+  SELECT repo_owner, repo_name, fetched_at, page_no, unnest(range(len(arr)))::INT AS position, unnest(arr) AS e
+  FROM arrays),
+checked AS (
+  SELECT *, CASE
+    WHEN json_type(e) <> 'OBJECT' THEN 'not_object'
+    WHEN {_bad_list('labels')} THEN 'bad_labels'
+    WHEN {_bad_list('assignees')} THEN 'bad_assignees'
+    WHEN json_type(e, '$.comments') IS NOT NULL AND json_type(e, '$.comments') <> 'NULL'
+      AND (json_type(e, '$.comments') NOT IN ('BIGINT', 'UBIGINT')
+           OR TRY_CAST(json_extract_string(e, '$.comments') AS INTEGER) IS NULL) THEN 'bad_comments'
+    WHEN {_ts_bad('created_at')} OR {_ts_bad('updated_at')}
+      OR {_ts_bad('closed_at')} THEN 'bad_timestamp'
+  END AS reason
+  FROM elements)"""
+
+ISSUE_PAGE_INGEST_SQL = INGEST_ELEMENTS_SQL + f"""
+SELECT repo_owner, repo_name, timezone('UTC', fetched_at) AS fetched_at, page_no, position,
+  TRY_CAST(json_extract_string(e, '$.id') AS BIGINT) AS id,
+  TRY_CAST(json_extract_string(e, '$.number') AS INTEGER) AS number,
+  json_extract_string(e, '$.title') AS title, json_extract_string(e, '$.state') AS state,
+  {_ts('created_at')} AS created_at, {_ts('closed_at')} AS closed_at, {_ts('updated_at')} AS updated_at,
+  json_extract_string(e, '$.user.login') AS user_login,
+  {_names('assignees', 'login')} AS assignees, {_names('labels', 'name')} AS labels,
+  CASE WHEN json_type(e, '$.comments') IS NULL THEN 0
+       ELSE TRY_CAST(json_extract_string(e, '$.comments') AS INTEGER) END AS comments,
+  json_extract_string(e, '$.milestone.title') AS milestone_title,
+  CASE WHEN json_type(e, '$.pull_request') IS NULL OR json_type(e, '$.pull_request') = 'NULL'
+         OR (json_type(e, '$.pull_request') = 'OBJECT' AND len(json_keys(e, '$.pull_request')) = 0) THEN NULL
+       ELSE struct_pack(url := json_extract_string(e, '$.pull_request.url'),
+                        html_url := json_extract_string(e, '$.pull_request.html_url'),
+                        diff_url := json_extract_string(e, '$.pull_request.diff_url'),
+                        patch_url := json_extract_string(e, '$.pull_request.patch_url')) END AS pull_request,
+  json_extract_string(e, '$.body') AS body
+FROM checked WHERE reason IS NULL"""
+
+REJECT_REASONS_REPORT_SQL = INGEST_ELEMENTS_SQL + """
+SELECT repo_owner, repo_name, coalesce(reason, 'null_id') AS reason, count(*) AS rejected FROM checked
+WHERE reason IS NOT NULL OR TRY_CAST(json_extract_string(e, '$.id') AS BIGINT) IS NULL
+GROUP BY ALL"""
+
+PAGE_LANDING_AUDIT_SQL = """
+WITH counted AS (
+  SELECT * FROM issue_pages
+  QUALIFY row_number() OVER (PARTITION BY repo_owner, repo_name, fetched_at, page_no ORDER BY landed_at, page_id) = 1),
+c AS (SELECT repo_owner, repo_name, fetched_at, page_no,
+        CASE WHEN json_valid(payload) AND json_type(payload) = 'ARRAY' THEN json_array_length(payload) END AS n
+      FROM counted),
+l AS (SELECT repo_owner, repo_name, fetched_at, count(*) AS pages_landed,
+        count(*) - count(DISTINCT page_no) AS duplicate_landings,
+        count(*) FILTER (WHERE landed_at > fetched_at + INTERVAL 24 HOUR) AS late_pages,
+        max(page_no) AS last_page_no
+      FROM issue_pages GROUP BY ALL),
+k AS (SELECT repo_owner, repo_name, fetched_at, count(*) FILTER (WHERE n IS NULL) AS non_array_pages,
+        count(*) FILTER (WHERE n = 0) AS empty_pages, coalesce(sum(n), 0)::BIGINT AS records,
+        coalesce(arg_max(n = 0, page_no), false) AS clean_end
+      FROM c GROUP BY ALL)
+SELECT repo_owner, repo_name, timezone('UTC', fetched_at) AS fetched_at, pages_landed, duplicate_landings, late_pages,
+  non_array_pages, empty_pages, records, last_page_no, clean_end
+FROM l JOIN k USING (repo_owner, repo_name, fetched_at)"""
