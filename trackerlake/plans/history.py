@@ -221,3 +221,133 @@ def gated_daily_publish(spark: SparkSession, tables_dir: str, day=LOAD_DAY, min_
     out = read_summaries(spark, target).where(F.col("summary_date") == F.lit(as_date(day)))
     return out.select(*REPO, "summary_date", "total_issues", "open_issues", "closed_issues", "total_pull_requests",
                       "open_pull_requests", "avg_comments", "issues_last_7_days", "issues_last_30_days")
+
+
+# --- DuckDB statements of the history jobs ---------------------------------------------------
+
+_ALL_COLUMNS_UTC = """id, number, title, state, timezone('UTC', created_at) AS created_at,
+  timezone('UTC', closed_at) AS closed_at, timezone('UTC', updated_at) AS updated_at, user_login, assignees, labels,
+  comments, milestone_title, pull_request, body, timezone('UTC', effective_start_date) AS effective_start_date,
+  timezone('UTC', effective_end_date) AS effective_end_date, repo_owner, repo_name"""
+
+HISTORY_AS_OF_SQL = f"""
+SELECT {_ALL_COLUMNS_UTC} FROM issue_versions
+WHERE id IS NOT NULL AND effective_start_date <= TIMESTAMPTZ '2026-05-15 12:00:00+00'
+  AND (effective_end_date IS NULL OR effective_end_date > TIMESTAMPTZ '2026-05-15 12:00:00+00')
+QUALIFY row_number() OVER (PARTITION BY id ORDER BY effective_start_date DESC, updated_at DESC NULLS LAST) = 1"""
+
+_DISTINCT_VERSIONS = """
+d AS (SELECT * FROM issue_versions WHERE id IS NOT NULL
+      QUALIFY row_number() OVER (PARTITION BY id, effective_start_date, updated_at) = 1)"""
+
+ISSUE_STATE_CHANGES_SQL = f"""
+WITH {_DISTINCT_VERSIONS},
+s AS (SELECT *, lag(state) OVER (PARTITION BY id ORDER BY effective_start_date, updated_at NULLS FIRST) AS from_state
+      FROM d)
+SELECT id, timezone('UTC', effective_start_date) AS changed_at, repo_owner, repo_name, from_state, state AS to_state,
+  timezone('UTC', updated_at) AS updated_at
+FROM s WHERE from_state IS NOT NULL AND state IS NOT NULL AND from_state <> state"""
+
+REOPEN_RATE_SQL = f"""
+WITH {_DISTINCT_VERSIONS},
+s AS (SELECT *, coalesce(bool_or(state = 'closed') OVER (PARTITION BY id ORDER BY effective_start_date,
+        updated_at NULLS FIRST ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), false) AS seen_closed FROM d),
+i AS (SELECT repo_owner, repo_name, id, bool_or(coalesce(state = 'closed', false)) AS closed,
+        bool_or(coalesce(state = 'open', false) AND seen_closed) AS reopened FROM s GROUP BY ALL)
+SELECT repo_owner, repo_name, count(*) FILTER (WHERE closed) AS closed_issues,
+  count(*) FILTER (WHERE reopened) AS reopened_issues,
+  CASE WHEN count(*) FILTER (WHERE closed) = 0 THEN NULL
+       ELSE count(*) FILTER (WHERE reopened) / count(*) FILTER (WHERE closed) END::DOUBLE AS reopen_rate
+FROM i GROUP BY ALL"""
+
+_SAME_ISSUE = " AND ".join(
+    f"{c} IS NOT DISTINCT FROM lag({c}) OVER w" for c in ISSUE_COLUMNS)
+
+HISTORY_INTEGRITY_REPORT_SQL = f"""
+WITH r AS (SELECT repo_owner, repo_name, count(*) FILTER (WHERE id IS NULL) AS null_id_rows,
+             count(*) - count(DISTINCT (id, number, title, state, created_at, closed_at, updated_at, user_login,
+               assignees, labels, comments, milestone_title, pull_request, body, effective_start_date,
+               effective_end_date)) AS duplicate_rows
+           FROM issue_versions GROUP BY ALL),
+{_DISTINCT_VERSIONS},
+f AS (SELECT repo_owner, repo_name, id,
+        (lag(id) OVER w IS NOT NULL AND {_SAME_ISSUE}) AS rep,
+        coalesce(updated_at < lag(updated_at) OVER w, false) AS stale,
+        (lag(id) OVER w IS NOT NULL AND NOT coalesce(effective_start_date = lag(effective_end_date) OVER w, false))
+          AS broken,
+        effective_end_date IS NULL AS cur
+      FROM d WINDOW w AS (PARTITION BY id ORDER BY effective_start_date, updated_at NULLS FIRST)),
+i AS (SELECT repo_owner, repo_name, id, count(*) FILTER (WHERE rep) AS rep, count(*) FILTER (WHERE stale) AS stale,
+        count(*) FILTER (WHERE broken) AS broken, count(*) FILTER (WHERE cur) AS cur FROM f GROUP BY ALL),
+p AS (SELECT repo_owner, repo_name, sum(rep)::BIGINT AS repeated_versions, sum(stale)::BIGINT AS stale_versions,
+        sum(broken)::BIGINT AS broken_links, count(*) FILTER (WHERE cur >= 2) AS multi_current_ids,
+        count(*) FILTER (WHERE cur = 0) AS no_current_ids FROM i GROUP BY ALL)
+SELECT r.repo_owner, r.repo_name, null_id_rows, duplicate_rows, coalesce(repeated_versions, 0) AS repeated_versions,
+  coalesce(stale_versions, 0) AS stale_versions, coalesce(broken_links, 0) AS broken_links,
+  coalesce(multi_current_ids, 0) AS multi_current_ids, coalesce(no_current_ids, 0) AS no_current_ids
+FROM r LEFT JOIN p USING (repo_owner, repo_name)"""
+
+HISTORY_REPAIR_SQL = f"""
+WITH a AS (SELECT * FROM issue_versions WHERE id IS NOT NULL
+           QUALIFY row_number() OVER (PARTITION BY id, effective_start_date ORDER BY updated_at DESC NULLS LAST) = 1),
+b AS (SELECT *, (lag(id) OVER w IS NOT NULL AND {_SAME_ISSUE}) AS rep FROM a
+      WINDOW w AS (PARTITION BY id ORDER BY effective_start_date)),
+c AS (SELECT * EXCLUDE (rep, effective_end_date),
+        lead(effective_start_date) OVER (PARTITION BY id ORDER BY effective_start_date) AS effective_end_date
+      FROM b WHERE NOT rep)
+SELECT {_ALL_COLUMNS_UTC} FROM c"""
+
+_DAY_BATCH = """,
+b AS (SELECT * FROM accepted WHERE id IS NOT NULL AND fetched_at >= TIMESTAMP '2026-07-01'
+        AND fetched_at < TIMESTAMP '2026-07-02'
+      QUALIFY row_number() OVER (PARTITION BY id ORDER BY updated_at DESC NULLS LAST, fetched_at, page_no, position) = 1),
+lv AS (SELECT id, state, comments, timezone('UTC', updated_at) AS updated_at FROM issue_versions
+       WHERE id IS NOT NULL AND effective_end_date IS NULL
+       QUALIFY row_number() OVER (PARTITION BY id ORDER BY effective_start_date DESC, updated_at DESC NULLS LAST) = 1),
+cls AS (SELECT b.*, CASE WHEN lv.id IS NULL THEN 'new' WHEN b.updated_at < lv.updated_at THEN 'stale'
+          WHEN b.state IS DISTINCT FROM lv.state OR b.comments IS DISTINCT FROM lv.comments
+            OR b.updated_at IS DISTINCT FROM lv.updated_at THEN 'changed' ELSE 'unchanged' END AS change_class
+        FROM b LEFT JOIN lv USING (id))"""
+
+
+def _day_sql():
+    from trackerlake.plans.ingest import ACCEPTED_CTE
+
+    return ACCEPTED_CTE + _DAY_BATCH
+
+
+SCD2_CHANGE_DETECTION_SQL = _day_sql() + """
+SELECT id, repo_owner, repo_name, change_class FROM cls"""
+
+ISSUE_HISTORY_LOAD_SQL = _day_sql() + f"""
+SELECT v.id, v.number, v.title, v.state, timezone('UTC', v.created_at) AS created_at,
+  timezone('UTC', v.closed_at) AS closed_at, timezone('UTC', v.updated_at) AS updated_at, v.user_login, v.assignees,
+  v.labels, v.comments, v.milestone_title, v.pull_request, v.body,
+  timezone('UTC', v.effective_start_date) AS effective_start_date,
+  CASE WHEN v.effective_end_date IS NULL AND v.id IN (SELECT id FROM cls WHERE change_class = 'changed')
+       THEN TIMESTAMP '2026-07-01 12:00:00' ELSE timezone('UTC', v.effective_end_date) END AS effective_end_date,
+  v.repo_owner, v.repo_name
+FROM issue_versions v
+UNION ALL
+SELECT id, number, title, state, created_at, closed_at, updated_at, user_login, assignees, labels, comments,
+  milestone_title, pull_request, body, TIMESTAMP '2026-07-01 12:00:00', NULL, repo_owner, repo_name
+FROM cls WHERE change_class IN ('new', 'changed')"""
+
+RUN_LOG_ENTRY_SQL = _day_sql() + """,
+dp AS (SELECT * FROM counted WHERE fetched_at >= TIMESTAMPTZ '2026-07-01 00:00:00+00'
+         AND fetched_at < TIMESTAMPTZ '2026-07-02 00:00:00+00'),
+p AS (SELECT repo_owner, repo_name, count(*) AS pages,
+        count(*) FILTER (WHERE NOT (json_valid(payload) AND json_type(payload) = 'ARRAY')) AS bad
+      FROM dp GROUP BY ALL),
+el AS (SELECT repo_owner, repo_name, count(*) AS fetched,
+         count(*) FILTER (WHERE reason IS NULL AND TRY_CAST(json_extract_string(e, '$.id') AS BIGINT) IS NOT NULL)
+           AS processed
+       FROM checked WHERE fetched_at >= TIMESTAMPTZ '2026-07-01 00:00:00+00'
+         AND fetched_at < TIMESTAMPTZ '2026-07-02 00:00:00+00' GROUP BY ALL),
+c AS (SELECT repo_owner, repo_name, count(*) FILTER (WHERE change_class = 'new') AS n,
+        count(*) FILTER (WHERE change_class = 'changed') AS u FROM cls GROUP BY ALL)
+SELECT p.repo_owner, p.repo_name, DATE '2026-07-01' AS run_date, coalesce(fetched, 0)::INT AS issues_fetched,
+  coalesce(processed, 0)::INT AS issues_processed, coalesce(n, 0)::INT AS issues_new,
+  coalesce(u, 0)::INT AS issues_updated, (coalesce(fetched, 0) - coalesce(processed, 0))::INT AS issues_errors,
+  pages::INT AS api_calls_made, CASE WHEN bad > 0 THEN 'partial' ELSE 'success' END AS status
+FROM p LEFT JOIN el USING (repo_owner, repo_name) LEFT JOIN c USING (repo_owner, repo_name)"""

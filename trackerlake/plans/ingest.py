@@ -102,8 +102,17 @@ checked AS (
   END AS reason
   FROM elements)"""
 
-ISSUE_PAGE_INGEST_SQL = INGEST_ELEMENTS_SQL + f"""
+# The accepted records as a CTE named ``accepted``, with page key, position, landing time and page id.
+ACCEPTED_CTE = INGEST_ELEMENTS_SQL.replace(
+    "SELECT repo_owner, repo_name, fetched_at, page_no, json_extract(payload, '$[*]') AS arr FROM counted",
+    "SELECT repo_owner, repo_name, fetched_at, page_no, landed_at, page_id, json_extract(payload, '$[*]') AS arr "
+    "FROM counted").replace(
+    "SELECT repo_owner, repo_name, fetched_at, page_no, unnest(range(len(arr)))::INT AS position",
+    "SELECT repo_owner, repo_name, fetched_at, page_no, landed_at, page_id, unnest(range(len(arr)))::INT AS position",
+) + f""",
+accepted AS (
 SELECT repo_owner, repo_name, timezone('UTC', fetched_at) AS fetched_at, page_no, position,
+  timezone('UTC', landed_at) AS landed_at, page_id,
   TRY_CAST(json_extract_string(e, '$.id') AS BIGINT) AS id,
   TRY_CAST(json_extract_string(e, '$.number') AS INTEGER) AS number,
   json_extract_string(e, '$.title') AS title, json_extract_string(e, '$.state') AS state,
@@ -120,7 +129,30 @@ SELECT repo_owner, repo_name, timezone('UTC', fetched_at) AS fetched_at, page_no
                         diff_url := json_extract_string(e, '$.pull_request.diff_url'),
                         patch_url := json_extract_string(e, '$.pull_request.patch_url')) END AS pull_request,
   json_extract_string(e, '$.body') AS body
-FROM checked WHERE reason IS NULL"""
+FROM checked WHERE reason IS NULL)"""
+
+ISSUE_PAGE_INGEST_SQL = ACCEPTED_CTE + """
+SELECT repo_owner, repo_name, fetched_at, page_no, position, id, number, title, state, created_at, closed_at,
+  updated_at, user_login, assignees, labels, comments, milestone_title, pull_request, body
+FROM accepted"""
+
+ISSUE_CHANGE_FEED_SQL = ACCEPTED_CTE + """
+SELECT id, updated_at, repo_owner, repo_name, number, title, state, created_at, closed_at, user_login, assignees,
+  labels, comments, milestone_title, pull_request, body, fetched_at AS first_fetched_at,
+  count(*) OVER (PARTITION BY id, updated_at) AS copies
+FROM accepted WHERE id IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY id, updated_at ORDER BY fetched_at, page_no, position) = 1"""
+
+RAW_FIELD_PROFILE_SQL = INGEST_ELEMENTS_SQL + """,
+objs AS (SELECT e FROM elements WHERE json_type(e) = 'OBJECT'),
+kv AS (SELECT k, CASE json_type(json_extract(e, '$."' || k || '"'))
+         WHEN 'OBJECT' THEN 'object' WHEN 'ARRAY' THEN 'array' WHEN 'VARCHAR' THEN 'string'
+         WHEN 'BOOLEAN' THEN 'boolean' WHEN 'NULL' THEN 'null' ELSE 'number' END AS value_type
+       FROM (SELECT e, unnest(json_keys(e)) AS k FROM objs)),
+c AS (SELECT k AS key_name, value_type, count(*) AS records FROM kv GROUP BY ALL)
+SELECT key_name, value_type, records,
+  (SELECT count(*) FROM objs) - sum(records) OVER (PARTITION BY key_name) AS missing_records
+FROM c"""
 
 REJECT_REASONS_REPORT_SQL = INGEST_ELEMENTS_SQL + """
 SELECT repo_owner, repo_name, coalesce(reason, 'null_id') AS reason, count(*) AS rejected FROM checked
