@@ -6,9 +6,9 @@ import pytest
 
 from tests.conftest import data_root
 from tests.oracle import assert_same
-from trackerlake.plans import ingest, quality, reports, runs
+from trackerlake.plans import history, ingest, quality, reports, runs, streams
 
-MODULES = [reports, quality, runs, ingest]
+MODULES = [reports, quality, runs, ingest, history, streams]
 PAIRS = [
     (m, name[: -len("_SQL")].lower())
     for m in MODULES
@@ -18,7 +18,7 @@ PAIRS = [
 
 
 def test_every_statement_has_a_job():
-    assert len(PAIRS) >= 40
+    assert len(PAIRS) >= 60
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])

@@ -351,3 +351,29 @@ SELECT p.repo_owner, p.repo_name, DATE '2026-07-01' AS run_date, coalesce(fetche
   coalesce(u, 0)::INT AS issues_updated, (coalesce(fetched, 0) - coalesce(processed, 0))::INT AS issues_errors,
   pages::INT AS api_calls_made, CASE WHEN bad > 0 THEN 'partial' ELSE 'success' END AS status
 FROM p LEFT JOIN el USING (repo_owner, repo_name) LEFT JOIN c USING (repo_owner, repo_name)"""
+
+GATED_DAILY_PUBLISH_SQL = _day_sql() + """,
+h AS (SELECT v.id, v.title, v.state, v.created_at, v.comments, v.pull_request, v.updated_at, v.effective_start_date,
+        CASE WHEN v.effective_end_date IS NULL AND v.id IN (SELECT id FROM cls WHERE change_class = 'changed')
+             THEN TIMESTAMPTZ '2026-07-01 12:00:00+00' ELSE v.effective_end_date END AS effective_end_date,
+        v.repo_owner, v.repo_name
+      FROM issue_versions v
+      UNION ALL
+      SELECT id, title, state, created_at::TIMESTAMPTZ, comments, pull_request, updated_at::TIMESTAMPTZ,
+        TIMESTAMPTZ '2026-07-01 12:00:00+00', NULL, repo_owner, repo_name
+      FROM cls WHERE change_class IN ('new', 'changed')),
+g AS (SELECT repo_owner, repo_name FROM h GROUP BY ALL
+      HAVING NOT (count(*) < 100 OR 100.0 * count(*) FILTER (WHERE id IS NULL) / count(*) > 5
+        OR 100.0 * count(*) FILTER (WHERE title IS NULL) / count(*) > 5
+        OR 100.0 * count(*) FILTER (WHERE state IS NULL) / count(*) > 5
+        OR 100.0 * count(*) FILTER (WHERE created_at IS NULL) / count(*) > 5)),
+lh AS (SELECT * FROM h WHERE id IS NOT NULL AND effective_end_date IS NULL
+       QUALIFY row_number() OVER (PARTITION BY id ORDER BY effective_start_date DESC, updated_at DESC NULLS LAST) = 1)
+SELECT repo_owner, repo_name, DATE '2026-07-01' AS summary_date, count(*) AS total_issues,
+  count(*) FILTER (WHERE state = 'open') AS open_issues, count(*) FILTER (WHERE state = 'closed') AS closed_issues,
+  count(*) FILTER (WHERE pull_request IS NOT NULL) AS total_pull_requests,
+  count(*) FILTER (WHERE pull_request IS NOT NULL AND state = 'open') AS open_pull_requests,
+  avg(comments)::DOUBLE AS avg_comments,
+  count(*) FILTER (WHERE created_at >= TIMESTAMPTZ '2026-06-24 00:00:00+00') AS issues_last_7_days,
+  count(*) FILTER (WHERE created_at >= TIMESTAMPTZ '2026-06-01 00:00:00+00') AS issues_last_30_days
+FROM lh WHERE (repo_owner, repo_name) IN (SELECT (repo_owner, repo_name) FROM g) GROUP BY ALL"""

@@ -121,3 +121,68 @@ def repo_overview(spark: SparkSession, tables_dir: str, as_of=REPORT_DATE) -> Da
         F.coalesce("total_pull_requests", z).alias("pull_requests"),
         "is_fresh", "gate_passed", "top_label", "last_run_status", "last_success_date",
     )
+
+
+QUALITY_SUITE_SQL = f"""
+WITH m AS ({QUALITY_METRICS_SQL}),
+s AS (SELECT (SELECT count(*) FROM (DESCRIBE issue_versions) d WHERE (d.column_name, lower(d.column_type)) IN (
+        ('id', 'bigint'), ('number', 'integer'), ('title', 'varchar'), ('state', 'varchar'),
+        ('created_at', 'timestamp with time zone'), ('closed_at', 'timestamp with time zone'),
+        ('updated_at', 'timestamp with time zone'), ('user_login', 'varchar'), ('assignees', 'varchar[]'),
+        ('labels', 'varchar[]'), ('comments', 'integer'), ('milestone_title', 'varchar'),
+        ('pull_request', 'struct(url varchar, html_url varchar, diff_url varchar, patch_url varchar)'),
+        ('body', 'varchar'))) = 14 AS schema_passed),
+v AS (SELECT repo_owner, repo_name,
+        total_records >= 100 AND id_null_percentage <= 0.05 AND title_null_percentage <= 0.05 AS basic_passed,
+        recent_records >= 1 AS freshness_passed, schema_passed FROM m, s)
+SELECT repo_owner, repo_name, 3 AS total_checks,
+  (basic_passed::INT + freshness_passed::INT + schema_passed::INT)::INT AS passed_checks,
+  (3 - basic_passed::INT - freshness_passed::INT - schema_passed::INT)::INT AS failed_checks,
+  basic_passed, freshness_passed, schema_passed, basic_passed AND freshness_passed AND schema_passed AS overall_passed
+FROM v"""
+
+SCHEMA_COMPLIANCE_SQL = """
+WITH contract(column_name, expected_type) AS (VALUES
+  ('id', 'bigint'), ('number', 'int'), ('title', 'string'), ('state', 'string'), ('created_at', 'timestamp'),
+  ('closed_at', 'timestamp'), ('updated_at', 'timestamp'), ('user_login', 'string'),
+  ('assignees', 'array<string>'), ('labels', 'array<string>'), ('comments', 'int'), ('milestone_title', 'string'),
+  ('pull_request', 'struct<url:string,html_url:string,diff_url:string,patch_url:string>'), ('body', 'string')),
+actual AS (SELECT column_name, CASE lower(column_type)
+    WHEN 'bigint' THEN 'bigint' WHEN 'integer' THEN 'int' WHEN 'varchar' THEN 'string'
+    WHEN 'timestamp with time zone' THEN 'timestamp' WHEN 'varchar[]' THEN 'array<string>'
+    WHEN 'struct(url varchar, html_url varchar, diff_url varchar, patch_url varchar)'
+      THEN 'struct<url:string,html_url:string,diff_url:string,patch_url:string>'
+    ELSE lower(column_type) END AS actual_type FROM (DESCRIBE issue_versions))
+SELECT coalesce(c.column_name, a.column_name) AS column_name, c.expected_type, a.actual_type,
+  CASE WHEN c.column_name IS NULL THEN 'extra' WHEN a.column_name IS NULL THEN 'missing'
+       WHEN a.actual_type = c.expected_type THEN 'ok' ELSE 'type_mismatch' END AS status
+FROM contract c FULL JOIN actual a ON c.column_name = a.column_name"""
+
+REPO_OVERVIEW_SQL = """
+WITH live AS (
+  SELECT * FROM issue_versions WHERE id IS NOT NULL AND effective_end_date IS NULL
+  QUALIFY row_number() OVER (PARTITION BY id ORDER BY effective_start_date DESC, updated_at DESC NULLS LAST) = 1),
+r AS (SELECT DISTINCT repo_owner, repo_name FROM issue_versions),
+s AS (SELECT repo_owner, repo_name, count(*) AS live_issues, count(*) FILTER (WHERE state = 'open') AS open_issues,
+        count(*) FILTER (WHERE pull_request IS NOT NULL) AS pull_requests FROM live GROUP BY ALL),
+f AS (SELECT repo_owner, repo_name,
+        count(*) FILTER (WHERE created_at >= TIMESTAMPTZ '2026-06-23 00:00:00+00') >= 1 AS is_fresh,
+        NOT (count(*) < 100 OR 100.0 * count(*) FILTER (WHERE id IS NULL) / count(*) > 5
+             OR 100.0 * count(*) FILTER (WHERE title IS NULL) / count(*) > 5
+             OR 100.0 * count(*) FILTER (WHERE state IS NULL) / count(*) > 5
+             OR 100.0 * count(*) FILTER (WHERE created_at IS NULL) / count(*) > 5) AS gate_passed
+      FROM issue_versions GROUP BY ALL),
+lc AS (SELECT repo_owner, repo_name, x AS top_label, count(*) AS uses FROM live, unnest(labels) AS t(x)
+       GROUP BY repo_owner, repo_name, x),
+l AS (SELECT repo_owner, repo_name, top_label FROM lc
+      QUALIFY row_number() OVER (PARTITION BY repo_owner, repo_name ORDER BY uses DESC, top_label ASC) = 1),
+lr AS (SELECT repo_owner, repo_name, status AS last_run_status FROM etl_runs
+       QUALIFY row_number() OVER (PARTITION BY repo_owner, repo_name ORDER BY start_time DESC NULLS LAST,
+         etl_timestamp DESC NULLS LAST, batch_id DESC NULLS LAST) = 1),
+ls AS (SELECT repo_owner, repo_name, max(run_date) FILTER (WHERE status = 'success') AS last_success_date
+       FROM etl_runs GROUP BY ALL)
+SELECT r.repo_owner, r.repo_name, coalesce(live_issues, 0) AS live_issues, coalesce(open_issues, 0) AS open_issues,
+  coalesce(pull_requests, 0) AS pull_requests, is_fresh, gate_passed, top_label, last_run_status, last_success_date
+FROM r LEFT JOIN s USING (repo_owner, repo_name) LEFT JOIN f USING (repo_owner, repo_name)
+  LEFT JOIN l USING (repo_owner, repo_name) LEFT JOIN lr USING (repo_owner, repo_name)
+  LEFT JOIN ls USING (repo_owner, repo_name)"""

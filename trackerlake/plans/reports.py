@@ -520,3 +520,21 @@ g AS (SELECT live.*, (coalesce(live.comments, 0) - f.c0)::BIGINT AS gained FROM
 SELECT repo_owner, repo_name, rank::INT AS rank, id, number, title, gained, comments FROM (
   SELECT *, row_number() OVER (PARTITION BY repo_owner, repo_name ORDER BY gained DESC, id ASC) AS rank FROM g)
 WHERE rank <= 10"""
+
+
+
+SUMMARY_LEADERBOARDS_SQL = f"""
+WITH {LIVE_CTE},
+r AS (SELECT DISTINCT repo_owner, repo_name FROM live),
+cu AS (SELECT repo_owner, repo_name, user_login, count(*) AS count FROM live GROUP BY ALL),
+u AS (SELECT *, row_number() OVER (PARTITION BY repo_owner, repo_name
+        ORDER BY count DESC, user_login ASC NULLS LAST) AS rank FROM cu QUALIFY rank <= 20),
+cl AS (SELECT repo_owner, repo_name, x AS label, count(*) AS count FROM live, unnest(labels) AS t(x) GROUP BY ALL),
+l AS (SELECT *, row_number() OVER (PARTITION BY repo_owner, repo_name ORDER BY count DESC, label ASC) AS rank
+      FROM cl QUALIFY rank <= 15)
+SELECT r.repo_owner, r.repo_name,
+  coalesce((SELECT list(struct_pack(user_login := u.user_login, issue_count := u.count) ORDER BY u.rank) FROM u
+            WHERE u.repo_owner = r.repo_owner AND u.repo_name = r.repo_name), []) AS top_contributors,
+  coalesce((SELECT list(struct_pack(label := l.label, count := l.count) ORDER BY l.rank) FROM l
+            WHERE l.repo_owner = r.repo_owner AND l.repo_name = r.repo_name), []) AS top_labels
+FROM r"""
