@@ -149,7 +149,7 @@ def load_day(spark: SparkSession, store: VersionedHistory, pages: DataFrame, day
     batch.accepted = I.accepted_records(batch.checked, keep=("landed_at",))
     history = store.read()
     classified = classify_day(history, batch).checkpoint()
-    v = store.publish(H.apply_batch(history, classified, ts), f"day={as_date(day).isoformat()}")
+    v = store.publish_load(classified, ts, f"day={as_date(day).isoformat()}")
     counts = run_log_rows(batch, classified, day)
     if run_log is not None:
         batch_id = f"{started:%Y%m%d_%H%M%S}_{as_date(day):%Y%m%d}"

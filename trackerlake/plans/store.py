@@ -17,7 +17,11 @@ from pyspark.sql import functions as F
 
 from trackerlake.schemas import HISTORY_SCHEMA, RUN_LOG_SCHEMA, SUMMARY_SCHEMA
 
-LOG_SCHEMA = "version int, label string, base string, committed_at timestamp"
+LOG_SCHEMA = "version int, kind string, label string, committed_at timestamp"
+CLOSED_SCHEMA = "id bigint, closed_at timestamp"
+
+# Closures of up to this many ids are broadcast when a version is read.
+BROADCAST_CLOSURES_LIMIT = 5_000_000
 
 
 def _read_or_none(spark: SparkSession, path: str, schema=None) -> DataFrame | None:
@@ -30,51 +34,138 @@ def _read_or_none(spark: SparkSession, path: str, schema=None) -> DataFrame | No
         return None
 
 
-class VersionedHistory:
-    """An issue history kept as committed snapshot versions under ``root``.
+def _now() -> dt.datetime:
+    return dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+
 
-    ``base`` is the stored history the first version starts from; it is read,
-    never written.
+class VersionedHistory:
+    """An issue history under ``root``: committed snapshots plus committed loads since the last one.
+
+    A load commits only its delta: the versions it opens (``opened/version=N``)
+    and the ids it closes with the closing time (``closed/version=N``), so a
+    daily load writes in proportion to the day's changes, not to the history.
+    A read rebuilds a version from the latest snapshot at or before it and
+    the loads after it: a row left open is closed by the first later closure
+    of its id. ``publish`` writes a full snapshot (used by repair and for
+    compaction). Each commit is one row appended to ``_commits`` after its
+    data is written, so a crashed write is never read. ``base`` is the stored
+    history that precedes every commit; it is read, never written.
     """
 
     def __init__(self, spark: SparkSession, root: str, base: str | None = None):
         self.spark, self.root, self.base = spark, root.rstrip("/"), base
+        self._known: list[tuple[int, str, str]] | None = None
 
     def _log(self) -> DataFrame | None:
         return _read_or_none(self.spark, f"{self.root}/_commits", LOG_SCHEMA)
 
+    def _commit(self, version: int, kind: str, label: str) -> None:
+        row = [(version, kind, label, _now())]
+        self.spark.createDataFrame(row, LOG_SCHEMA).coalesce(1).write.mode("append").parquet(f"{self.root}/_commits")
+        self._known = None
+
+    def log(self) -> list[tuple[int, str, str]]:
+        """(version, kind, label) of every commit, oldest first; one small row per commit.
+
+        Read once and kept until this object commits again: the store has a
+        single writer, as a daily load does.
+        """
+        if self._known is None:
+            log = self._log()
+            self._known = [] if log is None else [
+                (r.version, r.kind, r.label) for r in log.orderBy("version").collect()]
+        return list(self._known)
+
     def commits(self) -> list[tuple[int, str]]:
-        """(version, label) of every committed version, oldest first; a small list."""
-        log = self._log()
-        if log is None:
-            return []
-        return [(r.version, r.label) for r in log.orderBy("version").collect()]
+        return [(v, label) for v, _, label in self.log()]
 
     def latest_version(self) -> int | None:
-        done = self.commits()
+        done = self.log()
         return done[-1][0] if done else None
 
-    def read(self, version: int | None = None) -> DataFrame:
-        """A committed version (the latest by default), or the base history before any commit."""
-        v = self.latest_version() if version is None else version
-        if v is None:
+    def _snapshot(self, version: int | None) -> DataFrame:
+        if version is None:
             if self.base is None:
                 return self.spark.createDataFrame([], HISTORY_SCHEMA)
             return self.spark.read.schema(HISTORY_SCHEMA).parquet(self.base)
-        return self.spark.read.schema(HISTORY_SCHEMA).parquet(f"{self.root}/v={v}")
+        return self.spark.read.schema(HISTORY_SCHEMA).parquet(f"{self.root}/snapshot/version={version}")
+
+    def _deltas(self, name: str, first: int, last: int, schema) -> DataFrame | None:
+        df = _read_or_none(self.spark, f"{self.root}/{name}")
+        if df is None:
+            return None
+        return df.where((F.col("version") > first) & (F.col("version") <= last)).select(
+            *[F.col(c).cast(t) for c, t in schema], F.col("version").alias("_v"))
+
+    def read(self, version: int | None = None) -> DataFrame:
+        """The history as of a committed version (the latest by default)."""
+        log = self.log()
+        if version is not None:
+            log = [c for c in log if c[0] <= version]
+        if not log:
+            return self._snapshot(None)
+        last = log[-1][0]
+        snaps = [v for v, kind, _ in log if kind == "snapshot"]
+        start = snaps[-1] if snaps else None
+        rows = self._snapshot(start).withColumn("_v", F.lit(start or 0))
+        history_types = [(f.name, f.dataType) for f in HISTORY_SCHEMA.fields]
+        opened = self._deltas("opened", start or 0, last, history_types)
+        if opened is not None:
+            rows = rows.unionByName(opened)
+        closed = self._deltas("closed", start or 0, last, [("id", "bigint"), ("closed_at", "timestamp")])
+        if closed is None:
+            return rows.drop("_v")
+        return _close_open_rows(rows, closed).select(*HISTORY_SCHEMA.fieldNames())
 
     def publish(self, history: DataFrame, label: str) -> int:
-        """Write ``history`` as the next version and commit it; returns the version number.
+        """Write ``history`` as a full snapshot version and commit it; returns the version number."""
+        v = (self.latest_version() or 0) + 1
+        history.select(*HISTORY_SCHEMA.fieldNames()).write.mode("overwrite") \
+            .parquet(f"{self.root}/snapshot/version={v}")
+        self._commit(v, "snapshot", label)
+        return v
+
+    def publish_load(self, classified: DataFrame, batch_ts: dt.datetime, label: str) -> int:
+        """Commit a type-2 load of a classified batch as a delta; returns the version number.
 
-        The data is fully written before the commit row is appended, so
-        readers see either the old or the new version, never a part.
+        ``new`` and ``changed`` records open versions starting at ``batch_ts``;
+        ``changed`` ids close their open rows at ``batch_ts``. Reading the
+        version gives the same rows as applying the batch to the full history.
         """
         v = (self.latest_version() or 0) + 1
-        history.select(*HISTORY_SCHEMA.fieldNames()).write.mode("overwrite").parquet(f"{self.root}/v={v}")
-        row = [(v, label, self.base, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))]
-        self.spark.createDataFrame(row, LOG_SCHEMA).coalesce(1).write.mode("append").parquet(f"{self.root}/_commits")
+        ts = F.lit(batch_ts).cast("timestamp")
+        opened = classified.where(F.col("change_class").isin("new", "changed")) \
+            .withColumn("effective_start_date", ts) \
+            .withColumn("effective_end_date", F.lit(None).cast("timestamp"))
+        opened.select(*HISTORY_SCHEMA.fieldNames()).write.mode("overwrite").parquet(f"{self.root}/opened/version={v}")
+        classified.where(F.col("change_class") == "changed").select("id", ts.alias("closed_at")) \
+            .write.mode("overwrite").parquet(f"{self.root}/closed/version={v}")
+        self._commit(v, "load", label)
         return v
 
+    def compact(self, label: str = "compaction") -> int:
+        """Fold the loads since the last snapshot into a new snapshot, so reads stay short."""
+        return self.publish(self.read(), label)
+
+
+def _close_open_rows(rows: DataFrame, closed: DataFrame, limit: int = BROADCAST_CLOSURES_LIMIT) -> DataFrame:
+    """Set the end of each open row to its id's first closure committed after the row's own version.
+
+    Rows that already have an end are not joined at all; the closures are
+    grouped per id (one short, ordered list each) and broadcast only when
+    their count is within ``limit``.
+    """
+    ended = rows.where(F.col("effective_end_date").isNotNull())
+    open_rows = rows.where(F.col("effective_end_date").isNull())
+    per_id = closed.groupBy("id").agg(F.array_sort(F.collect_list(F.struct("_v", "closed_at"))).alias("_closes"))
+    if per_id.count() <= limit:
+        per_id = F.broadcast(per_id)
+    joined = open_rows.join(per_id, "id", "left").withColumn(
+        "effective_end_date",
+        F.try_element_at(F.filter("_closes", lambda c: c["_v"] > F.col("_v")), F.lit(1))["closed_at"],
+    ).drop("_closes")
+    return ended.unionByName(joined)
+
 
 def append_run_log(spark: SparkSession, path: str, rows: DataFrame) -> None:
     """Append rows to the run log (one row per repository and run)."""
