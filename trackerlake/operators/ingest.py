@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from trackerlake.functions.raw_records import flatten, is_object, json_type, parse_page, reject_reason
+from trackerlake.functions.raw_records import as_record, flatten, is_object, json_type, parse_page, reject_reason
 from trackerlake.schemas import ISSUE_COLUMNS
 from trackerlake.sources.pages import DELIVERY_KEY, PAGE_KEY, raw_records
 
@@ -24,6 +24,24 @@ def checked_records(pages: DataFrame) -> DataFrame:
     return recs.withColumn("reason", reject_reason(F.col("rec")))
 
 
+def checked_entries(entries: DataFrame) -> DataFrame:
+    """``page_entries`` rows with the raw record and its reject reason; page rows without elements kept."""
+    rec = as_record("element")
+    return entries.select(*PAGE_KEY, "landed_at", "page_id", "is_array", "position", rec.alias("rec")) \
+        .withColumn("reason", F.when(F.col("position").isNotNull(), reject_reason(F.col("rec"))))
+
+
+def elements_checked(checked: DataFrame) -> DataFrame:
+    """The element rows of ``checked_entries``, in the shape of ``checked_records``."""
+    return checked.where(F.col("position").isNotNull()).drop("is_array")
+
+
+def page_status(checked: DataFrame) -> DataFrame:
+    """One row per page of ``checked_entries``: whether it is a JSON array and how many elements it has."""
+    return checked.groupBy(*PAGE_KEY).agg(
+        F.max("is_array").alias("is_array"), F.count("position").alias("elements"))
+
+
 def accepted_records(checked: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Accepted elements flattened into the issue schema, keyed by page and position.
 

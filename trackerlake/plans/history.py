@@ -17,7 +17,7 @@ from trackerlake.plans.defaults import LOAD_DAY, LOAD_TIME_OF_DAY, POINT_IN_TIME
 from trackerlake.plans.store import VersionedHistory, append_run_log, read_summaries, write_summary_day
 from trackerlake.schemas import HISTORY_COLUMNS, ISSUE_COLUMNS
 from trackerlake.session import ensure_checkpoint_dir, new_run_dir
-from trackerlake.sources.pages import PAGE_KEY, counted_pages
+from trackerlake.sources.pages import PAGE_KEY, counted_pages, page_entries
 from trackerlake.sources.tables import ISSUE_DAILY_SUMMARY, ISSUE_VERSIONS, table_path
 
 REPO = ["repo_owner", "repo_name"]
@@ -68,11 +68,20 @@ def batch_ts_of(day) -> dt.datetime:
 
 
 class DayBatch:
-    """The parsed deliveries of one day, shared by the load, its counts and its run-log row."""
+    """The parsed deliveries of one day, shared by the load, its counts and its run-log row.
 
-    def __init__(self, pages: DataFrame, day):
+    Pages are parsed once; with ``materialize`` the parsed entries are
+    checkpointed so classification, the load and the run-log counts all read
+    the same result without parsing again.
+    """
+
+    def __init__(self, pages: DataFrame, day, materialize: bool = False):
         self.counted = counted_pages(day_pages(pages, day))
-        self.checked = I.checked_records(self.counted)
+        entries = I.checked_entries(page_entries(self.counted))
+        if materialize:
+            entries = entries.checkpoint()
+        self.entries = entries
+        self.checked = I.elements_checked(entries)
         self.accepted = I.accepted_records(self.checked, keep=("landed_at",))
 
     def records(self) -> DataFrame:
@@ -92,11 +101,9 @@ def scd2_change_detection(spark: SparkSession, tables_dir: str, day=LOAD_DAY) ->
 
 def run_log_rows(batch: DayBatch, classified: DataFrame, day) -> DataFrame:
     """One audit row per repository with a page on ``day``: fetched, processed, errors, new, updated, pages."""
-    from trackerlake.functions.raw_records import parse_page
-
-    pages = batch.counted.groupBy(*REPO).agg(
+    pages = I.page_status(batch.entries).groupBy(*REPO).agg(
         F.count("*").alias("api_calls_made"),
-        F.count_if(parse_page("payload").isNull()).alias("_bad_pages"),
+        F.count_if(~F.col("is_array")).alias("_bad_pages"),
     )
     elems = batch.checked.groupBy(*REPO).agg(
         F.count("*").alias("issues_fetched"),
@@ -144,9 +151,7 @@ def load_day(spark: SparkSession, store: VersionedHistory, pages: DataFrame, day
     """
     started = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
     ts = batch_ts or batch_ts_of(day)
-    batch = DayBatch(pages, day)
-    batch.checked = batch.checked.checkpoint()
-    batch.accepted = I.accepted_records(batch.checked, keep=("landed_at",))
+    batch = DayBatch(pages, day, materialize=True)
     history = store.read()
     classified = classify_day(history, batch).checkpoint()
     v = store.publish_load(classified, ts, f"day={as_date(day).isoformat()}")

@@ -41,21 +41,53 @@ def counted_pages(pages: DataFrame, broadcast_limit: int = BROADCAST_DUPLICATES_
     dupes = duplicate_landings(pages)
     n = dupes.count()
     if n == 0:
-        return pages
+        return spread_pages(pages)
     if n <= broadcast_limit:
-        dupes = F.broadcast(dupes)
+        return spread_pages(pages.join(F.broadcast(dupes), "page_id", "left_anti"))
     return pages.join(dupes, "page_id", "left_anti")
 
 
+def spread_pages(pages: DataFrame) -> DataFrame:
+    """Spread pages over every core before parsing when the scan yields fewer partitions than cores.
+
+    Parsing is the costly step and a few large Parquet files may come in as
+    only a handful of splits. Only then are the pages dealt out round-robin;
+    a scan that already has at least one split per core is left alone and
+    nothing is shuffled.
+    """
+    cores = pages.sparkSession.sparkContext.defaultParallelism
+    if pages.rdd.getNumPartitions() < cores:
+        return pages.repartition(cores)
+    return pages
+
+
+def page_entries(pages: DataFrame) -> DataFrame:
+    """Every page with its elements from a single parse.
+
+    One row per array element (``position``, ``element``), plus one row with
+    NULL ``position`` for a page with no elements. ``is_array`` tells error
+    and truncated pages (not a JSON array) from empty arrays, so page status
+    and records come from the same parse.
+    """
+    parsed = pages.select(*PAGE_KEY, "landed_at", "page_id", parse_page("payload").alias("_arr"))
+    return parsed.select(
+        *PAGE_KEY, "landed_at", "page_id", F.col("_arr").isNotNull().alias("is_array"),
+        F.posexplode_outer("_arr").alias("position", "element"),
+    )
+
+
 def page_elements(pages: DataFrame) -> DataFrame:
     """One row per array element of each page: its 0-based ``position`` and the raw ``element``.
 
     Pages that are not JSON arrays (error objects, HTML, truncated text) give no rows.
     """
-    return pages.select(
-        *PAGE_KEY, "landed_at", "page_id",
-        F.posexplode(parse_page("payload")).alias("position", "element"),
-    )
+    return elements_of(page_entries(pages))
+
+
+def elements_of(entries: DataFrame) -> DataFrame:
+    """The element rows of ``page_entries``."""
+    return entries.where(F.col("position").isNotNull()).select(
+        *PAGE_KEY, "landed_at", "page_id", "position", "element")
 
 
 def raw_records(pages: DataFrame) -> DataFrame:
