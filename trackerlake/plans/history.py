@@ -75,11 +75,11 @@ class DayBatch:
     the same result without parsing again.
     """
 
-    def __init__(self, pages: DataFrame, day, materialize: bool = False):
-        self.counted = counted_pages(day_pages(pages, day))
-        entries = I.checked_entries(page_entries(self.counted))
-        if materialize:
-            entries = entries.checkpoint()
+    def __init__(self, pages: DataFrame | None, day, materialize: bool = False, entries: DataFrame | None = None):
+        if entries is None:
+            entries = I.checked_entries(page_entries(counted_pages(day_pages(pages, day))))
+            if materialize:
+                entries = entries.checkpoint()
         self.entries = entries
         self.checked = I.elements_checked(entries)
         self.accepted = I.accepted_records(self.checked, keep=("landed_at",))
@@ -140,8 +140,8 @@ def _audit_rows(counts: DataFrame, batch_id: str, started: dt.datetime) -> DataF
     )
 
 
-def load_day(spark: SparkSession, store: VersionedHistory, pages: DataFrame, day, run_log: str | None = None,
-             batch_ts=None) -> tuple[int, DataFrame]:
+def load_day(spark: SparkSession, store: VersionedHistory, pages: DataFrame | None, day, run_log: str | None = None,
+             batch_ts=None, entries: DataFrame | None = None) -> tuple[int, DataFrame]:
     """Apply one delivery day to the latest history version and commit the result.
 
     The parsed batch is checkpointed once and shared by classification,
@@ -151,7 +151,7 @@ def load_day(spark: SparkSession, store: VersionedHistory, pages: DataFrame, day
     """
     started = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
     ts = batch_ts or batch_ts_of(day)
-    batch = DayBatch(pages, day, materialize=True)
+    batch = DayBatch(pages, day, materialize=True, entries=entries)
     history = store.read()
     classified = classify_day(history, batch).checkpoint()
     v = store.publish_load(classified, ts, f"day={as_date(day).isoformat()}")
@@ -198,10 +198,15 @@ def daily_history_backfill(spark: SparkSession, tables_dir: str, store_root: str
     store, root = _store(spark, tables_dir, "daily_history_backfill", store_root)
     pages = C.pages(spark, tables_dir)
     done = {label for _, label in store.commits()}
-    for day in delivery_days(pages):
-        if f"day={day.isoformat()}" in done:
-            continue
-        load_day(spark, store, pages, day, run_log=f"{root}/etl_runs")
+    todo = [d for d in delivery_days(pages) if f"day={d.isoformat()}" not in done]
+    if todo:
+        # Parse every page to load once; each day then reads its slice of the checkpoint.
+        first = ts_lit(todo[0])
+        entries = I.checked_entries(page_entries(counted_pages(pages.where(F.col("fetched_at") >= first))))
+        entries = entries.withColumn("_day", F.to_date("fetched_at")).checkpoint()
+        for day in todo:
+            day_entries = entries.where(F.col("_day") == F.lit(day)).drop("_day")
+            load_day(spark, store, None, day, run_log=f"{root}/etl_runs", entries=day_entries)
     return store.read().select(*HISTORY_COLUMNS)
 
 
