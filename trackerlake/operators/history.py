@@ -307,3 +307,21 @@ def comment_gains(history: DataFrame) -> DataFrame:
     return live.join(first, "id").withColumn(
         "gained", (F.coalesce("comments", F.lit(0)) - F.col("_first_comments")).cast("bigint")
     ).drop("_first_comments")
+
+
+def prefix_removals(history: DataFrame, prefix: str = "[WIP] ") -> DataFrame:
+    """Versions whose title dropped ``prefix`` relative to the version before it.
+
+    Over an id's distinct versions in chronological order, a row where the
+    previous title is ``prefix`` followed by exactly this title. Title edits
+    open no version of their own, so this recovers them from the versions
+    that other changes opened.
+    """
+    w = Window.partitionBy("id").orderBy(*_oldest_first())
+    v = distinct_versions(history).withColumn("previous_title", F.lag("title").over(w))
+    n = len(prefix)
+    return v.where(
+        F.col("previous_title").startswith(prefix)
+        & (F.substring("previous_title", n + 1, 1_000_000) == F.col("title"))
+    ).select("id", "repo_owner", "repo_name", "previous_title", "title",
+             F.col("effective_start_date").alias("changed_at"))

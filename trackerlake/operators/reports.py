@@ -586,3 +586,19 @@ def approx_time_to_close_quantiles(live: DataFrame, accuracy: int = 10_000) -> D
         F.col("_q")[1].cast("double").alias("p90_hours"),
         F.col("_q")[2].cast("double").alias("p99_hours"),
     )
+
+
+def label_case_variants(live: DataFrame) -> DataFrame:
+    """Labels spelled differently across issues: per label folded to lower case and trimmed, each spelling.
+
+    Only folded labels with two or more spellings are kept; ``uses`` counts
+    every element and ``repositories`` the repositories using the spelling.
+    Useful to plan a label clean-up across repositories.
+    """
+    uses = label_uses(live).withColumn("folded_label", F.lower(F.trim("label")))
+    per_spelling = uses.groupBy("folded_label", F.col("label").alias("spelling")).agg(
+        F.count("*").alias("uses"),
+        F.count_distinct("repo_owner", "repo_name").alias("repositories"),
+    )
+    w = Window.partitionBy("folded_label")
+    return per_spelling.withColumn("spellings", F.count("*").over(w)).where(F.col("spellings") >= 2)

@@ -387,3 +387,16 @@ SELECT repo_owner, repo_name, DATE '2026-07-01' AS summary_date, count(*) AS tot
   count(*) FILTER (WHERE created_at >= TIMESTAMPTZ '2026-06-24 00:00:00+00') AS issues_last_7_days,
   count(*) FILTER (WHERE created_at >= TIMESTAMPTZ '2026-06-01 00:00:00+00') AS issues_last_30_days
 FROM lh WHERE (repo_owner, repo_name) IN (SELECT (repo_owner, repo_name) FROM g) GROUP BY ALL"""
+
+
+def wip_prefix_removals(spark: SparkSession, tables_dir: str, prefix: str = "[WIP] ") -> DataFrame:
+    """Stored versions whose title dropped the work-in-progress prefix of the version before."""
+    return H.prefix_removals(C.history(spark, tables_dir), prefix)
+
+
+WIP_PREFIX_REMOVALS_SQL = f"""
+WITH {_DISTINCT_VERSIONS},
+s AS (SELECT *, lag(title) OVER (PARTITION BY id ORDER BY effective_start_date, updated_at NULLS FIRST)
+        AS previous_title FROM d)
+SELECT id, repo_owner, repo_name, previous_title, title, timezone('UTC', effective_start_date) AS changed_at
+FROM s WHERE starts_with(previous_title, '[WIP] ') AND substr(previous_title, 7) = title"""

@@ -538,3 +538,17 @@ SELECT r.repo_owner, r.repo_name,
   coalesce((SELECT list(struct_pack(label := l.label, count := l.count) ORDER BY l.rank) FROM l
             WHERE l.repo_owner = r.repo_owner AND l.repo_name = r.repo_name), []) AS top_labels
 FROM r"""
+
+
+def label_case_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Labels on live issues that differ only in case or outer white space, with each spelling's use."""
+    return R.label_case_variants(C.live(spark, tables_dir))
+
+
+LABEL_CASE_VARIANTS_SQL = f"""
+WITH {LIVE_CTE},
+u AS (SELECT repo_owner, repo_name, x AS spelling, lower(trim(x)) AS folded_label FROM live, unnest(labels) AS t(x)),
+s AS (SELECT folded_label, spelling, count(*) AS uses, count(DISTINCT (repo_owner, repo_name)) AS repositories
+      FROM u GROUP BY ALL)
+SELECT folded_label, spelling, uses, repositories, count(*) OVER (PARTITION BY folded_label) AS spellings
+FROM s QUALIFY count(*) OVER (PARTITION BY folded_label) >= 2"""
