@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -34,9 +35,13 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 
 def table_exists(spark: SparkSession, tables_dir: str, name: str) -> bool:
-    path = spark._jvm.org.apache.hadoop.fs.Path(table_path(tables_dir, name))
-    fs = path.getFileSystem(spark._jsc.hadoopConfiguration())
-    return bool(fs.exists(path))
+    """Whether the table's path exists; resolving the reader raises when it does not."""
+    try:
+        reader = spark.read.schema(KNOWN_SCHEMAS[name]) if name in KNOWN_SCHEMAS else spark.read
+        reader.parquet(table_path(tables_dir, name)).schema
+        return True
+    except AnalysisException:
+        return False
 
 
 def create_tables(spark: SparkSession, tables_dir: str, replace: bool = False) -> list[str]:
