@@ -17,7 +17,7 @@ from trackerlake.plans.defaults import LOAD_DAY, LOAD_TIME_OF_DAY, POINT_IN_TIME
 from trackerlake.plans.store import VersionedHistory, append_run_log, read_summaries, write_summary_day
 from trackerlake.schemas import HISTORY_COLUMNS, ISSUE_COLUMNS
 from trackerlake.session import ensure_checkpoint_dir, new_run_dir
-from trackerlake.sources.pages import PAGE_KEY, counted_pages, page_entries
+from trackerlake.sources.pages import counted_pages, page_entries
 from trackerlake.sources.tables import ISSUE_DAILY_SUMMARY, ISSUE_VERSIONS, table_path
 
 REPO = ["repo_owner", "repo_name"]

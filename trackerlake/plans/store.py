@@ -21,7 +21,7 @@ LOG_SCHEMA = "version int, kind string, label string, committed_at timestamp"
 CLOSED_SCHEMA = "id bigint, closed_at timestamp"
 
 # Closures of up to this many ids are broadcast when a version is read.
-BROADCAST_CLOSURES_LIMIT = 5_000_000
+BROADCAST_CLOSURES_LIMIT = 2_000_000
 
 
 def _read_or_none(spark: SparkSession, path: str, schema=None) -> DataFrame | None:
