@@ -92,3 +92,20 @@ def test_repair_output_is_clean(spark, sf0001):
     assert fixed.where(F.col("effective_end_date").isNull()).groupBy("id").count().where("count <> 1").count() == 0
     report = H.integrity_report(fixed).collect()
     assert all(r.repeated_versions == 0 and r.broken_links == 0 and r.duplicate_rows == 0 for r in report)
+
+
+def test_backfill_equals_day_by_day_full_apply(spark, sf0001):
+    """The store-based backfill equals applying each day to the whole history, in date order."""
+    from trackerlake.session import ensure_checkpoint_dir
+
+    ensure_checkpoint_dir(spark)
+    out = J.daily_history_backfill(spark, sf0001, store_root=_root())
+    pages = C.pages(spark, sf0001)
+    full = C.history(spark, sf0001)
+    for day in J.delivery_days(pages):
+        batch = J.DayBatch(pages, day)
+        full, _ = H.load_batch(full, batch.records(), J.batch_ts_of(day))
+        full = full.checkpoint()
+    cols = [c for c in out.columns if c not in ("assignees", "labels", "pull_request")]
+    assert out.count() == full.count()
+    assert out.select(*cols).exceptAll(full.select(*cols)).count() == 0
