@@ -19,8 +19,8 @@ def nearest_rank(values, q):
 @given(st.lists(st.tuples(st.sampled_from(["a", "b", "c"]), st.integers(0, 5_000)), min_size=1, max_size=300))
 def test_exact_quantiles_match_brute_force(spark, data):
     df = spark.createDataFrame(data, "k string, v bigint")
-    got = {r.k: (r.median, r.p90) for r in R.exact_quantiles(df, ["k"], "v", {"median": 0.5, "p90": 0.9}, 100)
-           .collect()}
+    got = {r.k: (r.median, r.p90)
+           for r in R.exact_quantiles(df, ["k"], "v", {"median": 0.5, "p90": 0.9}, (1000, 30)).collect()}
     for k in {k for k, _ in data}:
         vals = [v for kk, v in data if kk == k]
         assert got[k] == (nearest_rank(vals, 0.5), nearest_rank(vals, 0.9))

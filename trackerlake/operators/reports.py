@@ -525,36 +525,34 @@ def close_durations(live: DataFrame) -> DataFrame:
                        (seconds_between("created_at", "closed_at") / 3600.0).alias("hours"))
 
 
-def exact_quantiles(df: DataFrame, keys: list[str], value: str, qs: dict[str, float], coarse: int) -> DataFrame:
+def exact_quantiles(df: DataFrame, keys: list[str], value: str, qs: dict[str, float],
+                    widths: tuple[int, ...] = (86_400_000_000, 1_000_000)) -> DataFrame:
     """Exact nearest-rank quantiles of an integer column per group, without gathering a group.
 
-    The q-quantile is the value at rank ceil(q * n). Ranks are found in two
-    passes over counts: first per coarse bin (``value // coarse``) to find the
-    bin holding each rank, then per distinct value inside only those bins.
-    Every step is an aggregate with map-side combining, so no task ever holds
-    all values of a group, however large the group.
+    The q-quantile is the value at rank ceil(q * n). The rank is narrowed
+    down through bins of the given ``widths`` (coarsest first), then through
+    the distinct values of the last bin: each round counts rows per bin with
+    map-side combining, finds the bin holding each sought rank by a running
+    sum over the bins of one parent bin only, and keeps only the rows of the
+    chosen bins. No task ever holds all values of a group, however large.
     """
     n = df.groupBy(*keys).agg(F.count("*").alias("_n"))
-    targets = n.select(*keys, "_n", F.explode(F.array(*[
+    sought = n.select(*keys, F.explode(F.array(*[
         F.struct(F.lit(name).alias("q"), F.greatest(F.ceil(F.lit(q) * F.col("_n")), F.lit(1)).alias("r"))
-        for name, q in qs.items()])).alias("_t")).select(*keys, "_t.q", "_t.r")
-
-    def locate(counts: DataFrame, unit: str, tgt: DataFrame) -> DataFrame:
-        w = Window.partitionBy(*keys).orderBy(unit)
-        cum = counts.withColumn("_hi", F.sum("_c").over(w.rowsBetween(Window.unboundedPreceding, 0))) \
-            .withColumn("_lo", F.col("_hi") - F.col("_c"))
-        return tgt.join(cum, keys).where((F.col("r") > F.col("_lo")) & (F.col("r") <= F.col("_hi")))
-
-    bins = df.groupBy(*keys, F.floor(F.col(value) / coarse).alias("_b")).agg(F.count("*").alias("_c"))
-    hit = locate(bins, "_b", targets).select(*keys, "q", (F.col("r") - F.col("_lo")).alias("r"), "_b")
-    inside = df.withColumn("_b", F.floor(F.col(value) / coarse)).join(
-        hit.select(*keys, "_b").distinct(), [*keys, "_b"], "left_semi")
-    values = inside.groupBy(*keys, "_b", F.col(value).alias("_v")).agg(F.count("*").alias("_c"))
-    w = Window.partitionBy(*keys, "_b").orderBy("_v")
-    cum = values.withColumn("_hi", F.sum("_c").over(w.rowsBetween(Window.unboundedPreceding, 0))) \
-        .withColumn("_lo", F.col("_hi") - F.col("_c"))
-    found = hit.join(cum, [*keys, "_b"]).where((F.col("r") > F.col("_lo")) & (F.col("r") <= F.col("_hi")))
-    return found.groupBy(*keys).pivot("q", list(qs)).agg(F.first("_v"))
+        for name, q in qs.items()])).alias("_t")).select(*keys, "_t.q", "_t.r", F.lit(0).cast("bigint").alias("_p"))
+    rows = df.select(*keys, F.col(value).alias("_v"), F.lit(0).cast("bigint").alias("_p"))
+    for width in (*widths, None):
+        unit = F.col("_v") if width is None else F.floor(F.col("_v") / width)
+        counts = rows.groupBy(*keys, "_p", unit.alias("_b")).agg(F.count("*").alias("_c"))
+        w = Window.partitionBy(*keys, "_p").orderBy("_b").rowsBetween(Window.unboundedPreceding, 0)
+        cum = counts.withColumn("_hi", F.sum("_c").over(w)).withColumn("_lo", F.col("_hi") - F.col("_c"))
+        hit = sought.join(cum, [*keys, "_p"]).where((F.col("r") > F.col("_lo")) & (F.col("r") <= F.col("_hi")))
+        sought = hit.select(*keys, "q", (F.col("r") - F.col("_lo")).alias("r"), F.col("_b").alias("_p"))
+        if width is not None:
+            chosen = sought.select(*keys, F.col("_p").alias("_b")).distinct()
+            rows = rows.withColumn("_b", unit).join(chosen, [*keys, "_b"], "left_semi") \
+                .withColumn("_p", F.col("_b")).drop("_b")
+    return sought.groupBy(*keys).pivot("q", list(qs)).agg(F.first("_p"))
 
 
 def time_to_close(live: DataFrame) -> DataFrame:
@@ -566,7 +564,7 @@ def time_to_close(live: DataFrame) -> DataFrame:
         F.avg("hours").cast("double").alias("mean_hours"),
         F.max("hours").cast("double").alias("max_hours"),
     )
-    q = exact_quantiles(d, keys, "micros", {"median": 0.5, "p90": 0.9}, coarse=86_400_000_000)
+    q = exact_quantiles(d, keys, "micros", {"median": 0.5, "p90": 0.9})
     def hours(c: str) -> Column:
         return (F.col(c) / F.lit(3_600_000_000.0)).cast("double")
 
