@@ -29,3 +29,16 @@ def test_prefix_removals(spark):
     got = [(r.id, r.previous_title, r.title, r.changed_at)
            for r in H.prefix_removals(spark.createDataFrame(rows, HISTORY_SCHEMA)).collect()]
     assert got == [(1, "[WIP] Fix cache", "Fix cache", later)]
+
+
+def test_publish_dashboard_matches_reports(spark, sf0001):
+    import tempfile
+
+    from trackerlake.plans import reports as P
+
+    out = tempfile.mkdtemp(prefix="run-dash-", dir="/tmp")
+    paths = P.publish_dashboard(spark, sf0001, out)
+    for name in ("summary_metrics", "top_labels", "recent_issues"):
+        written = spark.read.parquet(paths[name])
+        direct = getattr(P, name)(spark, sf0001)
+        assert sorted(map(tuple, written.select(*direct.columns).collect())) == sorted(map(tuple, direct.collect()))

@@ -552,3 +552,34 @@ s AS (SELECT folded_label, spelling, count(*) AS uses, count(DISTINCT (repo_owne
       FROM u GROUP BY ALL)
 SELECT folded_label, spelling, uses, repositories, count(*) OVER (PARTITION BY folded_label) AS spellings
 FROM s QUALIFY count(*) OVER (PARTITION BY folded_label) >= 2"""
+
+
+def publish_dashboard(spark: SparkSession, tables_dir: str, out_dir: str, as_of=REPORT_DATE) -> dict[str, str]:
+    """Write every dashboard report to ``out_dir/<report>``; returns the paths written.
+
+    The live versions are computed once and checkpointed, so the history is
+    scanned and shuffled by id a single time however many reports read it.
+    """
+    from trackerlake.session import ensure_checkpoint_dir
+
+    ensure_checkpoint_dir(spark)
+    live = C.live(spark, tables_dir).checkpoint()
+    reports_to_write = {
+        "summary_metrics": R.summary_metrics(live),
+        "daily_summary": R.daily_summary(live, as_of),
+        "issues_per_day": R.issues_per_day(live),
+        "state_distribution": R.state_distribution(live),
+        "monthly_trends": R.monthly_trends(live),
+        "top_contributors": R.top_contributors(live),
+        "top_labels": R.top_labels(live),
+        "recent_issues": R.recent_issues(live),
+        "pr_vs_issues": R.pr_vs_issues(live),
+        "issue_funnel": R.issue_funnel(live, as_of),
+        "long_open_buckets": R.long_open_buckets(live, as_of),
+    }
+    written = {}
+    for name, df in reports_to_write.items():
+        path = f"{out_dir.rstrip('/')}/{name}"
+        df.write.mode("overwrite").parquet(path)
+        written[name] = path
+    return written
