@@ -32,3 +32,10 @@ def test_job_matches_statement(spark, module, name, folder):
     job = getattr(module, name)
     sql = getattr(module, name.upper() + "_SQL")
     assert_same(job(spark, tables), tables, sql)
+
+
+@pytest.mark.parametrize("name,stamp", [("daily_summary_full", "etl_timestamp"), ("daily_summary_append", "created_at")])
+def test_stamped_jobs_match_without_stamp(spark, sf001, name, stamp):
+    df = getattr(runs, name)(spark, sf001)
+    sql = getattr(runs, name.upper() + "_UNSTAMPED_SQL")
+    assert_same(df.drop(stamp), sf001, sql)

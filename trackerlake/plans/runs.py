@@ -139,3 +139,48 @@ def daily_summary_full(spark: SparkSession, tables_dir: str, as_of=REPORT_DATE,
 
     now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
     return R.daily_summary_full(C.live(spark, tables_dir), as_of, batch_id or MANUAL_BATCH_ID, now)
+
+
+# DuckDB statements of the two stamped jobs, without the stamp (the run time differs on every run).
+DAILY_SUMMARY_FULL_UNSTAMPED_SQL = """
+WITH live AS (
+  SELECT * FROM issue_versions WHERE id IS NOT NULL AND effective_end_date IS NULL
+  QUALIFY row_number() OVER (PARTITION BY id ORDER BY effective_start_date DESC, updated_at DESC NULLS LAST) = 1),
+cu AS (SELECT repo_owner, repo_name, user_login, count(*) AS count FROM live GROUP BY ALL),
+u AS (SELECT *, row_number() OVER (PARTITION BY repo_owner, repo_name ORDER BY count DESC, user_login ASC NULLS LAST)
+        AS rank FROM cu QUALIFY rank <= 20),
+cl AS (SELECT repo_owner, repo_name, x AS label, count(*) AS count FROM live, unnest(labels) AS t(x) GROUP BY ALL),
+l AS (SELECT *, row_number() OVER (PARTITION BY repo_owner, repo_name ORDER BY count DESC, label ASC) AS rank
+      FROM cl QUALIFY rank <= 15)
+SELECT repo_owner, repo_name, DATE '2026-06-30' AS summary_date, count(*) AS total_issues,
+  count(*) FILTER (WHERE state = 'open') AS open_issues, count(*) FILTER (WHERE state = 'closed') AS closed_issues,
+  count(*) FILTER (WHERE CAST(timezone('UTC', created_at) AS DATE) = DATE '2026-06-30') AS new_issues_today,
+  count(*) FILTER (WHERE CAST(timezone('UTC', closed_at) AS DATE) = DATE '2026-06-30') AS closed_issues_today,
+  count(*) FILTER (WHERE pull_request IS NOT NULL) AS total_pull_requests,
+  count(*) FILTER (WHERE pull_request IS NOT NULL AND state = 'open') AS open_pull_requests,
+  count(*) FILTER (WHERE pull_request IS NOT NULL AND state = 'closed') AS closed_pull_requests,
+  coalesce((SELECT list(struct_pack(user_login := u.user_login, issue_count := u.count) ORDER BY u.rank) FROM u
+            WHERE u.repo_owner = live.repo_owner AND u.repo_name = live.repo_name), []) AS top_contributors,
+  coalesce((SELECT list(struct_pack(label := l.label, count := l.count) ORDER BY l.rank) FROM l
+            WHERE l.repo_owner = live.repo_owner AND l.repo_name = live.repo_name), []) AS top_labels,
+  'manual-20260630' AS etl_batch_id
+FROM live GROUP BY repo_owner, repo_name"""
+
+DAILY_SUMMARY_APPEND_UNSTAMPED_SQL = """
+WITH live AS (
+  SELECT * FROM issue_versions WHERE id IS NOT NULL AND effective_end_date IS NULL
+  QUALIFY row_number() OVER (PARTITION BY id ORDER BY effective_start_date DESC, updated_at DESC NULLS LAST) = 1),
+n AS (SELECT DATE '2026-06-30' AS summary_date, count(*) AS total_issues,
+        count(*) FILTER (WHERE state = 'open') AS open_issues, count(*) FILTER (WHERE state = 'closed') AS closed_issues,
+        count(*) FILTER (WHERE pull_request IS NOT NULL) AS total_pull_requests,
+        count(*) FILTER (WHERE pull_request IS NOT NULL AND state = 'open') AS open_pull_requests,
+        avg(comments)::DOUBLE AS avg_comments,
+        count(*) FILTER (WHERE created_at >= TIMESTAMPTZ '2026-06-23 00:00:00+00') AS issues_last_7_days,
+        count(*) FILTER (WHERE created_at >= TIMESTAMPTZ '2026-05-31 00:00:00+00') AS issues_last_30_days,
+        repo_owner, repo_name
+      FROM live GROUP BY repo_owner, repo_name)
+SELECT summary_date, total_issues, open_issues, closed_issues, total_pull_requests, open_pull_requests, avg_comments,
+  issues_last_7_days, issues_last_30_days, repo_owner, repo_name
+FROM issue_daily_summary s
+WHERE s.summary_date <> DATE '2026-06-30' OR (s.repo_owner, s.repo_name) NOT IN (SELECT (repo_owner, repo_name) FROM n)
+UNION ALL SELECT * FROM n"""
