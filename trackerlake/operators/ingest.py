@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from trackerlake.functions.raw_records import as_record, flatten, is_object, json_type, parse_page, reject_reason
 from trackerlake.schemas import ISSUE_COLUMNS
-from trackerlake.sources.pages import DELIVERY_KEY, PAGE_KEY, raw_records
+from trackerlake.sources.pages import DELIVERY_KEY, PAGE_KEY, page_elements, raw_records
 
 REPO = ["repo_owner", "repo_name"]
 ELEMENT_KEY = [*PAGE_KEY, "position"]
@@ -74,8 +74,6 @@ def raw_field_profile(pages: DataFrame) -> DataFrame:
     One aggregate counts (key, type) pairs plus one marker row per record for
     the total; the single total row is then attached to every key.
     """
-    from trackerlake.sources.pages import page_elements
-
     objs = page_elements(pages).where(is_object(F.col("element")))
     fields = objs.select(F.try_variant_get("element", "$", "map<string,variant>").alias("m"))
     pairs = fields.select(F.explode_outer(F.map_entries("m")).alias("kv")).select(

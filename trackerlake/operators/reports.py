@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from trackerlake.functions.dates import (
     age_days, as_date, day_text, midnight_days_before, month_text, seconds_between, ts_lit,
 )
-from trackerlake.functions.text import normalize_title
+from trackerlake.functions.text import label_category, normalize_title
 
 REPO = ["repo_owner", "repo_name"]
 
@@ -249,8 +249,6 @@ def label_distribution(live: DataFrame) -> DataFrame:
 
 def label_categories(live: DataFrame, sep: str = ":") -> DataFrame:
     """Label uses and distinct labelled issues per category (text before ``sep``, else ``other``)."""
-    from trackerlake.functions.text import label_category
-
     uses = label_uses(live).withColumn("category", label_category("label", sep))
     return uses.groupBy(*REPO, "category").agg(
         F.count("*").alias("uses"),

@@ -14,6 +14,7 @@ from trackerlake.operators import quality as Q
 from trackerlake.operators import reports as R
 from trackerlake.plans import common as C
 from trackerlake.plans.defaults import LOAD_DAY, LOAD_TIME_OF_DAY, POINT_IN_TIME
+from trackerlake.plans.ingest import ACCEPTED_CTE
 from trackerlake.plans.store import VersionedHistory, append_run_log, read_summaries, write_summary_day
 from trackerlake.schemas import HISTORY_COLUMNS, ISSUE_COLUMNS
 from trackerlake.session import ensure_checkpoint_dir, new_run_dir
@@ -320,16 +321,10 @@ cls AS (SELECT b.*, CASE WHEN lv.id IS NULL THEN 'new' WHEN b.updated_at < lv.up
         FROM b LEFT JOIN lv USING (id))"""
 
 
-def _day_sql():
-    from trackerlake.plans.ingest import ACCEPTED_CTE
-
-    return ACCEPTED_CTE + _DAY_BATCH
-
-
-SCD2_CHANGE_DETECTION_SQL = _day_sql() + """
+SCD2_CHANGE_DETECTION_SQL = ACCEPTED_CTE + _DAY_BATCH + """
 SELECT id, repo_owner, repo_name, change_class FROM cls"""
 
-ISSUE_HISTORY_LOAD_SQL = _day_sql() + f"""
+ISSUE_HISTORY_LOAD_SQL = ACCEPTED_CTE + _DAY_BATCH + f"""
 SELECT v.id, v.number, v.title, v.state, timezone('UTC', v.created_at) AS created_at,
   timezone('UTC', v.closed_at) AS closed_at, timezone('UTC', v.updated_at) AS updated_at, v.user_login, v.assignees,
   v.labels, v.comments, v.milestone_title, v.pull_request, v.body,
@@ -343,7 +338,7 @@ SELECT id, number, title, state, created_at, closed_at, updated_at, user_login,
   milestone_title, pull_request, body, TIMESTAMP '2026-07-01 12:00:00', NULL, repo_owner, repo_name
 FROM cls WHERE change_class IN ('new', 'changed')"""
 
-RUN_LOG_ENTRY_SQL = _day_sql() + """,
+RUN_LOG_ENTRY_SQL = ACCEPTED_CTE + _DAY_BATCH + """,
 dp AS (SELECT * FROM counted WHERE fetched_at >= TIMESTAMPTZ '2026-07-01 00:00:00+00'
          AND fetched_at < TIMESTAMPTZ '2026-07-02 00:00:00+00'),
 p AS (SELECT repo_owner, repo_name, count(*) AS pages,
@@ -362,7 +357,7 @@ SELECT p.repo_owner, p.repo_name, DATE '2026-07-01' AS run_date, coalesce(fetche
   pages::INT AS api_calls_made, CASE WHEN bad > 0 THEN 'partial' ELSE 'success' END AS status
 FROM p LEFT JOIN el USING (repo_owner, repo_name) LEFT JOIN c USING (repo_owner, repo_name)"""
 
-GATED_DAILY_PUBLISH_SQL = _day_sql() + """,
+GATED_DAILY_PUBLISH_SQL = ACCEPTED_CTE + _DAY_BATCH + """,
 h AS (SELECT v.id, v.title, v.state, v.created_at, v.comments, v.pull_request, v.updated_at, v.effective_start_date,
         CASE WHEN v.effective_end_date IS NULL AND v.id IN (SELECT id FROM cls WHERE change_class = 'changed')
              THEN TIMESTAMPTZ '2026-07-01 12:00:00+00' ELSE v.effective_end_date END AS effective_end_date,

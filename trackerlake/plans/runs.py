@@ -13,10 +13,10 @@ from trackerlake.operators import runs as L
 from trackerlake.operators import summaries as S
 from trackerlake.plans import common as C
 from trackerlake.plans.common import utc
-from trackerlake.plans.defaults import REPORT_DATE
+from trackerlake.plans.defaults import MANUAL_BATCH_ID, REPORT_DATE
 from trackerlake.plans.store import read_summaries, write_summary_day
 from trackerlake.schemas import SUMMARY_COLUMNS
-from trackerlake.session import ensure_checkpoint_dir
+from trackerlake.session import ensure_checkpoint_dir, new_run_dir
 from trackerlake.sources.tables import ISSUE_DAILY_SUMMARY
 
 
@@ -122,11 +122,8 @@ def publish_summaries(spark: SparkSession, target: str, stored: DataFrame, new_r
 def daily_summary_append(spark: SparkSession, tables_dir: str, as_of=REPORT_DATE,
                          target: str | None = None) -> DataFrame:
     """Write the day's per-repository summaries so that a rerun replaces the day; returns the table."""
-    from trackerlake.plans.history import _store
-
     if target is None:
-        _, root = _store(spark, tables_dir, "daily_summary_append", None)
-        target = f"{root}/{ISSUE_DAILY_SUMMARY}"
+        target = f"{new_run_dir(spark, 'daily_summary_append')}/{ISSUE_DAILY_SUMMARY}"
     new = R.daily_summary(C.live(spark, tables_dir), as_of).withColumn(
         "created_at", F.lit(dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)))
     return publish_summaries(spark, target, C.summaries(spark, tables_dir), new.select(*SUMMARY_COLUMNS), as_of)
@@ -135,8 +132,6 @@ def daily_summary_append(spark: SparkSession, tables_dir: str, as_of=REPORT_DATE
 def daily_summary_full(spark: SparkSession, tables_dir: str, as_of=REPORT_DATE,
                        batch_id: str | None = None) -> DataFrame:
     """The declared daily summary per repository, stamped with the batch id and run time."""
-    from trackerlake.plans.defaults import MANUAL_BATCH_ID
-
     now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
     return R.daily_summary_full(C.live(spark, tables_dir), as_of, batch_id or MANUAL_BATCH_ID, now)
 
