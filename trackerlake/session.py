@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -17,18 +18,27 @@ def use_utc(spark: SparkSession) -> SparkSession:
     return spark
 
 
+_LOCAL_ROOTS: dict[str, str] = {}
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and job outputs.
 
-    Read from ``spark.checkpoint.dir`` (set by the cluster); raises when it is
-    unset so that a job never writes to a machine-local folder by accident.
+    Read from ``spark.checkpoint.dir`` (set by the cluster), else from the
+    context's checkpoint folder. A session in local mode with neither gets a
+    fresh folder of its own, since all its tasks share one machine; on a
+    cluster the setting is required, so a job never writes to a machine-local
+    folder there.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if root:
+        return root.rstrip("/")
+    sc = spark.sparkContext
+    if not sc.master.startswith("local"):
         raise RuntimeError("spark.checkpoint.dir is not set; jobs need a shared folder to write to")
-    return root.rstrip("/")
+    if sc.applicationId not in _LOCAL_ROOTS:
+        _LOCAL_ROOTS[sc.applicationId] = tempfile.mkdtemp(prefix="trackerlake-")
+    return _LOCAL_ROOTS[sc.applicationId]
 
 
 def new_run_dir(spark: SparkSession, name: str) -> str:
