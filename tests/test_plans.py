@@ -57,3 +57,8 @@ def test_single_scan(spark, sf0001, module, name):
 def test_filters_reach_the_scan(spark, sf0001):
     text = plan(history.day_pages(history.C.pages(spark, sf0001), "2026-07-01"))
     assert "PushedFilters: [IsNotNull(fetched_at), GreaterThanOrEqual(fetched_at" in text
+
+
+def test_overview_scans(spark, sf0001):
+    text = plan(quality.repo_overview(spark, sf0001))
+    assert len(re.findall(r"^\(\d+\) Scan parquet", text, re.MULTILINE)) <= 3

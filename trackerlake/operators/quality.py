@@ -161,3 +161,18 @@ def quality_suite(rows: DataFrame, as_of, schema_ok: bool, min_records: int = 10
         "basic_passed", "freshness_passed", "schema_passed",
         (passed == 3).alias("overall_passed"),
     )
+
+
+def freshness_and_gate(rows: DataFrame, as_of, days_threshold: int = 7, min_records: int = 100,
+                       max_null_percentage: float = 5.0, fields=GATE_FIELDS) -> DataFrame:
+    """``is_fresh`` and the gate's ``passed`` per repository from one aggregate over the table."""
+    agg = rows.groupBy(*REPO).agg(
+        F.count("*").alias("_n"),
+        F.count_if(F.col("created_at") >= midnight_days_before(as_of, days_threshold)).alias("_recent"),
+        *[F.count_if(F.col(f).isNull()).alias(f"_n_{f}") for f in fields],
+    )
+    breached = F.col("_n") < min_records
+    for f in fields:
+        breached = breached | (F.lit(100.0) * F.col(f"_n_{f}") / F.col("_n") > max_null_percentage)
+    return agg.select(*REPO, (F.col("_recent") >= 1).alias("is_fresh"), (~breached).alias("gate_passed"))
+

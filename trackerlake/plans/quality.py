@@ -103,15 +103,12 @@ def repo_overview(spark: SparkSession, tables_dir: str, as_of=REPORT_DATE) -> Da
     """One row per repository: headline counts, freshness, gate verdict, top label, last load."""
     rows = C.history(spark, tables_dir)
     live = live_versions(rows)
-    repos = rows.select("repo_owner", "repo_name").distinct()
     keys = ["repo_owner", "repo_name"]
     summ = R.daily_summary(live, as_of).select(*keys, "total_issues", "open_issues", "total_pull_requests")
-    fresh = Q.freshness(rows, as_of).select(*keys, "is_fresh")
-    gate = Q.key_field_gate(rows).select(*keys, F.col("passed").alias("gate_passed"))
+    checks = Q.freshness_and_gate(rows, as_of)
     label = R.top_labels(live, 1).select(*keys, F.col("label").alias("top_label"))
     last = L.last_run(C.runs(spark, tables_dir))
-    out = repos.join(summ, keys, "left").join(fresh, keys, "left").join(gate, keys, "left") \
-        .join(label, keys, "left").join(last, keys, "left")
+    out = checks.join(summ, keys, "left").join(label, keys, "left").join(last, keys, "left")
     z = F.lit(0).cast("bigint")
     return out.select(
         *keys,
