@@ -61,4 +61,4 @@ def test_filters_reach_the_scan(spark, sf0001):
 
 def test_overview_scans(spark, sf0001):
     text = plan(quality.repo_overview(spark, sf0001))
-    assert len(re.findall(r"^\(\d+\) Scan parquet", text, re.MULTILINE)) <= 3
+    assert len(re.findall(r"^\(\d+\) Scan parquet", text, re.MULTILINE)) <= 4

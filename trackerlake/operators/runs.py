@@ -57,10 +57,12 @@ def load_coverage(runs: DataFrame) -> DataFrame:
 
 
 def last_run(runs: DataFrame) -> DataFrame:
-    """Per repository, the status of its latest run and the latest successful run date."""
-    w = Window.partitionBy(*REPO).orderBy(F.desc_nulls_last("start_time"), F.desc_nulls_last("etl_timestamp"),
-                                          F.desc_nulls_last("batch_id"))
-    latest = runs.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").select(
-        *REPO, F.col("status").alias("last_run_status"))
-    success = runs.groupBy(*REPO).agg(F.max(F.when(_status("success"), F.col("run_date"))).alias("last_success_date"))
-    return latest.join(success, REPO, "full")
+    """Per repository, the status of its latest run and the latest successful run date, in one pass."""
+    order = Window.partitionBy(*REPO).orderBy(F.desc_nulls_last("start_time"), F.desc_nulls_last("etl_timestamp"),
+                                              F.desc_nulls_last("batch_id"))
+    whole = Window.partitionBy(*REPO)
+    return runs.select(
+        *REPO, F.col("status").alias("last_run_status"),
+        F.row_number().over(order).alias("_rn"),
+        F.max(F.when(_status("success"), F.col("run_date"))).over(whole).alias("last_success_date"),
+    ).where("_rn = 1").drop("_rn")
