@@ -109,3 +109,14 @@ def test_backfill_equals_day_by_day_full_apply(spark, sf0001):
     cols = [c for c in out.columns if c not in ("assignees", "labels", "pull_request")]
     assert out.count() == full.count()
     assert out.select(*cols).exceptAll(full.select(*cols)).count() == 0
+
+
+def test_backfill_with_compaction_is_unchanged(spark, sf0001):
+    plain = J.daily_history_backfill(spark, sf0001, store_root=_root())
+    root = _root()
+    compacted = J.daily_history_backfill(spark, sf0001, store_root=root, compact_every=4)
+    store = VersionedHistory(spark, f"{root}/history", base=table_path(sf0001, ISSUE_VERSIONS))
+    assert sum(1 for _, kind, _ in store.log() if kind == "snapshot") >= 2
+    cols = [c for c in plain.columns if c not in ("assignees", "labels", "pull_request")]
+    assert plain.count() == compacted.count()
+    assert plain.select(*cols).exceptAll(compacted.select(*cols)).count() == 0

@@ -190,11 +190,14 @@ def delivery_days(pages: DataFrame) -> list[dt.date]:
     return [r[0] for r in pages.select(F.to_date("fetched_at").alias("d")).distinct().orderBy("d").collect()]
 
 
-def daily_history_backfill(spark: SparkSession, tables_dir: str, store_root: str | None = None) -> DataFrame:
+def daily_history_backfill(spark: SparkSession, tables_dir: str, store_root: str | None = None,
+                           compact_every: int = 30) -> DataFrame:
     """Apply every landed delivery day in date order, one committed load per day; returns the final history.
 
     A day is done once its version is committed, so a stopped backfill given
-    the same ``store_root`` resumes at the first day not yet committed.
+    the same ``store_root`` resumes at the first day not yet committed. After
+    every ``compact_every`` loads the deltas are folded into a snapshot, so a
+    long backfill keeps each read short.
     """
     store, root = _store(spark, tables_dir, "daily_history_backfill", store_root)
     pages = C.pages(spark, tables_dir)
@@ -208,6 +211,8 @@ def daily_history_backfill(spark: SparkSession, tables_dir: str, store_root: str
         for day in todo:
             day_entries = entries.where(F.col("_day") == F.lit(day)).drop("_day")
             load_day(spark, store, None, day, run_log=f"{root}/etl_runs", entries=day_entries)
+            if store.loads_since_snapshot() >= compact_every:
+                store.compact(f"compaction after day={day.isoformat()}")
     return store.read().select(*HISTORY_COLUMNS)
 
 

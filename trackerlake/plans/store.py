@@ -143,6 +143,15 @@ class VersionedHistory:
         self._commit(v, "load", label)
         return v
 
+    def loads_since_snapshot(self) -> int:
+        """Committed loads after the latest snapshot: the deltas a read has to fold in."""
+        n = 0
+        for _, kind, _ in reversed(self.log()):
+            if kind == "snapshot":
+                break
+            n += 1
+        return n
+
     def compact(self, label: str = "compaction") -> int:
         """Fold the loads since the last snapshot into a new snapshot, so reads stay short."""
         return self.publish(self.read(), label)
