@@ -22,6 +22,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from trackerlake.llm.storage import share
 
@@ -78,7 +79,15 @@ def with_next_text(documents: DataFrame) -> DataFrame:
     return rows.withColumn("next_text", F.lead("text").over(order)).where("not guest").select("doc_id", "text", "next_text")
 
 
-RESULT = "n_chars bigint, edited_sha256 string, fingerprint string, edited_fingerprint string, near_edited double, near_next double"
+RESULT = (
+    T.StructType()
+    .add("n_chars", "long")
+    .add("edited_sha256", "string")
+    .add("fingerprint", "string")
+    .add("edited_fingerprint", "string")
+    .add("near_edited", "double")
+    .add("near_next", "double")
+)
 
 
 @F.pandas_udf(RESULT)
@@ -96,7 +105,7 @@ def _compare(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Data
             changed = own - paragraph_sum(text[start:]) + paragraph_sum(edited[start:])
             digest = hashlib.sha256(edited.encode()).hexdigest()
             rows.append((size, digest, packed(own), packed(changed), likeness(own, changed), likeness(own, known[1])))
-        yield pd.DataFrame(rows, columns=[field.split()[0] for field in RESULT.split(", ")])
+        yield pd.DataFrame(rows, columns=RESULT.names)
 
 
 def edit_report(documents: DataFrame) -> DataFrame:

@@ -10,11 +10,11 @@ documents that links connect. The join works on groups of similar documents:
    shingles are posted, and only the ones that two nodes share go on.
 3. Each shared shingle names one of its nodes as hub. Nodes are compared with
    their hubs, and those that link form groups.
-4. The token-group matrix holds the union of each group's shingles. A node that
-   has none of its posted shingles in a group's union overlaps it by less than
-   75%, so that group stays closed. Members of the other groups that share such a
-   shingle are compared one by one. Members of a node's own group are not: they
-   are connected already.
+4. The token-group matrix holds the union of each group's posted shingles. How many
+   of a node's shingles lie in a union bounds its overlap with any member. Only
+   groups whose bound allows a link are opened, and their members are bounded in
+   the same way before texts are compared. Members of a node's own group are left
+   alone: they are connected already.
 
 No pair of different texts is given up: hubs and the order of shingles decide only
 how much is compared. A task holds single rows or running minima, never a whole
@@ -26,13 +26,12 @@ words, has no shingles and is linked with nothing.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from functools import reduce
 
 import numpy as np
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from trackerlake.llm.storage import share, store
 
@@ -42,6 +41,8 @@ SAMPLE = 1 / 16
 COMMON_HITS = 4
 MOST_COMMON = 500_000
 HUBS = 8
+# A node is compared with a hub that this part of its posted shingles names; a close one is named by an eighth of them.
+HUB_SHARE = 20
 # Nodes to fetch texts of: up to this many are broadcast, more are joined by shuffle.
 BROADCAST_NODES = 1_000_000
 MOST_SEEN = 1_000_000
@@ -66,9 +67,14 @@ def shingles(text: bytes) -> np.ndarray:
     starts = np.flatnonzero(filled & np.append(True, ~filled[:-1]))
     if not len(starts):
         return np.empty(0, dtype=np.int64)
-    place = np.arange(starts[0], len(data)) - np.repeat(starts, np.diff(starts, append=len(data)))
+    lengths = np.diff(starts, append=len(data))
+    place = np.arange(starts[0], len(data)) - np.repeat(starts, lengths)
     # A byte's number depends on its place in the word; long words use the places again with another factor.
-    numbers = _BYTES[data[starts[0] :]] * (_PLACES[place & 4095] + (place >> 12).astype(np.uint64) * np.uint64(2))
+    numbers = _BYTES[data[starts[0] :]]
+    if lengths.max() > len(_PLACES):
+        numbers *= (place // len(_PLACES)).astype(np.uint64) * np.uint64(2) + np.uint64(1)
+        place %= len(_PLACES)
+    numbers *= _PLACES[place]
     words = _mixed(np.add.reduceat(numbers, starts - starts[0]))
     count = max(1, len(words) - SHINGLE + 1)
     runs = (words[k : k + count] * _WORDS[k] for k in range(min(SHINGLE, len(words))))
@@ -83,79 +89,67 @@ def _node(tokens: np.ndarray) -> int | None:
     return int(_mixed(np.array([(_mixed(tokens.view(np.uint64)) * places).sum()], dtype=np.uint64)).view(np.int64)[0])
 
 
-@F.pandas_udf("node bigint, n_shingles bigint")
-def _sets(texts: pd.Series) -> pd.DataFrame:
-    sets = [shingles(text) for text in texts]
-    frame = pd.DataFrame({"n_shingles": [len(s) for s in sets]})
-    frame.insert(0, "node", pd.array([_node(s) for s in sets], dtype="Int64"))
-    return frame
+# Plain functions get a hundred rows at a time, which keeps few long texts in memory.
+@F.udf(T.StructType().add("node", "long").add("n_shingles", "long"))
+def _sets(text: bytes) -> tuple[int | None, int]:
+    tokens = shingles(text)
+    return _node(tokens), len(tokens)
 
 
-@F.pandas_udf("array<bigint>")
-def _tokens(texts: pd.Series) -> pd.Series:
-    return pd.Series([shingles(text) for text in texts])
+@F.udf(T.ArrayType(T.LongType()))
+def _tokens(text: bytes) -> list[int]:
+    return shingles(text).tolist()
 
 
-@F.pandas_udf("boolean")
-def _linked(a: pd.Series, b: pd.Series) -> pd.Series:
-    known: dict[bytes, np.ndarray] = {}
-    out = []
-    for pair in zip(a, b, strict=True):
-        if len(known) > 64:
-            known.clear()
-        x, y = (known[t] if t in known else known.setdefault(t, shingles(t)) for t in pair)
-        common = len(np.intersect1d(x, y, assume_unique=True))
-        out.append(100 * common >= 75 * (len(x) + len(y) - common))
-    return pd.Series(out, dtype=bool)
+@F.udf(T.BooleanType())
+def _linked(a: bytes, b: bytes) -> bool:
+    x, y = shingles(a), shingles(b)
+    common = len(np.intersect1d(x, y, assume_unique=True))
+    return 100 * common >= 75 * (len(x) + len(y) - common)
 
 
 def _posted(documents: DataFrame) -> DataFrame:
-    """(node, n, pos, token): the first floor(n / 4) + 1 shingles of each node, common ones last."""
+    """(node, n, token): the first floor(n / 4) + 1 shingles of each node, common ones last."""
     spark = documents.sparkSession
-    text = F.coalesce("text", F.lit("")).cast("binary")
-    sample = documents.sample(SAMPLE, seed=7).select(F.explode(_tokens(text)).alias("token"))
+    sample = documents.sample(SAMPLE, seed=7).select(F.explode(_tokens(_text())).alias("token"))
     hits = sample.groupBy("token").count().where(F.col("count") >= COMMON_HITS)
     frequent = hits.orderBy(F.desc("count"), "token").limit(MOST_COMMON).select("token").toPandas()["token"]
     common = share(spark, np.sort(frequent.to_numpy(dtype=np.int64)))
 
-    @F.pandas_udf("node bigint, n int, tokens array<bigint>")
-    def first_tokens(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        last, seen = common(), set()
-        for texts in batches:
-            rows = []
-            for text in texts:
-                tokens = shingles(text)
-                node = _node(tokens)
-                if node in seen or node is None:  # a copy within the task adds nothing
-                    rows.append((0, 0, []))
-                    continue
-                seen.add(node)
-                if len(last):
-                    late = last[np.minimum(np.searchsorted(last, tokens), len(last) - 1)] == tokens
-                    tokens = np.concatenate([tokens[~late], tokens[late]])
-                rows.append((node, len(tokens), tokens[: len(tokens) // 4 + 1]))
-            if len(seen) > MOST_SEEN:
-                seen.clear()
-            yield pd.DataFrame(rows, columns=["node", "n", "tokens"])
-
-    rows = documents.select(first_tokens(text).alias("r"))
-    return rows.select("r.node", "r.n", F.posexplode("r.tokens").alias("pos", "token"))
-
-
-def _texts(documents: DataFrame, nodes: DataFrame) -> DataFrame:
+    seen: set[int] = set()
+
+    @F.udf("node bigint, n int, tokens array<bigint>")
+    def first_tokens(text: bytes) -> tuple[int, int, list[int]] | None:
+        tokens, last = shingles(text), common()
+        node = _node(tokens)
+        if node is None or node in seen:  # a copy within the task adds nothing
+            return None
+        if len(seen) >= MOST_SEEN:
+            seen.clear()
+        seen.add(node)
+        if len(last):
+            late = last[np.minimum(np.searchsorted(last, tokens), len(last) - 1)] == tokens
+            tokens = np.concatenate([tokens[~late], tokens[late]])
+        return node, len(tokens), tokens[: len(tokens) // 4 + 1].tolist()
+
+    rows = documents.select(first_tokens(_text()).alias("r"))
+    return rows.select("r.node", "r.n", F.explode("r.tokens").alias("token"))
+
+
+def _texts(documents: DataFrame, sets: DataFrame, nodes: DataFrame) -> DataFrame:
     """(node, text) of the given nodes, one text each."""
-    nodes = store(nodes.distinct(), "nodes")
-    if nodes.count() <= BROADCAST_NODES:
-        nodes = F.broadcast(nodes)
-    text = F.coalesce("text", F.lit("")).cast("binary")
-    rows = documents.select(text.alias("text")).select("text", _sets("text")["node"].alias("node"))
-    return store(rows.join(nodes, "node", "left_semi").groupBy("node").agg(F.first("text").alias("text")), "texts")
+    keys = sets.join(nodes.distinct(), "node", "left_semi").groupBy("node").agg(F.min("text_key").alias("text_key"))
+    keys = store(keys, "text-keys")
+    if keys.count() <= BROADCAST_NODES:
+        keys = F.broadcast(keys)
+    rows = documents.select(_text().alias("text")).withColumn("text_key", F.xxhash64("text"))
+    return store(rows.join(keys, "text_key").groupBy("node").agg(F.first("text").alias("text")), "texts")
 
 
-def _links(pairs: DataFrame, documents: DataFrame) -> DataFrame:
+def _links(pairs: DataFrame, documents: DataFrame, sets: DataFrame) -> DataFrame:
     """The pairs (a, b) of nodes whose sets are similar enough."""
     pairs = store(pairs.distinct(), "pairs")
-    texts = _texts(documents, pairs.select(F.explode(F.array("a", "b")).alias("node")))
+    texts = _texts(documents, sets, pairs.select(F.explode(F.array("a", "b")).alias("node")))
     a = texts.select(F.col("node").alias("a"), F.col("text").alias("text_a"))
     b = texts.select(F.col("node").alias("b"), F.col("text").alias("text_b"))
     return store(pairs.join(a, "a").join(b, "b").where(_linked("text_a", "text_b")).select("a", "b"), "links")
@@ -182,29 +176,46 @@ def components(links: DataFrame) -> DataFrame:
             return groups
 
 
+def _enough(shared: str, n: Column, other: Column) -> Column:
+    """Whether a set of n shingles can link with one of ``other`` (not more) when it shares so many posted ones.
+
+    Linked sets share at least 3/7 of the sum of their sizes, and all but the posted shingles may be shared unseen.
+    """
+    return F.col(shared) >= F.ceil(3 * (n + other) / 7) - (n - F.floor(n / 4) - 1)
+
+
 def _candidates(posts: DataFrame, groups: DataFrame) -> DataFrame:
     """Pairs (a, b) of nodes in different groups that may link, by the token-group matrix."""
     posts = posts.join(groups, "node", "left").withColumn("group", F.coalesce("group", "node"))
-    posts = store(posts.select("node", "n", "pos", "token", "group"), "grouped-posts")
+    posts = store(posts.select("node", "n", "token", "group"), "grouped-posts")
     split = posts.groupBy("token").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low <> high")
     posts = store(posts.join(store(split.select("token"), "split"), "token"), "split-posts")
-    # The smaller set of a linked pair shares one of its first floor(n / 7) + 1 shingles.
-    members = posts.where(F.col("pos") <= F.floor(F.col("n") / 7)).select("token", "group", F.col("node").alias("a"), F.col("n").alias("n_a"))
-    matrix = members.groupBy("token", "group").agg(F.min("n_a").alias("least"), F.max("n_a").alias("most"))
-    queries = posts.select("token", F.col("node").alias("b"), F.col("n").alias("n_b"), F.col("group").alias("own"))
-    opened = queries.join(store(matrix, "matrix"), "token").where(
-        (F.col("own") != F.col("group")) & (F.col("least") <= F.col("n_b")) & (4 * F.col("most") >= 3 * F.col("n_b"))
+    matrix = store(posts.groupBy("token", "group").agg(F.min("n").alias("least"), F.max("n").alias("most")), "matrix")
+    queries = posts.select("token", F.col("node").alias("a"), F.col("n").alias("n_a"), F.col("group").alias("own"))
+    opened = (
+        queries.join(matrix, "token")
+        .where("own <> group and least <= n_a and 4 * most >= 3 * n_a")
+        .groupBy("a", "n_a", "group")
+        .agg(F.count("*").alias("shared"), F.min("least").alias("least"))
+        .where(_enough("shared", F.col("n_a"), F.greatest(F.col("least"), F.ceil(3 * F.col("n_a") / 4))))
     )
-    fits = (F.col("n_a") <= F.col("n_b")) & (4 * F.col("n_a") >= 3 * F.col("n_b"))
-    pairs = store(opened.select("token", "group", "b", "n_b"), "opened").join(store(members, "members"), ["token", "group"]).where(fits)
+    opened = store(opened.select("a", "group"), "opened")
+    members = posts.select("token", "group", F.col("node").alias("b"), F.col("n").alias("n_b"))
+    pairs = queries.join(opened, "a").join(members, ["token", "group"]).where("n_b <= n_a and 4 * n_b >= 3 * n_a")
+    pairs = pairs.groupBy("a", "n_a", "b", "n_b").agg(F.count("*").alias("shared"))
+    pairs = pairs.where(_enough("shared", F.col("n_a"), F.col("n_b")))
     return pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
 
 
+def _text() -> Column:
+    return F.coalesce("text", F.lit("")).cast("binary")
+
+
 def near_duplicates(documents: DataFrame) -> DataFrame:
     """``doc_id``, ``node`` (a hash of the set), ``n_shingles`` and ``component_id`` (the smallest id that
     links lead to) of each document."""
-    text = F.coalesce("text", F.lit("")).cast("binary")
-    sets = store(documents.select("doc_id", _sets(text).alias("s")).select("doc_id", "s.*"), "sets")
+    sets = documents.select("doc_id", _sets(_text()).alias("s"), F.xxhash64(_text()).alias("text_key"))
+    sets = store(sets.select("doc_id", "s.*", "text_key"), "sets")
     posts = _posted(documents)
     # A node's number turned by the shingle's mask: its minimum picks another hub for every mask.
     masks = F.array(*(F.lit(int(m)) for m in np.random.default_rng(4).integers(0, 2**62, HUBS)))
@@ -213,9 +224,11 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     shared = store(shared.select("token", turned.alias("hub")), "shared")
     posts = store(posts.join(shared, "token"), "posts")
 
-    links = _links(posts.where("node <> hub").select(F.least("node", "hub").alias("a"), F.greatest("node", "hub").alias("b")), documents)
+    hubs = posts.where("node <> hub").groupBy("node", "n", "hub").agg(F.count("*").alias("shared"))
+    hubs = hubs.where(F.col("shared") * HUB_SHARE >= F.col("n") / 4)
+    links = _links(hubs.select(F.least("node", "hub").alias("a"), F.greatest("node", "hub").alias("b")), documents, sets)
     groups = components(links)
-    more = _links(_candidates(posts.drop("hub"), groups), documents)
+    more = _links(_candidates(posts.drop("hub"), groups), documents, sets)
     if not more.isEmpty():
         groups = components(groups.select(F.col("node").alias("a"), F.col("group").alias("b")).unionByName(more))
 
@@ -243,8 +256,7 @@ def without_near_duplicates(documents: DataFrame) -> DataFrame:
     if odd.count() <= BROADCAST_NODES:
         odd = F.broadcast(odd)
 
-    text = F.coalesce("text", F.lit("")).cast("binary")
-    rows = documents.select(F.struct("*").alias("row"), _sets(text)["node"].alias("own")).alias("d")
+    rows = documents.select(F.struct("*").alias("row"), _sets(_text())["node"].alias("own")).alias("d")
     same = F.col("d.row.doc_id").eqNullSafe(F.col("o.doc_id")) & (F.col("d.own") == F.col("o.node"))
     rows = rows.join(odd.alias("o"), same, "left")
     once = rows.where("o.stays").groupBy("o.doc_id", "o.node").agg(F.first("row").alias("row")).select("row.*")

@@ -15,9 +15,16 @@ Model = TypeVar("Model")
 
 
 def share(spark: SparkSession, model: Model) -> Callable[[], Model]:
-    """Broadcast a model of bounded size; tasks call the result to get it."""
+    """Broadcast a model of bounded size; tasks call the result to get it, and unpack it once."""
     packed = spark.sparkContext.broadcast(cloudpickle.dumps(model))
-    return lambda: pickle.loads(packed.value)
+    unpacked: list[Model] = []
+
+    def get() -> Model:
+        if not unpacked:
+            unpacked.append(pickle.loads(packed.value))
+        return unpacked[0]
+
+    return get
 
 
 def store(df: DataFrame, name: str) -> DataFrame:
