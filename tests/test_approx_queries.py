@@ -20,7 +20,7 @@ def _tables(folder):
     return path
 
 
-@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+@pytest.mark.parametrize("folder", ["sf0.01", "sf0.1", "odd"])
 def test_distinct_authors_within_five_percent(spark, folder):
     tables = _tables(folder)
     got = {(r.repo_owner, r.repo_name, r.month): (r.issues, r.approx_authors)
@@ -34,7 +34,7 @@ def test_distinct_authors_within_five_percent(spark, folder):
         assert issues == n and abs(approx - authors) <= 0.05 * authors
 
 
-@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+@pytest.mark.parametrize("folder", ["sf0.01", "sf0.1", "odd"])
 def test_daily_active_within_five_percent(spark, folder):
     tables = _tables(folder)
     got = {(r.repo_owner, r.repo_name, r.day): r.approx_issues

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from trackerlake.operators import history as H
 from trackerlake.plans import common as C
 from trackerlake.plans import history as J
+from trackerlake.plans import quality as Q
 from trackerlake.plans import runs as S
 from trackerlake.plans.defaults import LOAD_DAY
 from trackerlake.plans.store import VersionedHistory
@@ -71,6 +72,31 @@ def test_gated_publish_rerun_replaces(spark, sf0001):
         {(r.repo_owner, r.repo_name) for r in second}
 
 
+def test_gated_publish_keeps_other_rows(spark, sf0001):
+    root = _root()
+    first = J.gated_daily_publish(spark, sf0001, store_root=root).collect()
+    stored = C.summaries(spark, sf0001).count()
+    assert first and spark.read.parquet(f"{root}/issue_daily_summary").count() == stored + len(first)
+    assert J.gated_daily_publish(spark, sf0001, min_records=10**9, store_root=root).collect() == []
+    assert spark.read.parquet(f"{root}/issue_daily_summary").count() == stored + len(first)
+
+
+def test_run_log_entry_returns_its_own_rows(spark, sf0001):
+    root = _root()
+    first = J.run_log_entry(spark, sf0001, store_root=root).count()
+    assert J.run_log_entry(spark, sf0001, store_root=root).count() == first
+
+
+def test_schema_jobs_read_the_stored_schema(spark, sf0001):
+    folder = _root()
+    rows = C.history(spark, sf0001)
+    rows = rows.drop("body").withColumn("labels", F.lit("text")).withColumn("added", F.lit(1))
+    rows.write.parquet(os.path.join(folder, "issue_versions.parquet"))
+    status = {r.column_name: r.status for r in Q.schema_compliance(spark, folder).collect()}
+    assert (status["body"], status["labels"], status["added"]) == ("missing", "type_mismatch", "extra")
+    assert Q.quality_suite(spark, folder).where("schema_passed or overall_passed").isEmpty()
+
+
 def test_summary_append_rerun(spark, sf0001):
     target = os.path.join(_root(), "summary")
     once = S.daily_summary_append(spark, sf0001, target=target)

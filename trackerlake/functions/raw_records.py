@@ -35,9 +35,14 @@ def _get(v: Column, path: str, type_: str) -> Column:
 
 
 def parse_page(payload: Column | str) -> Column:
-    """The elements of a page as ``array<variant>``; NULL when the page is not a JSON array."""
+    """The elements of a page as ``array<variant>``; NULL when the page is not a JSON array.
+
+    The parser stops at the end of the first value, so the page is parsed inside
+    another object: text after its array then makes the whole invalid.
+    """
     col = F.col(payload) if isinstance(payload, str) else payload
-    return F.try_variant_get(F.try_parse_json(col), "$", "array<variant>")
+    wrapped = F.concat(F.lit('[{"page":'), col, F.lit("}]"))
+    return F.try_variant_get(F.try_parse_json(wrapped), "$[0].page", "array<variant>")
 
 
 def as_record(element: Column | str) -> Column:

@@ -13,7 +13,7 @@ def normalize_title(title: Column | str) -> Column:
     """
     col = F.col(title) if isinstance(title, str) else title
     collapsed = F.regexp_replace(col, "[ \\t\\r\\n]+", " ")
-    return F.lower(F.regexp_replace(collapsed, "^ | $", ""))
+    return F.lower(F.regexp_replace(collapsed, r"^ | \z", ""))
 
 
 def label_category(label: Column | str, sep: str = ":") -> Column:

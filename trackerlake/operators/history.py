@@ -319,9 +319,5 @@ def prefix_removals(history: DataFrame, prefix: str = "[WIP] ") -> DataFrame:
     """
     w = Window.partitionBy("id").orderBy(*_oldest_first())
     v = distinct_versions(history).withColumn("previous_title", F.lag("title").over(w))
-    n = len(prefix)
-    return v.where(
-        F.col("previous_title").startswith(prefix)
-        & (F.substring("previous_title", n + 1, 1_000_000) == F.col("title"))
-    ).select("id", "repo_owner", "repo_name", "previous_title", "title",
+    return v.where(F.col("previous_title") == F.concat(F.lit(prefix), "title")).select("id", "repo_owner", "repo_name", "previous_title", "title",
              F.col("effective_start_date").alias("changed_at"))

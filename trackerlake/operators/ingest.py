@@ -123,11 +123,14 @@ def change_feed(accepted: DataFrame) -> DataFrame:
     return out.select("id", "updated_at", *REPO, *cols, F.col("fetched_at").alias("first_fetched_at"), "copies")
 
 
-def approx_daily_active(accepted: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Per repository and UTC day of update, an approximate count of distinct issues (HyperLogLog++)."""
+def approx_daily_active(accepted: DataFrame, log2_size: int = 14) -> DataFrame:
+    """Per repository and UTC day of update, an approximate count of distinct issues.
+
+    A HyperLogLog sketch of 2**log2_size registers is exact for small groups and off by about 1% in large ones.
+    """
     rows = accepted.where(F.col("id").isNotNull() & F.col("updated_at").isNotNull())
     return rows.groupBy(*REPO, F.to_date("updated_at").alias("day")).agg(
-        F.approx_count_distinct("id", rsd).alias("approx_issues"))
+        F.hll_sketch_estimate(F.hll_sketch_agg("id", log2_size)).alias("approx_issues"))
 
 
 def delivery_counts(checked: DataFrame, counted: DataFrame, pages: DataFrame) -> DataFrame:

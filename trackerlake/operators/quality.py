@@ -16,10 +16,6 @@ from trackerlake.schemas import ISSUE_CONTRACT
 
 REPO = ["repo_owner", "repo_name"]
 
-# Suggested limits of the basic check: (min_records, max_null_fraction).
-STRICT_LIMITS = (500, 0.01)
-DEFAULT_LIMITS = (100, 0.05)
-LENIENT_LIMITS = (50, 0.10)
 
 
 def quality_metrics(rows: DataFrame, as_of, recent_days: int = 7) -> DataFrame:

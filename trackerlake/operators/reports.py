@@ -299,12 +299,15 @@ def contributor_activity(live: DataFrame) -> DataFrame:
     )
 
 
-def approx_distinct_contributors(live: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Per creation month, issues and an approximate count of distinct authors (HyperLogLog++)."""
+def approx_distinct_contributors(live: DataFrame, log2_size: int = 14) -> DataFrame:
+    """Per creation month, issues and an approximate count of distinct authors.
+
+    A HyperLogLog sketch of 2**log2_size registers is exact for small groups and off by about 1% in large ones.
+    """
     rows = live.where(F.col("user_login").isNotNull() & F.col("created_at").isNotNull())
     return rows.groupBy(*REPO, month_text("created_at").alias("month")).agg(
         F.count("*").alias("issues"),
-        F.approx_count_distinct("user_login", rsd).alias("approx_authors"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("user_login", log2_size)).alias("approx_authors"),
     )
 
 

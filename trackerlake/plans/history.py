@@ -15,8 +15,9 @@ from trackerlake.operators import reports as R
 from trackerlake.plans import common as C
 from trackerlake.plans.defaults import LOAD_DAY, LOAD_TIME_OF_DAY, POINT_IN_TIME
 from trackerlake.plans.ingest import ACCEPTED_CTE
-from trackerlake.plans.store import VersionedHistory, append_run_log, read_summaries, write_summary_day
-from trackerlake.schemas import HISTORY_COLUMNS, ISSUE_COLUMNS
+from trackerlake.plans.runs import publish_summaries
+from trackerlake.plans.store import VersionedHistory, append_run_log
+from trackerlake.schemas import HISTORY_COLUMNS, ISSUE_COLUMNS, SUMMARY_COLUMNS
 from trackerlake.session import ensure_checkpoint_dir, new_run_dir
 from trackerlake.sources.pages import counted_pages, page_entries
 from trackerlake.sources.tables import ISSUE_DAILY_SUMMARY, ISSUE_VERSIONS, table_path
@@ -180,7 +181,7 @@ def run_log_entry(spark: SparkSession, tables_dir: str, day=LOAD_DAY, store_root
     """The run-log rows of a day's load, one per repository (the load itself is committed too)."""
     store, root = _store(spark, tables_dir, "run_log_entry", store_root)
     _, counts = load_day(spark, store, C.pages(spark, tables_dir), day, run_log=f"{root}/etl_runs")
-    return spark.read.parquet(f"{root}/etl_runs").select(
+    return counts.select(
         *REPO, "run_date", "issues_fetched", "issues_processed", "issues_new", "issues_updated", "issues_errors",
         "api_calls_made", "status")
 
@@ -204,10 +205,12 @@ def daily_history_backfill(spark: SparkSession, tables_dir: str, store_root: str
     done = {label for _, label in store.commits()}
     todo = [d for d in delivery_days(pages) if f"day={d.isoformat()}" not in done]
     if todo:
-        # Parse every page to load once; each day then reads its slice of the checkpoint.
+        # Parse every page to load once, laid out by day; each load then reads only its day's files.
         first = ts_lit(todo[0])
         entries = I.checked_entries(page_entries(counted_pages(pages.where(F.col("fetched_at") >= first))))
-        entries = entries.withColumn("_day", F.to_date("fetched_at")).checkpoint()
+        parsed = f"{new_run_dir(spark, 'backfill-entries')}/entries"
+        entries.withColumn("_day", F.to_date("fetched_at")).write.partitionBy("_day").parquet(parsed)
+        entries = spark.read.parquet(parsed)
         for day in todo:
             day_entries = entries.where(F.col("_day") == F.lit(day)).drop("_day")
             load_day(spark, store, None, day, run_log=f"{root}/etl_runs", entries=day_entries)
@@ -221,8 +224,9 @@ def gated_daily_publish(spark: SparkSession, tables_dir: str, day=LOAD_DAY, min_
     """Load the day, gate each repository's history, publish summaries only for those that pass.
 
     The load stays committed whatever the gate says. Gate verdicts are
-    written per repository with the failed check; the summary table is laid
-    out by day and the day is replaced, so a rerun does not add rows.
+    written per repository with the failed check. The summary table starts from
+    the stored summaries; the passing repositories' rows of the day are replaced,
+    all others stay. Returns the rows this run published.
     """
     store, root = _store(spark, tables_dir, "gated_daily_publish", store_root)
     v, _ = load_day(spark, store, C.pages(spark, tables_dir), day, run_log=f"{root}/etl_runs")
@@ -233,8 +237,8 @@ def gated_daily_publish(spark: SparkSession, tables_dir: str, day=LOAD_DAY, min_
     summary = R.daily_summary(H.live_versions(loaded), day).join(passing, REPO, "left_semi")
     stamped = summary.withColumn("created_at", F.lit(dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)))
     target = f"{root}/{ISSUE_DAILY_SUMMARY}"
-    write_summary_day(spark, target, stamped)
-    out = read_summaries(spark, target).where(F.col("summary_date") == F.lit(as_date(day)))
+    table = publish_summaries(spark, target, C.summaries(spark, tables_dir), stamped.select(*SUMMARY_COLUMNS), day)
+    out = table.where(F.col("summary_date") == F.lit(as_date(day))).join(passing, REPO, "left_semi")
     return out.select(*REPO, "summary_date", "total_issues", "open_issues", "closed_issues", "total_pull_requests",
                       "open_pull_requests", "avg_comments", "issues_last_7_days", "issues_last_30_days")
 

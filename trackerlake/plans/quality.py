@@ -12,6 +12,7 @@ from trackerlake.operators.history import live_versions
 from trackerlake.plans import common as C
 from trackerlake.plans.common import utc
 from trackerlake.plans.defaults import REPORT_DATE
+from trackerlake.sources.tables import ISSUE_VERSIONS, stored_schema
 
 
 def quality_metrics(spark: SparkSession, tables_dir: str, as_of=REPORT_DATE) -> DataFrame:
@@ -75,7 +76,7 @@ FROM a"""
 
 def schema_compliance(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The stored issue table's columns against the issue schema contract; reads no rows."""
-    return Q.schema_compliance(spark, C.history(spark, tables_dir).schema)
+    return Q.schema_compliance(spark, stored_schema(spark, tables_dir, ISSUE_VERSIONS))
 
 
 def freshness_check(spark: SparkSession, tables_dir: str, as_of=REPORT_DATE, days_threshold: int = 7) -> DataFrame:
@@ -95,7 +96,8 @@ def quality_suite(spark: SparkSession, tables_dir: str, as_of=REPORT_DATE, min_r
                   max_null_percentage: float = 0.05, days_threshold: int = 7) -> DataFrame:
     """Basic, freshness and schema checks per repository with the overall verdict."""
     rows = C.history(spark, tables_dir)
-    return Q.quality_suite(rows, as_of, Q.schema_passed(rows.schema), min_records, max_null_percentage,
+    schema_ok = Q.schema_passed(stored_schema(spark, tables_dir, ISSUE_VERSIONS))
+    return Q.quality_suite(rows, as_of, schema_ok, min_records, max_null_percentage,
                            days_threshold)
 
 

@@ -192,13 +192,8 @@ def write_summary_day(spark: SparkSession, path: str, day_rows: DataFrame) -> No
     The table is laid out by ``summary_date`` and written with dynamic
     partition overwrite, so a rerun replaces its day instead of adding to it.
     """
-    prev = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        day_rows.select(*SUMMARY_SCHEMA.fieldNames()).write.mode("overwrite").partitionBy("summary_date") \
-            .parquet(path)
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", prev)
+    writer = day_rows.select(*SUMMARY_SCHEMA.fieldNames()).write.mode("overwrite")
+    writer.option("partitionOverwriteMode", "dynamic").partitionBy("summary_date").parquet(path)
 
 
 def read_summaries(spark: SparkSession, path: str) -> DataFrame:

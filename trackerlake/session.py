@@ -12,9 +12,11 @@ def use_utc(spark: SparkSession) -> SparkSession:
     """Make every date and time expression of the session read in UTC.
 
     All stored times are UTC instants and every report speaks of UTC days, so
-    jobs pin the session time zone before they build plans.
+    jobs pin the session time zone before they build plans. A raw record that
+    repeats a key keeps its last value instead of making its page unreadable.
     """
     spark.conf.set("spark.sql.session.timeZone", "UTC")
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     return spark
 
 

@@ -34,6 +34,11 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return reader.parquet(table_path(tables_dir, name))
 
 
+def stored_schema(spark: SparkSession, tables_dir: str, name: str) -> T.StructType:
+    """The schema a table was written with, whatever its readers expect."""
+    return spark.read.parquet(table_path(tables_dir, name)).schema
+
+
 def table_exists(spark: SparkSession, tables_dir: str, name: str) -> bool:
     """Whether the table's path exists; resolving the reader raises when it does not."""
     try:
