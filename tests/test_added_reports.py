@@ -42,3 +42,12 @@ def test_publish_dashboard_matches_reports(spark, sf0001):
         written = spark.read.parquet(paths[name])
         direct = getattr(P, name)(spark, sf0001)
         assert sorted(map(tuple, written.select(*direct.columns).collect())) == sorted(map(tuple, direct.collect()))
+
+
+def test_growth_of_one_year_counts_the_months_before(spark):
+    rows = [row(i)[:4] + (dt.datetime(year, month, 5), *row(i)[5:]) for i, (year, month) in
+            enumerate([(2025, 12), (2025, 12), (2026, 1), (2026, 3)])]
+    live = spark.createDataFrame(rows, HISTORY_SCHEMA)
+    got = [(r.month, r.created, r.change, r.running_total)
+           for r in R.monthly_growth(live, "2026-03-31", year=2026).orderBy("month").collect()]
+    assert got == [("2026-01", 1, -1, 3), ("2026-02", 0, -1, 3), ("2026-03", 1, 1, 4)]

@@ -3,15 +3,18 @@
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from trackerlake.operators import history as H
+from trackerlake.operators.ingest import checked_records
 from trackerlake.plans import common as C
 from trackerlake.plans import history as J
 from trackerlake.plans import quality as Q
 from trackerlake.plans import runs as S
 from trackerlake.plans.defaults import LOAD_DAY
-from trackerlake.plans.store import VersionedHistory
+from trackerlake.plans.store import VersionedHistory, read_run_log
+from trackerlake.sources.pages import counted_pages
 from trackerlake.sources.tables import ISSUE_VERSIONS, table_path
 
 
@@ -33,7 +36,9 @@ def test_history_load_laws(spark, sf0001):
     assert per_id.where("count <> 1").count() == 0
     # the same day again adds and changes nothing
     store = VersionedHistory(spark, f"{root}/history", base=table_path(sf0001, ISSUE_VERSIONS))
-    v, counts = J.load_day(spark, store, C.pages(spark, sf0001), LOAD_DAY)
+    commits = store.commits()
+    v, counts = J.load_day(spark, store, C.pages(spark, sf0001), LOAD_DAY, root)
+    assert store.commits() == commits
     assert store.read(v).count() == after.count()
     assert counts.agg(F.sum("issues_new"), F.sum("issues_updated")).collect()[0] == (0, 0)
 
@@ -50,7 +55,7 @@ def test_backfill_resumes(spark, sf0001):
     pages = C.pages(spark, sf0001)
     days = J.delivery_days(pages)
     for day in days[:2]:
-        J.load_day(spark, store, pages, day, run_log=f"{root}/etl_runs")
+        J.load_day(spark, store, pages, day, root)
     resumed = J.daily_history_backfill(spark, sf0001, store_root=root)
     assert len(store.commits()) == len(days)
     key = ["id", "effective_start_date", "updated_at", "state", "comments"]
@@ -60,6 +65,34 @@ def test_backfill_resumes(spark, sf0001):
     assert live.where("count > 1").count() == 0
 
 
+def test_stopped_load_is_logged_once(spark, sf0001, monkeypatch):
+    root = _root()
+
+    def stop(*args):
+        raise InterruptedError
+
+    with monkeypatch.context() as m:
+        m.setattr(VersionedHistory, "_commit", stop)
+        with pytest.raises(InterruptedError):
+            J.daily_history_backfill(spark, sf0001, store_root=root)
+    J.daily_history_backfill(spark, sf0001, store_root=root)
+    log = read_run_log(spark, f"{root}/etl_runs")
+    delivered = C.pages(spark, sf0001).select("repo_owner", "repo_name", F.to_date("fetched_at").alias("run_date")).distinct()
+    assert sorted(log.select(*delivered.columns).collect()) == sorted(delivered.collect())
+
+
+def test_load_keeps_class_counts_and_rejected_records(spark, sf0001):
+    root = _root()
+    J.issue_history_load(spark, sf0001, store_root=root)
+    classes = J.scd2_change_detection(spark, sf0001).groupBy("change_class").count()
+    counted = spark.read.parquet(f"{root}/change_counts").groupBy("change_class").agg(F.sum("ids"))
+    assert sorted(map(tuple, counted.collect())) == sorted(map(tuple, classes.collect()))
+    checked = checked_records(counted_pages(J.day_pages(C.pages(spark, sf0001), LOAD_DAY)))
+    rejected = spark.read.parquet(f"{root}/rejected")
+    assert rejected.count() == checked.where("reason is not null").count()
+    assert spark.read.parquet(f"{root}/issue_daily_summary").count() == C.summaries(spark, sf0001).count()
+
+
 def test_gated_publish_rerun_replaces(spark, sf0001):
     root = _root()
     first = J.gated_daily_publish(spark, sf0001, store_root=root).collect()

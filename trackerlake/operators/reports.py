@@ -493,8 +493,11 @@ def weekly_open_close(live: DataFrame, as_of, start="2026-01-05") -> DataFrame:
     return out.select(*REPO, "week_start", o.alias("opened"), c.alias("closed"), (o - c).alias("net"))
 
 
-def monthly_growth(live: DataFrame, as_of) -> DataFrame:
-    """Issues created per month from the first month to ``as_of``'s, gaps as 0, with change and running total."""
+def monthly_growth(live: DataFrame, as_of, year: int | None = None) -> DataFrame:
+    """Issues created per month from the first month to ``as_of``'s, gaps as 0, with change and running total.
+
+    ``year`` picks that year's months; their changes and totals still count the months before.
+    """
     end_month = as_date(as_of).replace(day=1)
     next_month = (end_month + dt.timedelta(days=32)).replace(day=1)
     rows = live.where(F.col("created_at").isNotNull() & (F.col("created_at") < ts_lit(next_month)))
@@ -505,12 +508,13 @@ def monthly_growth(live: DataFrame, as_of) -> DataFrame:
     filled = cal.join(counts, [*REPO, "m"], "left").withColumn("created", F.coalesce("created", F.lit(0)).cast("bigint"))
     w = Window.partitionBy(*REPO).orderBy("m")
     prev = F.lag("created").over(w)
-    return filled.select(
+    out = filled.select(
         *REPO, F.date_format("m", "yyyy-MM").alias("month"), "created",
         (F.col("created") - prev).cast("bigint").alias("change"),
         F.try_divide(F.col("created") - prev, prev).cast("double").alias("growth_rate"),
         F.sum("created").over(w.rowsBetween(Window.unboundedPreceding, 0)).cast("bigint").alias("running_total"),
     )
+    return out if year is None else out.where(F.col("month").startswith(f"{year:04d}-"))
 
 
 # --- time to close --------------------------------------------------------------------

@@ -15,8 +15,8 @@ from trackerlake.operators import reports as R
 from trackerlake.plans import common as C
 from trackerlake.plans.defaults import LOAD_DAY, LOAD_TIME_OF_DAY, POINT_IN_TIME
 from trackerlake.plans.ingest import ACCEPTED_CTE
-from trackerlake.plans.runs import publish_summaries
-from trackerlake.plans.store import VersionedHistory, append_run_log
+from trackerlake.plans.runs import publish_summaries, summary_table
+from trackerlake.plans.store import VersionedHistory, write_for_version
 from trackerlake.schemas import HISTORY_COLUMNS, ISSUE_COLUMNS, SUMMARY_COLUMNS
 from trackerlake.session import ensure_checkpoint_dir, new_run_dir
 from trackerlake.sources.pages import counted_pages, page_entries
@@ -142,26 +142,39 @@ def _audit_rows(counts: DataFrame, batch_id: str, started: dt.datetime) -> DataF
     )
 
 
-def load_day(spark: SparkSession, store: VersionedHistory, pages: DataFrame | None, day, run_log: str | None = None,
+def commit_load(store: VersionedHistory, batch: DayBatch, classified: DataFrame, counts: DataFrame, ts: dt.datetime,
+                label: str, root: str, started: dt.datetime) -> int:
+    """Commit a classified batch together with its run-log rows, class counts and rejected records.
+
+    These go under ``root`` as ``etl_runs``, ``change_counts`` (ids per
+    repository and class) and ``rejected``. They are written first, so a stop at
+    any moment leaves no committed load without them.
+    """
+    v = store.next_version()
+    write_for_version(classified.groupBy(*REPO, "change_class").agg(F.count("*").alias("ids")), f"{root}/change_counts", v)
+    write_for_version(I.rejected_records(batch.checked), f"{root}/rejected", v)
+    write_for_version(_audit_rows(counts, f"{started:%Y%m%d_%H%M%S}_{label}", started), f"{root}/etl_runs", v)
+    return store.publish_load(classified, ts, label)
+
+
+def load_day(spark: SparkSession, store: VersionedHistory, pages: DataFrame | None, day, root: str,
              batch_ts=None, entries: DataFrame | None = None) -> tuple[int, DataFrame]:
     """Apply one delivery day to the latest history version and commit the result.
 
     The parsed batch is checkpointed once and shared by classification,
     the load and the run-log counts. Returns the committed version and the
-    run-log rows. A rerun of the same day commits a version equal to the
-    previous one, since every record then matches its live version.
+    run-log rows. A rerun that finds nothing new or changed writes nothing and
+    returns the latest version.
     """
     started = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-    ts = batch_ts or batch_ts_of(day)
     batch = DayBatch(pages, day, materialize=True, entries=entries)
-    history = store.read()
-    classified = classify_day(history, batch).checkpoint()
-    v = store.publish_load(classified, ts, f"day={as_date(day).isoformat()}")
+    classified = classify_day(store.read(), batch).checkpoint()
     counts = run_log_rows(batch, classified, day)
-    if run_log is not None:
-        batch_id = f"{started:%Y%m%d_%H%M%S}_{as_date(day):%Y%m%d}"
-        append_run_log(spark, run_log, _audit_rows(counts, batch_id, started))
-    return v, counts
+    label = f"day={as_date(day).isoformat()}"
+    loaded_before = label in {known for _, known in store.commits()}
+    if loaded_before and classified.where(F.col("change_class").isin("new", "changed")).isEmpty():
+        return store.latest_version(), counts
+    return commit_load(store, batch, classified, counts, batch_ts or batch_ts_of(day), label, root, started), counts
 
 
 def _store(spark: SparkSession, tables_dir: str, name: str, store_root: str | None) -> tuple[VersionedHistory, str]:
@@ -173,14 +186,15 @@ def _store(spark: SparkSession, tables_dir: str, name: str, store_root: str | No
 def issue_history_load(spark: SparkSession, tables_dir: str, day=LOAD_DAY, store_root: str | None = None) -> DataFrame:
     """Apply one day's deliveries to the stored history as a type-2 load; returns the new history."""
     store, root = _store(spark, tables_dir, "issue_history_load", store_root)
-    v, _ = load_day(spark, store, C.pages(spark, tables_dir), day, run_log=f"{root}/etl_runs")
+    summary_table(spark, f"{root}/{ISSUE_DAILY_SUMMARY}", C.summaries(spark, tables_dir))
+    v, _ = load_day(spark, store, C.pages(spark, tables_dir), day, root)
     return store.read(v).select(*HISTORY_COLUMNS)
 
 
 def run_log_entry(spark: SparkSession, tables_dir: str, day=LOAD_DAY, store_root: str | None = None) -> DataFrame:
     """The run-log rows of a day's load, one per repository (the load itself is committed too)."""
     store, root = _store(spark, tables_dir, "run_log_entry", store_root)
-    _, counts = load_day(spark, store, C.pages(spark, tables_dir), day, run_log=f"{root}/etl_runs")
+    _, counts = load_day(spark, store, C.pages(spark, tables_dir), day, root)
     return counts.select(
         *REPO, "run_date", "issues_fetched", "issues_processed", "issues_new", "issues_updated", "issues_errors",
         "api_calls_made", "status")
@@ -213,7 +227,7 @@ def daily_history_backfill(spark: SparkSession, tables_dir: str, store_root: str
         entries = spark.read.parquet(parsed)
         for day in todo:
             day_entries = entries.where(F.col("_day") == F.lit(day)).drop("_day")
-            load_day(spark, store, None, day, run_log=f"{root}/etl_runs", entries=day_entries)
+            load_day(spark, store, None, day, root, entries=day_entries)
             if store.loads_since_snapshot() >= compact_every:
                 store.compact(f"compaction after day={day.isoformat()}")
     return store.read().select(*HISTORY_COLUMNS)
@@ -229,7 +243,7 @@ def gated_daily_publish(spark: SparkSession, tables_dir: str, day=LOAD_DAY, min_
     all others stay. Returns the rows this run published.
     """
     store, root = _store(spark, tables_dir, "gated_daily_publish", store_root)
-    v, _ = load_day(spark, store, C.pages(spark, tables_dir), day, run_log=f"{root}/etl_runs")
+    v, _ = load_day(spark, store, C.pages(spark, tables_dir), day, root)
     loaded = store.read(v)
     gate = Q.key_field_gate(loaded, min_records, max_null_percentage)
     gate.write.mode("overwrite").parquet(f"{root}/gate/day={as_date(day).isoformat()}")

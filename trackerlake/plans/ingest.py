@@ -7,21 +7,23 @@ from pyspark.sql import DataFrame, SparkSession
 from trackerlake.operators import ingest as I
 from trackerlake.plans import common as C
 from trackerlake.schemas import ISSUE_COLUMNS
+from trackerlake.session import new_run_dir
 from trackerlake.sources.pages import PAGE_KEY, counted_pages
 
 
 def issue_page_ingest(spark: SparkSession, tables_dir: str, quarantine_dir: str | None = None) -> DataFrame:
     """Accepted records of the counted landed pages in the issue schema, with page and position.
 
-    With ``quarantine_dir`` the rejected elements (page, position, reason) and
-    the per-delivery page audit are written there as well.
+    The rejected elements (page, position, reason) and the per-delivery page audit,
+    which counts pages that are not arrays, are written to ``quarantine_dir``, by
+    default a new folder under the checkpoint folder.
     """
+    quarantine_dir = quarantine_dir or new_run_dir(spark, "quarantine")
     landed = C.pages(spark, tables_dir)
     counted = counted_pages(landed)
     checked = I.checked_records(counted)
-    if quarantine_dir is not None:
-        I.rejected_records(checked).write.mode("overwrite").parquet(f"{quarantine_dir}/rejected")
-        I.page_landing_audit(landed, counted).write.mode("overwrite").parquet(f"{quarantine_dir}/deliveries")
+    I.rejected_records(checked).write.mode("overwrite").parquet(f"{quarantine_dir}/rejected")
+    I.page_landing_audit(landed, counted).write.mode("overwrite").parquet(f"{quarantine_dir}/deliveries")
     return I.accepted_records(checked).select(*PAGE_KEY, "position", *ISSUE_COLUMNS)
 
 

@@ -216,9 +216,9 @@ SELECT repo_owner, repo_name, stage_no::INT AS stage_no, stage, count,
 FROM s"""
 
 
-def monthly_growth(spark: SparkSession, tables_dir: str, as_of=REPORT_DATE) -> DataFrame:
-    """Live issues per month with gaps as zero, change, growth rate and running total."""
-    return R.monthly_growth(C.live(spark, tables_dir), as_of)
+def monthly_growth(spark: SparkSession, tables_dir: str, as_of=REPORT_DATE, year: int | None = None) -> DataFrame:
+    """Live issues per month, of one year if given, with gaps as zero, change, growth rate and running total."""
+    return R.monthly_growth(C.live(spark, tables_dir), as_of, year)
 
 
 MONTHLY_GROWTH_SQL = f"""

@@ -100,6 +100,15 @@ SELECT d.repo_owner, d.repo_name, d.summary_date, d.total_issues AS stored_total
 FROM d"""
 
 
+def summary_table(spark: SparkSession, target: str, stored: DataFrame) -> DataFrame:
+    """The summary table at ``target``, laid out by ``summary_date``; created from ``stored`` when missing."""
+    existing = read_summaries(spark, target)
+    if existing.isEmpty():
+        write_summary_day(spark, target, stored.select(*SUMMARY_COLUMNS))
+        existing = read_summaries(spark, target)
+    return existing
+
+
 def publish_summaries(spark: SparkSession, target: str, stored: DataFrame, new_rows: DataFrame, day) -> DataFrame:
     """Write the day's new summary rows into a table laid out by ``summary_date``; returns the table.
 
@@ -109,10 +118,7 @@ def publish_summaries(spark: SparkSession, target: str, stored: DataFrame, new_r
     read while it is written. Other days are not touched.
     """
     ensure_checkpoint_dir(spark)
-    existing = read_summaries(spark, target)
-    if not existing.take(1):
-        write_summary_day(spark, target, stored.select(*SUMMARY_COLUMNS))
-        existing = read_summaries(spark, target)
+    existing = summary_table(spark, target, stored)
     d = as_date(day)
     day_rows = S.replace_day(existing.where(F.col("summary_date") == F.lit(d)), new_rows, d).checkpoint()
     write_summary_day(spark, target, day_rows)

@@ -83,6 +83,10 @@ class VersionedHistory:
         done = self.log()
         return done[-1][0] if done else None
 
+    def next_version(self) -> int:
+        """The number of the next commit; a load stopped before its commit gets the same number again."""
+        return (self.latest_version() or 0) + 1
+
     def _snapshot(self, version: int | None) -> DataFrame:
         if version is None:
             if self.base is None:
@@ -119,7 +123,7 @@ class VersionedHistory:
 
     def publish(self, history: DataFrame, label: str) -> int:
         """Write ``history`` as a full snapshot version and commit it; returns the version number."""
-        v = (self.latest_version() or 0) + 1
+        v = self.next_version()
         history.select(*HISTORY_SCHEMA.fieldNames()).write.mode("overwrite") \
             .parquet(f"{self.root}/snapshot/version={v}")
         self._commit(v, "snapshot", label)
@@ -132,7 +136,7 @@ class VersionedHistory:
         ``changed`` ids close their open rows at ``batch_ts``. Reading the
         version gives the same rows as applying the batch to the full history.
         """
-        v = (self.latest_version() or 0) + 1
+        v = self.next_version()
         ts = F.lit(batch_ts).cast("timestamp")
         opened = classified.where(F.col("change_class").isin("new", "changed")) \
             .withColumn("effective_start_date", ts) \
@@ -176,14 +180,19 @@ def _close_open_rows(rows: DataFrame, closed: DataFrame, limit: int = BROADCAST_
     return ended.unionByName(joined)
 
 
-def append_run_log(spark: SparkSession, path: str, rows: DataFrame) -> None:
-    """Append rows to the run log (one row per repository and run)."""
-    rows.select(*RUN_LOG_SCHEMA.fieldNames()).write.mode("append").parquet(path)
+def write_for_version(rows: DataFrame, path: str, version: int) -> None:
+    """Write what a load says about itself, before the load commits ``version``.
+
+    A load that stops before its commit runs again under the same number and
+    replaces these rows, so every committed load has them exactly once.
+    """
+    rows.write.mode("overwrite").parquet(f"{path}/version={version}")
 
 
 def read_run_log(spark: SparkSession, path: str) -> DataFrame:
+    """The run log: one row per repository and load."""
     df = _read_or_none(spark, path, RUN_LOG_SCHEMA)
-    return df if df is not None else spark.createDataFrame([], RUN_LOG_SCHEMA)
+    return spark.createDataFrame([], RUN_LOG_SCHEMA) if df is None else df.select(*RUN_LOG_SCHEMA.fieldNames())
 
 
 def write_summary_day(spark: SparkSession, path: str, day_rows: DataFrame) -> None:

@@ -39,11 +39,12 @@ def counted_pages(pages: DataFrame, broadcast_limit: int = BROADCAST_DUPLICATES_
     usual case and a flood of copies still runs as a sort-merge anti-join.
     """
     dupes = duplicate_landings(pages)
+    spread = spread_pages(pages)  # before the join, whose partitions are known only once it has run
     n = dupes.count()
     if n == 0:
-        return spread_pages(pages)
+        return spread
     if n <= broadcast_limit:
-        return spread_pages(pages.join(F.broadcast(dupes), "page_id", "left_anti"))
+        return spread.join(F.broadcast(dupes), "page_id", "left_anti")
     return pages.join(dupes, "page_id", "left_anti")
 
 
