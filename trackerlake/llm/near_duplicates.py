@@ -40,7 +40,7 @@ SHINGLE = 5
 SAMPLE = 1 / 16
 COMMON_HITS = 4
 MOST_COMMON = 500_000
-HUBS = 4
+HUBS = 8
 # A node is compared with a hub that this part of its posted shingles names; a close one is named by about a fifth of them.
 HUB_SHARE = 10
 # Nodes to fetch texts of: up to this many are broadcast, more are joined by shuffle.
