@@ -26,7 +26,7 @@ words, has no shingles and is linked with nothing.
 
 from __future__ import annotations
 
-from functools import reduce
+from functools import lru_cache, reduce
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -90,10 +90,9 @@ def _node(tokens: np.ndarray) -> int | None:
 
 
 # Plain functions get a hundred rows at a time, which keeps few long texts in memory.
-@F.udf(T.StructType().add("node", "long").add("n_shingles", "long"))
-def _sets(text: bytes) -> tuple[int | None, int]:
-    tokens = shingles(text)
-    return _node(tokens), len(tokens)
+@F.udf(T.LongType())
+def _set_node(text: bytes) -> int | None:
+    return _node(shingles(text))
 
 
 @F.udf(T.ArrayType(T.LongType()))
@@ -101,15 +100,25 @@ def _tokens(text: bytes) -> list[int]:
     return shingles(text).tolist()
 
 
+@lru_cache(maxsize=1)
+def _shingles_again(text: bytes) -> np.ndarray:
+    """Shingles of a text that comes many times in a row, as the second one of joined pairs does."""
+    return shingles(text)
+
+
 @F.udf(T.BooleanType())
 def _linked(a: bytes, b: bytes) -> bool:
-    x, y = shingles(a), shingles(b)
+    x, y = shingles(a), _shingles_again(b)
     common = len(np.intersect1d(x, y, assume_unique=True))
     return 100 * common >= 75 * (len(x) + len(y) - common)
 
 
-def _posted(documents: DataFrame) -> DataFrame:
-    """(node, n, token): the first floor(n / 4) + 1 shingles of each node, common ones last."""
+def _sets(documents: DataFrame) -> DataFrame:
+    """``doc_id``, ``text_key``, ``node``, ``n_shingles`` and ``posted`` of each document.
+
+    ``posted`` holds the first floor(n / 4) + 1 shingles, common ones last. It is
+    null for sets that the task has met before; each set has it at least once.
+    """
     spark = documents.sparkSession
     sample = documents.sample(SAMPLE, seed=7).select(F.explode(_tokens(_text())).alias("token"))
     hits = sample.groupBy("token").count().where(F.col("count") >= COMMON_HITS)
@@ -118,22 +127,23 @@ def _posted(documents: DataFrame) -> DataFrame:
 
     seen: set[int] = set()
 
-    @F.udf("node bigint, n int, tokens array<bigint>")
-    def first_tokens(text: bytes) -> tuple[int, int, list[int]] | None:
+    @F.udf("node bigint, n_shingles bigint, posted array<bigint>")
+    def sketch(text: bytes) -> tuple[int | None, int, list[int] | None]:
         tokens, last = shingles(text), common()
         node = _node(tokens)
-        if node is None or node in seen:  # a copy within the task adds nothing
-            return None
+        if node is None or node in seen:
+            return node, len(tokens), None
         if len(seen) >= MOST_SEEN:
             seen.clear()
         seen.add(node)
+        first = tokens
         if len(last):
             late = last[np.minimum(np.searchsorted(last, tokens), len(last) - 1)] == tokens
-            tokens = np.concatenate([tokens[~late], tokens[late]])
-        return node, len(tokens), tokens[: len(tokens) // 4 + 1].tolist()
+            first = np.concatenate([tokens[~late], tokens[late]])
+        return node, len(tokens), first[: len(tokens) // 4 + 1].tolist()
 
-    rows = documents.select(first_tokens(_text()).alias("r"))
-    return rows.select("r.node", "r.n", F.explode("r.tokens").alias("token"))
+    rows = documents.select("doc_id", F.xxhash64(_text()).alias("text_key"), sketch(_text()).alias("s"))
+    return store(rows.select("doc_id", "text_key", "s.*"), "sets")
 
 
 def _texts(documents: DataFrame, sets: DataFrame, nodes: DataFrame) -> DataFrame:
@@ -156,24 +166,30 @@ def _links(pairs: DataFrame, documents: DataFrame, sets: DataFrame) -> DataFrame
 
 
 def components(links: DataFrame) -> DataFrame:
-    """(node, group): the smallest node that links lead to, for every node with a link (a, b).
+    """(node, group): one node that stands for all those that links (a, b) connect, for every node with a link.
 
-    Each round takes the smallest group among a node's neighbours and then the
-    group of that group, so long chains close in a few rounds.
+    Each round, a node joins the least of its neighbours or itself, in an order
+    that changes with the round. Links then go between the joined nodes, and
+    those inside one disappear, so that each round has far fewer than the last.
     """
-    both = store(links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b"))), "both-ways")
-    groups = store(both.groupBy("a").agg(F.min("b").alias("m")).select(F.col("a").alias("node"), F.least("a", "m").alias("group")), "groups")
-    while True:
-        near = both.join(groups.withColumnRenamed("node", "b"), "b").groupBy("a").agg(F.min("group").alias("near"))
-        lower = groups.join(near.withColumnRenamed("a", "node"), "node").select(
-            "node", F.least("group", "near").alias("next"), F.col("group").alias("was")
-        )
-        lower = store(lower, "lower")
-        jump = lower.select(F.col("node").alias("next"), F.col("next").alias("far"))
-        moved = store(lower.join(jump, "next").select("node", F.least("next", "far").alias("group"), "was"), "groups")
-        groups = moved.select("node", "group")
-        if moved.where("group <> was").isEmpty():
-            return groups
+    steps: list[DataFrame] = []
+    masks = np.random.default_rng(5)
+    while not steps or not links.isEmpty():
+        mask = F.lit(int(masks.integers(0, 2**62)))
+        ends = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
+        least = ends.groupBy("a").agg(F.min(F.col("b").bitwiseXOR(mask)).alias("least"))
+        joined = F.least("least", F.col("a").bitwiseXOR(mask)).bitwiseXOR(mask)
+        step = store(least.select(F.col("a").alias("node"), joined.alias("group")), "joined")
+        steps.append(step)
+        from_, to = (step.select(F.col("node").alias(end), F.col("group").alias(f"{end}_group")) for end in "ab")
+        links = links.join(from_, "a").join(to, "b").where("a_group <> b_group")
+        links = links.select(F.least("a_group", "b_group").alias("a"), F.greatest("a_group", "b_group").alias("b"))
+        links = store(links.distinct(), "links-between")
+    groups = steps.pop()
+    while steps:
+        last = groups.select(F.col("node").alias("group"), F.col("group").alias("last"))
+        groups = steps.pop().join(last, "group", "left").select("node", F.coalesce("last", "group").alias("group"))
+    return store(groups, "groups")
 
 
 def _enough(shared: str, n: Column, other: Column) -> Column:
@@ -214,9 +230,8 @@ def _text() -> Column:
 def near_duplicates(documents: DataFrame) -> DataFrame:
     """``doc_id``, ``node`` (a hash of the set), ``n_shingles`` and ``component_id`` (the smallest id that
     links lead to) of each document."""
-    sets = documents.select("doc_id", _sets(_text()).alias("s"), F.xxhash64(_text()).alias("text_key"))
-    sets = store(sets.select("doc_id", "s.*", "text_key"), "sets")
-    posts = _posted(documents)
+    sets = _sets(documents)
+    posts = sets.select("node", F.col("n_shingles").alias("n"), F.explode("posted").alias("token"))
     # A node's number turned by the shingle's mask: its minimum picks another hub for every mask.
     masks = F.array(*(F.lit(int(m)) for m in np.random.default_rng(4).integers(0, 2**62, HUBS)))
     turned: Column = F.col("node").bitwiseXOR(masks[F.pmod("token", F.lit(HUBS)).cast("int")])
@@ -226,7 +241,7 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
 
     hubs = posts.where("node <> hub").groupBy("node", "n", "hub").agg(F.count("*").alias("shared"))
     hubs = hubs.where(F.col("shared") * HUB_SHARE >= F.col("n") / 4)
-    links = _links(hubs.select(F.least("node", "hub").alias("a"), F.greatest("node", "hub").alias("b")), documents, sets)
+    links = _links(hubs.select(F.col("node").alias("a"), F.col("hub").alias("b")), documents, sets)
     groups = components(links)
     more = _links(_candidates(posts.drop("hub"), groups), documents, sets)
     if not more.isEmpty():
@@ -256,7 +271,7 @@ def without_near_duplicates(documents: DataFrame) -> DataFrame:
     if odd.count() <= BROADCAST_NODES:
         odd = F.broadcast(odd)
 
-    rows = documents.select(F.struct("*").alias("row"), _sets(_text())["node"].alias("own")).alias("d")
+    rows = documents.select(F.struct("*").alias("row"), _set_node(_text()).alias("own")).alias("d")
     same = F.col("d.row.doc_id").eqNullSafe(F.col("o.doc_id")) & (F.col("d.own") == F.col("o.node"))
     rows = rows.join(odd.alias("o"), same, "left")
     once = rows.where("o.stays").groupBy("o.doc_id", "o.node").agg(F.first("row").alias("row")).select("row.*")
