@@ -41,6 +41,7 @@ SAMPLE = 1 / 16
 COMMON_HITS = 4
 MOST_COMMON = 500_000
 HUBS = 8
+SIZE_STEP = 1.05
 # A node is compared with a hub that this part of its posted shingles names; a close one is named by about a fifth of them.
 HUB_SHARE = 10
 # Nodes to fetch texts of: up to this many are broadcast, more are joined by shuffle.
@@ -116,20 +117,22 @@ def _linked(a: bytes, b: bytes) -> bool:
 def _sets(documents: DataFrame) -> DataFrame:
     """``doc_id``, ``text_key``, ``node``, ``n_shingles`` and ``posted`` of each document.
 
-    ``posted`` holds the first floor(n / 4) + 1 shingles, common ones last. It is
+    ``posted`` holds the first floor(n / 4) + 1 shingles, the most common ones last. It is
     null for sets that the task has met before; each set has it at least once.
     """
     spark = documents.sparkSession
     sample = documents.sample(SAMPLE, seed=7).select(F.explode(_tokens(_text())).alias("token"))
     hits = sample.groupBy("token").count().where(F.col("count") >= COMMON_HITS)
     frequent = hits.orderBy(F.desc("count"), "token").limit(MOST_COMMON).select("token").toPandas()["token"]
-    common = share(spark, np.sort(frequent.to_numpy(dtype=np.int64)))
+    frequent = frequent.to_numpy(dtype=np.int64)
+    by_value = np.argsort(frequent)
+    common = share(spark, (frequent[by_value], by_value))
 
     seen: set[int] = set()
 
     @F.udf("node bigint, n_shingles bigint, posted array<bigint>")
     def sketch(text: bytes) -> tuple[int | None, int, list[int] | None]:
-        tokens, last = shingles(text), common()
+        tokens, (last, place) = shingles(text), common()
         node = _node(tokens)
         if node is None or node in seen:
             return node, len(tokens), None
@@ -138,8 +141,9 @@ def _sets(documents: DataFrame) -> DataFrame:
         seen.add(node)
         first = tokens
         if len(last):
-            late = last[np.minimum(np.searchsorted(last, tokens), len(last) - 1)] == tokens
-            first = np.concatenate([tokens[~late], tokens[late]])
+            at = np.minimum(np.searchsorted(last, tokens), len(last) - 1)
+            late = last[at] == tokens
+            first = np.concatenate([tokens[~late], tokens[late][np.argsort(-place[at[late]])]])
         return node, len(tokens), first[: len(tokens) // 4 + 1].tolist()
 
     rows = documents.select("doc_id", F.xxhash64(_text()).alias("text_key"), sketch(_text()).alias("s"))
@@ -192,12 +196,36 @@ def components(links: DataFrame) -> DataFrame:
     return store(groups, "groups")
 
 
-def _enough(shared: str, n: Column, other: Column) -> Column:
+def _enough(shared: Column, n: Column, other: Column) -> Column:
     """Whether a set of n shingles can link with one of ``other`` (not more) when it shares so many posted ones.
 
     Linked sets share at least 3/7 of the sum of their sizes, and all but the posted shingles may be shared unseen.
     """
-    return F.col(shared) >= F.ceil(3 * (n + other) / 7) - (n - F.floor(n / 4) - 1)
+    return shared >= F.ceil(3 * (n + other) / 7) - (n - F.floor(n / 4) - 1)
+
+
+def _able_to_link(posts: DataFrame) -> DataFrame:
+    """The posts of nodes that may link with any other, with ``central``: the percentage that other nodes have too.
+
+    Partners are taken together by size class. The posted shingles that a node shares with a whole class bound its
+    overlap with each member, so nodes that are merely similar to many others go before any pair is formed.
+    """
+    shared = posts.groupBy("token").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low <> high")
+    posts = store(posts.join(store(shared.select("token"), "shared"), "token"), "posts")
+    size_class = F.floor(F.log("n") / F.log(F.lit(SIZE_STEP)))
+    classes = posts.groupBy("token", size_class.alias("class")).agg(
+        F.min("node").alias("low"), F.max("node").alias("high"), F.min("n").alias("least"), F.max("n").alias("most")
+    )
+    met = posts.join(store(classes, "classes"), "token").where("4 * most >= 3 * n and 3 * least <= 4 * n")
+    met = met.where("low <> node or high <> node").groupBy("node", "n", "class")
+    met = met.agg(F.count("*").alias("shared"), F.min("least").alias("least"), F.max("most").alias("most"))
+    n, smaller = F.col("n"), F.greatest(F.col("least"), F.ceil(3 * F.col("n") / 4))
+    larger = F.least(F.col("most"), F.floor(4 * F.col("n") / 3))
+    # Rounding can make a size within the class need one shingle less than the largest does.
+    may = ((smaller <= n) & _enough(F.col("shared"), n, smaller)) | ((larger > n) & _enough(F.col("shared") + 1, larger, n))
+    central = F.least(F.lit(100), F.floor(100 * F.max("shared") / (F.floor(F.first("n") / 4) + 1)))
+    nodes = store(met.where(may).groupBy("node").agg(central.alias("central")), "able")
+    return store(posts.join(nodes, "node"), "able-posts")
 
 
 def _candidates(posts: DataFrame, groups: DataFrame) -> DataFrame:
@@ -213,13 +241,13 @@ def _candidates(posts: DataFrame, groups: DataFrame) -> DataFrame:
         .where("own <> group and least <= n_a and 4 * most >= 3 * n_a")
         .groupBy("a", "n_a", "group")
         .agg(F.count("*").alias("shared"), F.min("least").alias("least"))
-        .where(_enough("shared", F.col("n_a"), F.greatest(F.col("least"), F.ceil(3 * F.col("n_a") / 4))))
+        .where(_enough(F.col("shared"), F.col("n_a"), F.greatest(F.col("least"), F.ceil(3 * F.col("n_a") / 4))))
     )
     opened = store(opened.select("a", "group"), "opened")
     members = posts.select("token", "group", F.col("node").alias("b"), F.col("n").alias("n_b"))
     pairs = queries.join(opened, "a").join(members, ["token", "group"]).where("n_b <= n_a and 4 * n_b >= 3 * n_a")
     pairs = pairs.groupBy("a", "n_a", "b", "n_b").agg(F.count("*").alias("shared"))
-    pairs = pairs.where(_enough("shared", F.col("n_a"), F.col("n_b")))
+    pairs = pairs.where(_enough(F.col("shared"), F.col("n_a"), F.col("n_b")))
     return pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
 
 
@@ -232,18 +260,15 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     links lead to) of each document."""
     sets = _sets(documents)
     posts = sets.select("node", F.col("n_shingles").alias("n"), F.explode("posted").alias("token"))
-    # A node's number turned by the shingle's mask: its minimum picks another hub for every mask.
-    masks = F.array(*(F.lit(int(m)) for m in np.random.default_rng(4).integers(0, 2**62, HUBS)))
-    turned: Column = F.col("node").bitwiseXOR(masks[F.pmod("token", F.lit(HUBS)).cast("int")])
-    shared = posts.groupBy("token").agg(F.min(turned).alias("node"), F.max(turned).alias("high")).where("node <> high")
-    shared = store(shared.select("token", turned.alias("hub")), "shared")
-    posts = store(posts.join(shared, "token"), "posts")
-
-    hubs = posts.where("node <> hub").groupBy("node", "n", "hub").agg(F.count("*").alias("shared"))
+    posts = _able_to_link(posts)
+    # Of the nodes with a shingle, the hub has most shingles in common with others; a hash of few values settles ties.
+    turn = F.pmod(F.xxhash64("node", F.pmod("token", F.lit(HUBS))), F.lit(1000)) / 1000
+    hubs = posts.groupBy("token").agg(F.max_by("node", F.col("central") + turn).alias("hub"))
+    hubs = posts.join(store(hubs, "hubs"), "token").where("node <> hub").groupBy("node", "n", "hub").agg(F.count("*").alias("shared"))
     hubs = hubs.where(F.col("shared") * HUB_SHARE >= F.col("n") / 4)
     links = _links(hubs.select(F.col("node").alias("a"), F.col("hub").alias("b")), documents, sets)
     groups = components(links)
-    more = _links(_candidates(posts.drop("hub"), groups), documents, sets)
+    more = _links(_candidates(posts.drop("central"), groups), documents, sets)
     if not more.isEmpty():
         groups = components(groups.select(F.col("node").alias("a"), F.col("group").alias("b")).unionByName(more))
 
