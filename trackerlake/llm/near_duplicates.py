@@ -8,6 +8,7 @@ documents that links connect. The join works on groups of similar documents:
 2. Shingles have one order for all documents, common ones last. If two sets link,
    the first quarter of one meets the first quarter of the other, so only those
    shingles are posted, and only the ones that two nodes share go on.
+   Nodes that share too few of them with all nodes of a similar size link with none.
 3. Each shared shingle names one of its nodes as hub. Nodes are compared with
    their hubs, and those that link form groups.
 4. The token-group matrix holds the union of each group's posted shingles. How many
