@@ -2,8 +2,8 @@
 
 Labelled documents give two things through grouped aggregation. First, how much
 each range of a text measure (capitals, symbols, digits, punctuation, word
-length) speaks for good or bad writing. Second, the share of good documents of
-every host and of every path on it. A share built on few labels is drawn towards
+length, repeated words and passages) speaks for good or bad writing. Second, the
+share of good documents of every host and of every path on it. A share built on few labels is drawn towards
 the level above: a path towards its host, a host towards all documents. How far
 follows from how much hosts differ in truth. A document's probability of being
 good joins its evidence with the share of its path, or of the nearest level known.
@@ -17,13 +17,16 @@ from __future__ import annotations
 import math
 from typing import NamedTuple
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from trackerlake.llm.quality_divergence import class_counts
+from trackerlake.llm.quality_divergence import WINDOW, class_counts
 from trackerlake.llm.storage import store
 
-MEASURES = 5
+MEASURES = 7
 RANGES = 25
 KEEP_FROM = 0.5
 # Levels of the hierarchy with no more rows than this are broadcast; larger ones are joined by shuffle.
@@ -39,6 +42,36 @@ class QualityModel(NamedTuple):
     share: float
 
 
+def repetition(text: str) -> tuple[float, float]:
+    """How few of the words are distinct, and the share of words in passages of WINDOW words that occur again.
+
+    The first is 0 if all words differ and 1 if all are the same. It compares
+    logarithms, since the share of distinct words falls with length in any writing.
+    """
+    numbers: dict[str, int] = {}
+    words = np.array([numbers.setdefault(word, len(numbers)) for word in text.lower().split()], dtype=np.uint64)
+    if len(words) < 2:
+        return 0.0, 0.0
+    few = 1 - math.log(len(numbers)) / math.log(len(words))
+    passages = np.zeros(max(0, len(words) - WINDOW + 1), dtype=np.uint64)
+    for k in range(WINDOW):
+        passages = passages * np.uint64(0x9E3779B97F4A7C15) + words[k : k + len(passages)]
+    ordered = np.sort(passages)
+    again = ordered[1:][ordered[1:] == ordered[:-1]]
+    if not len(again):
+        return few, 0.0
+    repeated = np.zeros(len(words), dtype=bool)
+    starts = np.flatnonzero(np.isin(passages, again))
+    for k in range(WINDOW):
+        repeated[starts + k] = True
+    return few, float(repeated.mean())
+
+
+@F.pandas_udf(T.ArrayType(T.DoubleType()))
+def _repetition(texts: pd.Series) -> pd.Series:
+    return pd.Series([repetition(text) for text in texts], dtype=object)
+
+
 def _measured(documents: DataFrame, host: Column, path: Column) -> DataFrame:
     """Columns ``row`` (the document), ``host``, ``path`` and ``ranges`` (one number a measure)."""
     df = documents.select(
@@ -47,7 +80,7 @@ def _measured(documents: DataFrame, host: Column, path: Column) -> DataFrame:
         F.coalesce(path, F.lit("")).alias("path"),
         F.coalesce("text", F.lit("")).alias("text"),
     )
-    df = class_counts(df)
+    df = class_counts(df.withColumn("repetition", _repetition("text")))
     letters = F.col("n_lower") + F.col("n_upper") + F.col("n_letter")
     written = F.greatest(F.col("n_chars") - F.col("n_space"), F.lit(1))
     shares = [
@@ -56,6 +89,8 @@ def _measured(documents: DataFrame, host: Column, path: Column) -> DataFrame:
         F.col("n_digit") / written,
         F.col("n_other") / written,
         written / (F.col("n_space") + 1) / 20,
+        F.col("repetition")[0],
+        F.col("repetition")[1],
     ]
     # Roots spread the small shares, where most documents lie, over more ranges.
     ranges = [F.least(F.floor(F.sqrt(x) * (RANGES - 1)), F.lit(RANGES - 1)).cast("int") for x in shares]
