@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import re
 from html.parser import HTMLParser
+from typing import NamedTuple
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -28,43 +29,56 @@ BLOCKS = frozenset(
     "address article aside blockquote body caption center dd details dialog div dl dt fieldset figcaption figure footer"
     " form h1 h2 h3 h4 h5 h6 header hr html li main nav ol p pre section summary table td th tr ul".split()
 )
-# Elements whose content is never main text.
-BOILERPLATE = frozenset(
-    "aside button footer form head header iframe menu nav noscript object option script select style svg template textarea title".split()
-)
+# Elements whose text is not writing.
+CODE = frozenset("button head iframe noscript object option script select style svg template textarea title".split())
+# Elements that hold no main text as a rule.
+BOILERPLATE = frozenset("aside footer form header menu nav".split())
+# Elements that a head may hold; anything else ends it.
+HEAD = frozenset("base link meta noscript script style template title".split())
 # Elements without an end tag.
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
-# Words in a class, id or role that mark boilerplate.
+# Words in a class, id or role that mark boilerplate, unless they tell of a layout as in ``no-sidebar``.
 MARKS = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|complementary|contentinfo|cookies?|disqus|footer|header|menu"
+    r"(?<![^\s_-])(?<!\bno[_-])(?<!\bhas[_-])(?<!\bwith[_-])(?<!\bwithout[_-])"
+    r"(?:ads?|advert\w*|banner|breadcrumbs?|comments?|complementary|contentinfo|cookies?|disqus|footer|header|menu"
     r"|modal|nav\w*|newsletter|notice|popup|promo\w*|related|replies|share|sharing|sidebar|social|sponsor\w*|subscribe|toolbar"
-    r"|widget)(?:$|[\s_-])",
+    r"|widget)(?![^\s_-])",
     re.IGNORECASE,
 )
+# Sections written by readers, which can be longer than the article.
+READERS = re.compile(r"(?<!\S)(?:comments?(?:[_-](?:area|list|section))?|disqus_thread|replies)(?!\S)", re.IGNORECASE)
+
+
+class _Element(NamedTuple):
+    tag: str
+    parent: int
+    inside: bool  # in an article or main element
+    code: bool  # in an element of CODE
+    drops: bool  # looks like boilerplate
+    readers: bool  # in a section of READERS
 
 
-class _Lines(HTMLParser):
-    """Lines of a page: text, length that counts, whether inside a main element."""
+class _Page(HTMLParser):
+    """The elements of a page, and its lines: element, text, length outside links. A text of None is a gap."""
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.lines: list[tuple[str, int, bool]] = []
-        self.open: list[tuple[str, bool, bool]] = []  # tag, in boilerplate, in a main element
+        self.elements = [_Element("", 0, False, False, False, False)]
+        self.lines: list[tuple[int, str | None, int]] = []
+        self.open = [0]
         self.text: list[str] = []
         self.linked = 0
         self.links = 0
 
-    @property
-    def state(self) -> tuple[bool, bool]:
-        return self.open[-1][1:] if self.open else (False, False)
-
     def end_line(self) -> None:
         line = " ".join("".join(self.text).split())
         if line:
-            self.lines.append((line, max(0, len(line) - self.linked), self.state[1]))
+            self.lines.append((self.open[-1], line, max(0, len(line) - self.linked)))
         self.text, self.linked = [], 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if tag == "body" or tag not in HEAD:
+            self.end_head(tag == "body")
         if tag == "br":
             self.text.append("\n")
         if tag in BLOCKS:
@@ -73,42 +87,78 @@ class _Lines(HTMLParser):
             return
         if tag in ("p", "li", "td", "th", "tr", "dd", "dt", "option"):
             self.close_open(tag)
-        dropped, inside = self.state
-        marked = tag not in ("html", "body", "article", "main") and any(
-            name in ("class", "id", "role") and value and MARKS.search(value) for name, value in attrs
-        )
-        drops = marked or (tag in BOILERPLATE and not (tag == "header" and inside))
-        if drops and not dropped:
+        above = self.elements[self.open[-1]]
+        names = [value for name, value in attrs if name in ("class", "id", "role") and value]
+        main = tag in ("article", "main")
+        # The header of an article holds its headline.
+        marks = (m[0].lower() for value in names for m in MARKS.finditer(value))
+        marked = not main and tag not in ("html", "body") and any(not (above.inside and m == "header") for m in marks)
+        drops = marked or tag in CODE or (tag in BOILERPLATE and not (tag == "header" and above.inside))
+        if drops:
             self.end_line()
-            self.lines += [("", 0, inside)] * WINDOW
-        self.open.append((tag, dropped or drops, inside or tag in ("article", "main")))
+        readers = above.readers or (marked and any(map(READERS.search, names)))
+        self.elements.append(_Element(tag, self.open[-1], above.inside or main, above.code or tag in CODE, drops, readers))
+        self.open.append(len(self.elements) - 1)
+        if drops:
+            self.lines.append((self.open[-1], None, 0))
         self.links += tag == "a"
 
+    def end_head(self, always: bool) -> None:
+        """A head without an end tag ends where the body begins."""
+        tags = [self.elements[i].tag for i in self.open[1:4]] if always else [self.elements[self.open[-1]].tag]
+        if "head" in tags:
+            self.close_from(next(k for k, i in enumerate(self.open) if self.elements[i].tag == "head"))
+
+    def close_from(self, k: int) -> None:
+        if any(self.elements[i].drops for i in self.open[k:]):
+            self.end_line()
+        self.links -= sum(self.elements[i].tag == "a" for i in self.open[k:])
+        del self.open[k:]
+
     def close_open(self, tag: str) -> None:
         """An element of this kind ends where the next one begins."""
-        for i in range(len(self.open) - 1, -1, -1):
-            name = self.open[i][0]
+        for k in range(len(self.open) - 1, 0, -1):
+            name = self.elements[self.open[k]].tag
             if name == tag:
-                self.links -= sum(x[0] == "a" for x in self.open[i:])
-                del self.open[i:]
+                self.close_from(k)
                 return
             if name in BLOCKS:
                 return
 
     def handle_endtag(self, tag: str) -> None:
-        if tag in BLOCKS or tag in BOILERPLATE:
+        if tag in BLOCKS:
             self.end_line()
-        for i in range(len(self.open) - 1, -1, -1):
-            if self.open[i][0] == tag:
-                self.links -= sum(x[0] == "a" for x in self.open[i:])
-                del self.open[i:]
+        for k in range(len(self.open) - 1, 0, -1):
+            if self.elements[self.open[k]].tag == tag:
+                self.close_from(k)
                 return
 
     def handle_data(self, data: str) -> None:
-        if not self.state[0]:
+        if data.strip():
+            self.end_head(False)
+        if not self.elements[self.open[-1]].code:
             self.text.append(data)
             self.linked += len(data.strip()) if self.links > 0 else 0
 
+    def dropped(self) -> list[bool]:
+        """Which elements lie in boilerplate. What holds the article, or most of the page's text, is none."""
+        sizes = [0] * len(self.elements)
+        for i, _, length in self.lines:
+            sizes[i] += length
+        for i in range(len(sizes) - 1, 0, -1):
+            sizes[self.elements[i].parent] += sizes[i]
+        mains = [i for i, e in enumerate(self.elements) if e.tag in ("article", "main") and sizes[i] and not e.readers]
+        holder = max(mains, key=sizes.__getitem__, default=0)
+        holders = {holder}
+        while holder:
+            holder = self.elements[holder].parent
+            holders.add(holder)
+        out = [False]
+        for i, e in enumerate(self.elements[1:], 1):
+            most = 2 * sizes[i] > sizes[0] and not e.readers
+            out.append(out[e.parent] or e.code or (e.drops and i not in holders and not most))
+        return out
+
 
 def _stretches(lengths: list[int]) -> list[tuple[int, int]]:
     """(surge, dive) of each stretch whose sums over WINDOW lines stay above zero."""
@@ -123,26 +173,27 @@ def _stretches(lengths: list[int]) -> list[tuple[int, int]]:
 
 
 def _main_text(html: str | None) -> str:
-    page = _Lines()
+    page = _Page()
     page.feed(html or "")
     page.close()
     page.end_line()
-    lines = page.lines
-    if any(inside and text for text, _, inside in lines):
-        lengths = [len(text) if inside else 0 for text, _, inside in lines]
-        least = 0.0
+    dropped = page.dropped()
+    lines: list[tuple[int, str, int]] = []
+    for i, text, length in page.lines:
+        if text is None:
+            lines += [(i, "", 0)] * (WINDOW if dropped[i] and not dropped[page.elements[i].parent] else 0)
+        elif not dropped[i]:
+            lines.append((i, text, length))
+    inside = [bool(text) and page.elements[i].inside for i, text, _ in lines]
+    if any(inside):
+        kept = _stretches([len(text) if x else 0 for (_, text, _), x in zip(lines, inside, strict=True)])
     else:
-        lengths = [length for _, length, _ in lines]
-        least = LEAST_SHARE
-    kept = _stretches(lengths)
-    sums = [sum(lengths[a:b]) for a, b in kept]
-    return "\n".join(
-        text
-        for (a, b), size in zip(kept, sums, strict=True)
-        if size >= least * max(sums)
-        for text, _, _ in lines[a:b]
-        if text
-    )
+        lengths = [length for _, _, length in lines]
+        kept = _stretches(lengths)
+        sums = [sum(lengths[a:b]) for a, b in kept]
+        if kept:
+            kept = [k for k, size in zip(kept, sums, strict=True) if size >= LEAST_SHARE * max(sums)]
+    return "\n".join(text for a, b in kept for _, text, _ in lines[a:b] if text)
 
 
 def main_text(html: Column) -> Column:
