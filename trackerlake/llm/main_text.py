@@ -6,8 +6,8 @@ and leave a gap. The text lengths are then summed over a sliding window of
 lines: where the sum rises from zero is a surge point, where it falls back to
 zero a dive point. The lines between the two are kept, short ones included. On
 a page with an ``article`` or ``main`` element only text inside it has length.
-On other pages link text has none, and a stretch counts only if it holds a good
-part of the text of the longest one.
+On other pages link text has none, and a stretch counts if it lies in the same
+element as the longest one or holds a good part of that one's text.
 
 A null or empty page, or one without text, gives an empty text.
 """
@@ -35,6 +35,8 @@ CODE = frozenset("button head iframe noscript object option script select style
 BOILERPLATE = frozenset("aside footer form header menu nav".split())
 # Elements that a head may hold; anything else ends it.
 HEAD = frozenset("base link meta noscript script style template title".split())
+# Elements that hold one paragraph, and so lie in what contains the text.
+PARAGRAPHS = frozenset("blockquote caption dd dt figcaption h1 h2 h3 h4 h5 h6 li p pre td th tr".split())
 # Elements without an end tag.
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 # Words in a class, id or role that mark boilerplate, unless they tell of a layout as in ``no-sidebar``.
@@ -159,6 +161,20 @@ class _Page(HTMLParser):
             out.append(out[e.parent] or e.code or (e.drops and i not in holders and not most))
         return out
 
+    def container(self, held: list[int]) -> list[bool]:
+        """Which elements lie in the innermost one, other than a single paragraph, that holds all of ``held``."""
+        counts = [0] * len(self.elements)
+        for i in held:
+            counts[i] += 1
+        for i in range(len(counts) - 1, 0, -1):
+            counts[self.elements[i].parent] += counts[i]
+        blocks = BLOCKS - PARAGRAPHS
+        holder = max((i for i, e in enumerate(self.elements) if counts[i] == len(held) and e.tag in blocks), default=0)
+        within = [holder == 0]
+        for i, e in enumerate(self.elements[1:], 1):
+            within.append(i == holder or within[e.parent])
+        return within
+
 
 def _stretches(lengths: list[int]) -> list[tuple[int, int]]:
     """(surge, dive) of each stretch whose sums over WINDOW lines stay above zero."""
@@ -192,7 +208,10 @@ def _main_text(html: str | None) -> str:
         kept = _stretches(lengths)
         sums = [sum(lengths[a:b]) for a, b in kept]
         if kept:
-            kept = [k for k, size in zip(kept, sums, strict=True) if size >= LEAST_SHARE * max(sums)]
+            a, b = kept[sums.index(max(sums))]
+            within = page.container([i for i, text, _ in lines[a:b] if text])
+            beside = [any(text and within[i] for i, text, _ in lines[a:b]) for a, b in kept]
+            kept = [k for k, size, x in zip(kept, sums, beside, strict=True) if x or size >= LEAST_SHARE * max(sums)]
     return "\n".join(text for a, b in kept for _, text, _ in lines[a:b] if text)
 
 
