@@ -5,7 +5,8 @@ Three forms are found by pattern: a value assigned to a name such as
 string without white space is a candidate. A window slides over it, and the
 Shannon entropy of the window's characters is kept up to date from their counts
 as one character enters and one leaves. Each character class has its own window
-and limit, since hex digits carry at most 4 bits and base64 characters 6.
+and limit, since hex digits carry at most 4 bits, letters of one case with
+digits about 5, and base64 characters 6.
 Candidates that match the allow list (links, file paths, mail addresses) and
 those that touch a span found by pattern are left out.
 
@@ -49,6 +50,13 @@ class CharacterClass(NamedTuple):
 CLASSES = [
     CharacterClass(re.compile(r"(?=[^0-9]*[0-9])(?=[0-9]*[A-Fa-f])[0-9A-Fa-f]{24,}"), 24, 3.0),
     CharacterClass(re.compile(r"(?=[^0-9]*[0-9])(?=[^A-Z]*[A-Z])(?=[^a-z]*[a-z])[A-Za-z0-9+/_=-]{20,}"), 20, 3.7),
+    CharacterClass(
+        re.compile(
+            r"(?<![a-z0-9])(?=[a-z]*[0-9])(?=[0-9]*[a-z])[a-z0-9]{20,}|(?<![A-Z0-9])(?=[A-Z]*[0-9])(?=[0-9]*[A-Z])[A-Z0-9]{20,}"
+        ),
+        20,
+        3.4,
+    ),
 ]
 ALLOWED = re.compile(r"https?:|www\.|@|^[./~]|(?:/[a-z_.-]+){2,}|example|(.)\1{7}", re.IGNORECASE | re.ASCII)
 _CANDIDATE = re.compile(r"[^\s\"'`,;:()<>\[\]{}|]{20,}")
