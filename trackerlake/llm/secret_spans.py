@@ -58,7 +58,12 @@ CLASSES = [
         3.4,
     ),
 ]
-ALLOWED = re.compile(r"https?:|www\.|@|^[./~]|(?:/[a-z_.-]+){2,}|example|(.)\1{7}", re.IGNORECASE | re.ASCII)
+ALLOWED = re.compile(r"www\.|@|^[.~]|example|(.)\1{7}", re.IGNORECASE | re.ASCII)
+# Base64 has slashes too, so a path is known by its parts: all are words, short numbers or single letters.
+PATH = re.compile(
+    r"(?=[^/]*/)(?:[/._-]|(?:[A-Z][a-z]+|[a-z]{2,})[0-9]{0,4}(?![0-9])|[A-Z]{2,}[0-9]{0,4}(?![A-Za-z0-9])"
+    r"|(?<![A-Za-z0-9])(?:[A-Za-z]?[0-9]{1,4}|[A-Za-z])(?![A-Za-z0-9]))+"
+)
 _CANDIDATE = re.compile(r"[^\s\"'`,;:()<>\[\]{}|]{20,}")
 
 
@@ -88,7 +93,8 @@ def _spans(text: str | None) -> list[tuple[str, int, int]]:
         spans += [(kind, *m.span()) for m in pattern.finditer(text) if len(m[group]) >= least]
     known = list(spans)
     for candidate in _CANDIDATE.finditer(text):
-        if ALLOWED.search(candidate[0]):
+        link = text.startswith("://", candidate.start() - 1) if candidate.start() else False
+        if link or ALLOWED.search(candidate[0]) or PATH.fullmatch(candidate[0]):
             continue
         for characters, window, limit in CLASSES:
             for m in characters.finditer(text, *candidate.span()):
