@@ -33,7 +33,8 @@ _SENTENCE_END = re.compile(r"(?<=[.!?])\s+|\n")
 
 def paragraph_sum(text: str) -> np.ndarray:
     """The sum of the vectors of all paragraphs, modulo 2**16 in each lane."""
-    sentences = [s for s in _SENTENCE_END.split(text) if s.strip()]
+    # Without white space around it, a sentence counts alike in the whole text and in a part that begins at its line.
+    sentences = [s for s in map(str.strip, _SENTENCE_END.split(text)) if s]
     digests = b"".join(hashlib.blake2b(s.encode(), digest_size=LANES // 8).digest() for s in sentences)
     bits = np.unpackbits(np.frombuffer(digests, dtype=np.uint8)).reshape(-1, LANES)
     return (2 * bits.sum(axis=0, dtype=np.int64) - len(sentences)).astype(np.uint16)
