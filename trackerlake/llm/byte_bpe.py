@@ -27,6 +27,9 @@ from trackerlake.llm.storage import share
 # The split pattern that the rank files were made for.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# A space next to other white space.
+SPACE_IN_RUN = regex.compile(r" \s|\s ")
+
 NO_MERGE = np.iinfo(np.int32).max
 PAD = -1
 MEMO_PARTS = 300_000
@@ -211,10 +214,10 @@ def decode(spark: SparkSession, vocabulary: Vocabulary, ids: Column) -> Column:
 def _parts(text: str, split: regex.Pattern) -> list[str]:
     """Cut a text where no piece can span the cut: before each single space.
 
-    A piece holds a space only at its start or within a run of white space, so
-    a text without double spaces splits alike as a whole and word by word.
+    A piece holds a space only at its start or within a run of white space, so a
+    text whose spaces all stand alone splits alike as a whole and word by word.
     """
-    if "  " in text:
+    if "  " in text or SPACE_IN_RUN.search(text):
         return split.findall(text)
     first, *rest = text.split(" ")
     return [first, *map(" ".__add__, rest)]
