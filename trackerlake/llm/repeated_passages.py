@@ -13,10 +13,9 @@ distance from their starts, both at cover places. So:
    Only these are hashed as a whole, and the smallest id of each hash is found.
 3. A document's windows whose smallest id is another one's are marked in its text.
 
-Hashes have 64 bits. A document is known by a hash of its id and text, so rows
-that repeat both count as one document and get equal results. Rows that share an
-id are not compared with each other. Documents without an id come after all
-others. A null text, or one without words, keeps nothing and loses nothing.
+Hashes have 64 bits. Rows that share an id are not compared with each other.
+Documents without an id come after all others and are not compared with each
+other either. A null text, or one without words, keeps nothing and loses nothing.
 """
 
 from __future__ import annotations
@@ -103,7 +102,8 @@ def _windows(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]
         found = []
         for text, at in zip(texts, anchors, strict=True):
             words = numbers.of(text.as_py().split())
-            places = cover_places(len(words))[at.values.to_numpy()]
+            places, at = cover_places(len(words)), at.values.to_numpy()
+            places = places[at[at < len(places)]]  # texts that share an id share their anchors
             found.append(np.unique(run_hashes(words, windows_at(places, len(words)), WINDOW)))
         yield _lists(found)
 
@@ -138,33 +138,32 @@ def _kept(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         )
 
 
-def _text() -> Column:
-    return F.coalesce("text", F.lit("")).cast("binary")
-
-
-def _key() -> Column:
-    return F.xxhash64("doc_id", "text")
+def _document() -> tuple[Column, Column, Column]:
+    """``id``, ``text_no`` and ``text``. Documents without an id are told apart by ``text_no``, which is 0 for others."""
+    text = F.coalesce("text", F.lit("")).cast("binary")
+    text_no = F.when(F.col("doc_id").isNull(), F.xxhash64("text").bitwiseAND(LAST_ID)).otherwise(0)
+    return F.coalesce("doc_id", F.lit(LAST_ID)).alias("id"), text_no.alias("text_no"), text.alias("text")
 
 
 def repeated_windows(documents: DataFrame) -> DataFrame:
-    """(key, hashes): the windows of a document that stand in one with a smaller id too."""
-    anchors = store(documents.select(_key().alias("key"), _anchors(_text()).alias("anchors")), "anchors")
+    """(id, text_no, hashes): the windows of a document that stand in one with a smaller id too."""
+    key = ["id", "text_no"]
+    texts = documents.select(*_document())
+    anchors = store(texts.select(*key, _anchors("text").alias("anchors")), "anchors")
     counts = anchors.select(F.explode("anchors").alias("anchor")).groupBy("anchor").count()
     shared = store(counts.where("count > 1").select("anchor"), "shared-anchors")
-    places = anchors.select("key", F.posexplode("anchors").alias("at", "anchor")).join(shared, "anchor")
-    places = store(places.groupBy("key").agg(F.collect_set("at").alias("at")), "shared-places")
+    places = anchors.select(*key, F.posexplode("anchors").alias("at", "anchor")).join(shared, "anchor")
+    places = store(places.groupBy(key).agg(F.collect_set("at").alias("at")), "shared-places")
 
-    texts = documents.select(_key().alias("key"), F.coalesce("doc_id", F.lit(LAST_ID)).alias("id"), _text().alias("text"))
-    windows = texts.join(places, "key").select("key", "id", F.explode(_windows("text", "at")).alias("window"))
+    windows = texts.join(places, key).select(*key, F.explode(_windows("text", "at")).alias("window"))
     windows = store(windows, "windows")
     firsts = windows.groupBy("window").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last")
     firsts = store(firsts.select("window", "first"), "first-windows")
     later = windows.join(firsts, "window").where("id > first")
-    return store(later.groupBy("key").agg(F.collect_set("window").alias("hashes")), "repeated-windows")
+    return store(later.groupBy(key).agg(F.collect_set("window").alias("hashes")), "repeated-windows")
 
 
 def without_repeats(documents: DataFrame) -> DataFrame:
     """``doc_id``, ``n_words``, ``n_removed`` and ``kept`` (the other words, joined by one space) of each document."""
-    texts = documents.select("doc_id", _key().alias("key"), _text().alias("text"))
-    marked = texts.join(repeated_windows(documents), "key", "left")
-    return marked.select("doc_id", _kept("text", "hashes").alias("r")).select("doc_id", "r.*")
+    texts = documents.select("doc_id", *_document()).join(repeated_windows(documents), ["id", "text_no"], "left")
+    return texts.select("doc_id", _kept("text", "hashes").alias("r")).select("doc_id", "r.*")
