@@ -6,9 +6,9 @@ import pytest
 
 from tests.conftest import data_root
 from tests.oracle import assert_same
-from trackerlake.plans import history, ingest, quality, reports, runs, streams
+from trackerlake.plans import cohorts, dashboard, history, ingest, quality, reports, runs, streams
 
-MODULES = [reports, quality, runs, ingest, history, streams]
+MODULES = [reports, quality, runs, ingest, history, streams, dashboard, cohorts]
 PAIRS = [
     (m, name[: -len("_SQL")].lower())
     for m in MODULES

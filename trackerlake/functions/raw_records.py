@@ -37,12 +37,15 @@ def _get(v: Column, path: str, type_: str) -> Column:
 def parse_page(payload: Column | str) -> Column:
     """The elements of a page as ``array<variant>``; NULL when the page is not a JSON array.
 
-    The parser stops at the end of the first value, so the page is parsed inside
-    another object: text after its array then makes the whole invalid.
+    The parser stops at the end of the first value, so text after a page's array
+    would pass. The page is therefore parsed as the first of two elements, and the
+    second, a hash of the page that its text cannot contain, must follow at once.
     """
     col = F.col(payload) if isinstance(payload, str) else payload
-    wrapped = F.concat(F.lit('[{"page":'), col, F.lit("}]"))
-    return F.try_variant_get(F.try_parse_json(wrapped), "$[0].page", "array<variant>")
+    mark = F.xxhash64(col)
+    both = F.try_parse_json(F.concat(F.lit("["), col, F.lit(","), mark.cast("string"), F.lit("]")))
+    whole = F.try_variant_get(both, "$[1]", "bigint") == mark
+    return F.when(whole, F.try_variant_get(both, "$[0]", "array<variant>"))
 
 
 def as_record(element: Column | str) -> Column:
@@ -136,6 +139,11 @@ def _pull_request(v: Column) -> Column:
     )
 
 
+def updated_at(rec: Column) -> Column:
+    """When an accepted raw record was last updated."""
+    return _timestamp(rec["updated_at"])
+
+
 def flatten(rec: Column) -> list[Column]:
     """The fourteen issue columns of an accepted raw record, in table order."""
     comments = rec["comments"]

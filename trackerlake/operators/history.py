@@ -79,16 +79,14 @@ def _issue_equal_to_previous(w: Window, columns=ISSUE_COLUMNS) -> Column:
 
 # --- loads -----------------------------------------------------------------
 
-def latest_per_id(records: DataFrame) -> DataFrame:
-    """One record per id: the latest ``updated_at`` (NULL last).
+# Which of an id's records with the same update time counts: the first fetched, or the first landed.
+FETCH_ORDER = ("fetched_at", "page_no", "position", "repo_owner", "repo_name")
+LANDING_ORDER = ("landed_at", "page_id", "position")
 
-    Copies tied on ``updated_at`` count as one; the earliest fetched copy,
-    then the lowest page and position, stands for them.
-    """
-    order = [F.desc_nulls_last("updated_at")]
-    for c in ("fetched_at", "page_no", "position"):
-        if c in records.columns:
-            order.append(F.asc(c))
+
+def latest_per_id(records: DataFrame, ties: tuple[str, ...] = FETCH_ORDER) -> DataFrame:
+    """One record per id: the latest ``updated_at`` (NULL last), of ties the first by the columns ``ties``."""
+    order = [F.desc_nulls_last("updated_at"), *(F.asc(c) for c in ties if c in records.columns)]
     return _newest(records.where(F.col("id").isNotNull()), order)
 
 
@@ -321,3 +319,47 @@ def prefix_removals(history: DataFrame, prefix: str = "[WIP] ") -> DataFrame:
     v = distinct_versions(history).withColumn("previous_title", F.lag("title").over(w))
     return v.where(F.col("previous_title") == F.concat(F.lit(prefix), "title")).select("id", "repo_owner", "repo_name", "previous_title", "title",
              F.col("effective_start_date").alias("changed_at"))
+
+
+# --- corrections ---------------------------------------------------------------------
+
+def roll_back(history: DataFrame, to) -> DataFrame:
+    """The history as it was before every load since instant ``to``.
+
+    Versions opened since then go, and versions closed since then are open again.
+    Nothing else changes, so rolling back to the same instant again has no effect.
+    """
+    t = ts_lit(to)
+    end = F.when(F.col("effective_end_date") < t, F.col("effective_end_date"))
+    return history.where(F.col("effective_start_date") < t).withColumn("effective_end_date", end).select(*HISTORY_COLUMNS)
+
+
+def history_by_update_time(history: DataFrame, records: DataFrame) -> DataFrame:
+    """A history dated by when issues changed: one version per id and ``updated_at``, each ending where the next starts.
+
+    A stored version stands before a landed record of the same update; of several, the
+    latest loaded version or the first fetched record counts. When a page landed
+    does not matter.
+    """
+    columns = [*ISSUE_COLUMNS, "repo_owner", "repo_name"]
+    stored = history.select(*columns, F.lit(0).alias("_source"), (-F.unix_micros("effective_start_date")).alias("_loaded"))
+    landed = records.select(*columns, F.lit(1).alias("_source"), "fetched_at", "page_no", "position")
+    both = stored.unionByName(landed, allowMissingColumns=True).where("id is not null and updated_at is not null")
+    update = Window.partitionBy("id", "updated_at").orderBy("_source", "_loaded", *FETCH_ORDER)
+    one = both.withColumn("_rn", F.row_number().over(update)).where("_rn = 1")
+    following = F.lead("updated_at").over(Window.partitionBy("id").orderBy("updated_at"))
+    return one.withColumn("effective_start_date", F.col("updated_at")).withColumn("effective_end_date", following).select(
+        *HISTORY_COLUMNS)
+
+
+def missed_edits(classified: DataFrame, live: DataFrame, tracked=TRACKED_COLUMNS) -> DataFrame:
+    """Unchanged ids of a classified batch whose record differs from the live version in an untracked field.
+
+    ``fields`` names the differing ones in table order. NULL equals only NULL.
+    """
+    fields = [c for c in ISSUE_COLUMNS if c not in ("id", *tracked)]
+    records = classified.where("change_class = 'unchanged'").select("id", F.struct(*fields).alias("_record"))
+    both = live.join(records, "id")
+    differing = F.filter(
+        F.array(*[F.when(~F.col(c).eqNullSafe(F.col("_record")[c]), F.lit(c)) for c in fields]), lambda x: x.isNotNull())
+    return both.select("id", "repo_owner", "repo_name", differing.alias("fields")).where(F.size("fields") > 0)

@@ -10,7 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from trackerlake.functions.raw_records import as_record, flatten, is_object, json_type, parse_page, reject_reason
+from trackerlake.functions.raw_records import (
+    as_record, flatten, is_object, json_type, parse_page, reject_reason, updated_at,
+)
 from trackerlake.schemas import ISSUE_COLUMNS
 from trackerlake.sources.pages import DELIVERY_KEY, PAGE_KEY, page_elements, raw_records
 
@@ -153,3 +155,38 @@ def delivery_counts(checked: DataFrame, counted: DataFrame, pages: DataFrame) ->
         F.coalesce("null_ids", z).alias("null_ids"),
         "last_landed_at",
     )
+
+
+def update_range_of_pages(checked: DataFrame) -> DataFrame:
+    """Per page of ``checked_entries``: whether it is a JSON array, and the range of its accepted records' updates."""
+    updated = F.when(F.col("position").isNotNull() & F.col("reason").isNull(), updated_at(F.col("rec")))
+    return checked.groupBy(*PAGE_KEY).agg(
+        F.max("is_array").alias("is_array"), F.min(updated).alias("oldest"), F.max(updated).alias("newest"))
+
+
+def refetch_windows(pages: DataFrame) -> DataFrame:
+    """The update-time windows that failed or missing pages left out of each delivery.
+
+    ``pages`` has one row per page with ``is_array`` and its records' ``oldest`` and
+    ``newest`` update. Pages list newest updates first. A gap is an unbroken run of
+    page numbers, from 1 to the delivery's last, without a good page. It is found
+    between neighbouring good pages, so missing page numbers are never listed. The
+    window ends at the oldest update before the gap (the fetch time when there is
+    none) and starts at the newest one after it (NULL when there is none: all older
+    issues are missing).
+    """
+    # The places before the first page and after the last one bound the gaps at both ends.
+    ends = pages.groupBy(*DELIVERY_KEY).agg(F.max("page_no").alias("_last")).select(
+        *DELIVERY_KEY, F.explode(F.array(F.lit(0), F.col("_last") + 1)).alias("page_no"),
+        F.lit(None).cast("timestamp").alias("oldest"), F.lit(None).cast("timestamp").alias("newest"))
+    good = pages.where("is_array").select(*DELIVERY_KEY, "page_no", "oldest", "newest").unionByName(ends)
+    order = Window.partitionBy(*DELIVERY_KEY).orderBy("page_no")
+    before = order.rowsBetween(Window.unboundedPreceding, 0)
+    after = order.rowsBetween(1, Window.unboundedFollowing)
+    return good.select(
+        *DELIVERY_KEY,
+        (F.col("page_no") + 1).alias("first_page"),
+        (F.lead("page_no").over(order) - 1).alias("last_page"),
+        F.first("newest", ignorenulls=True).over(after).alias("window_start"),
+        F.coalesce(F.last("oldest", ignorenulls=True).over(before), "fetched_at").alias("window_end"),
+    ).where("last_page >= first_page")

@@ -519,13 +519,13 @@ def monthly_growth(live: DataFrame, as_of, year: int | None = None) -> DataFrame
 
 # --- time to close --------------------------------------------------------------------
 
-def close_durations(live: DataFrame) -> DataFrame:
-    """Closed live issues with both times set and closing not before creation, with ``hours``."""
+def close_durations(live: DataFrame, *columns: str) -> DataFrame:
+    """Closed live issues with both times set and closing not before creation, with ``hours`` and ``columns``."""
     rows = live.where(
         _is("state", "closed") & F.col("created_at").isNotNull() & F.col("closed_at").isNotNull()
         & (F.col("closed_at") >= F.col("created_at"))
     )
-    return rows.select(*REPO, _kind().alias("kind"),
+    return rows.select(*REPO, *columns, _kind().alias("kind"),
                        (F.unix_micros("closed_at") - F.unix_micros("created_at")).alias("micros"),
                        (seconds_between("created_at", "closed_at") / 3600.0).alias("hours"))
 

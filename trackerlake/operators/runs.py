@@ -66,3 +66,26 @@ def last_run(runs: DataFrame) -> DataFrame:
         F.row_number().over(order).alias("_rn"),
         F.max(F.when(_status("success"), F.col("run_date"))).over(whole).alias("last_success_date"),
     ).where("_rn = 1").drop("_rn")
+
+
+def reconcile_with_history(runs: DataFrame, history: DataFrame) -> DataFrame:
+    """Per repository and day, the new and updated issues that successful runs logged and that the history gained.
+
+    A row counts on the day its version starts. An issue is new on the day of its
+    earliest version in the repository and updated on every later day with one.
+    Days known to one side only appear with zeros for the other.
+    """
+    ok = _status("success")
+    logged = lambda c: F.coalesce(F.sum(F.when(ok, F.coalesce(c, F.lit(0)))), F.lit(0)).cast("bigint")
+    log = runs.groupBy(*REPO, "run_date").agg(
+        F.count_if(ok).alias("successful_runs"), logged("issues_new").alias("logged_new"),
+        logged("issues_updated").alias("logged_updated"))
+    days = history.where(F.col("id").isNotNull()).select(
+        *REPO, "id", F.to_date("effective_start_date").alias("run_date")).distinct()
+    first = F.min("run_date").over(Window.partitionBy(*REPO, "id"))
+    gained = days.withColumn("_new", F.col("run_date") == first).groupBy(*REPO, "run_date").agg(
+        F.count_if("_new").alias("history_new"), F.count_if(~F.col("_new")).alias("history_updated"))
+    n = lambda c: F.coalesce(c, F.lit(0)).cast("bigint").alias(c)
+    both = log.join(gained, [*REPO, "run_date"], "full").select(
+        *REPO, "run_date", *map(n, ("successful_runs", "logged_new", "history_new", "logged_updated", "history_updated")))
+    return both.withColumn("matches", F.expr("logged_new = history_new and logged_updated = history_updated"))

@@ -97,3 +97,72 @@ def replace_day(stored: DataFrame, new_rows: DataFrame, day) -> DataFrame:
         (F.col("summary_date") != F.lit(d)) | F.col("summary_date").isNull() | F.col("_replaced").isNull()
     ).drop("_replaced")
     return kept.unionByName(new_rows.select(*stored.columns))
+
+
+# What a summary counts, from a version's fields; each is a sum over the issues valid at an instant.
+_MEASURES = {
+    "total_issues": "1",
+    "open_issues": "int(state <=> 'open')",
+    "closed_issues": "int(state <=> 'closed')",
+    "total_pull_requests": "int(is_pull)",
+    "open_pull_requests": "int(is_pull and state <=> 'open')",
+    "_comments": "coalesce(comments, 0)",
+    "_commented": "int(comments is not null)",
+}
+
+
+def valid_spans(history: DataFrame) -> DataFrame:
+    """Spans of time (``start``, ``end``) in which one version of an issue is the valid one.
+
+    Versions can overlap; the one with the latest start, then the latest
+    ``updated_at``, counts. An issue's versions are compared at their own starts and
+    ends only, so the work does not depend on how many instants are asked for.
+    """
+    key = [*REPO, "id"]
+    rows = history.where(F.col("id").isNotNull()).dropDuplicates([*key, "effective_start_date", "updated_at"]).select(
+        *key, F.col("effective_start_date").alias("_from"), F.col("effective_end_date").alias("_to"), "updated_at",
+        F.struct("state", "comments", "created_at", F.col("pull_request").isNotNull().alias("is_pull")).alias("_issue"))
+    cuts = rows.select(*key, F.explode(F.array("_from", "_to")).alias("start")).where("start is not null").distinct()
+    valid = cuts.join(rows, key).where("_from <= start and (_to is null or _to > start)")
+    chosen = valid.groupBy(*key, "start").agg(F.max_by("_issue", F.struct("_from", "updated_at")).alias("_issue"))
+    # At a cut without a valid version the issue is gone until the next one.
+    all_cuts = cuts.join(chosen, [*key, "start"], "left")
+    spans = all_cuts.withColumn("end", F.lead("start").over(Window.partitionBy(*key).orderBy("start")))
+    return spans.where("_issue is not null").select(*key, "start", "end", "_issue.*")
+
+
+def summaries_at(points: DataFrame, history: DataFrame) -> DataFrame:
+    """The daily summary of each (repository, ``summary_date``, ``t``) over the issues valid at instant ``t``.
+
+    Each span adds its issue at its start and takes it away at its end, so running
+    sums over the instants give all totals in one pass. Recently created issues also
+    depend on the summary's date; each is counted on the few dates it is recent on.
+    """
+    spans = valid_spans(history)
+    sums = [F.expr(f"sum(_sign * {value})").alias(name) for name, value in _MEASURES.items()]
+    events = spans.select("*", F.explode(F.array(F.struct(F.col("start").alias("time"), F.lit(1).alias("_sign")),
+                                                 F.struct(F.col("end").alias("time"), F.lit(-1).alias("_sign")))).alias("_e"))
+    events = events.select("*", "_e.*").where("time is not null").groupBy(*REPO, "time").agg(*sums)
+    asked = points.select(*REPO, F.col("t").alias("time"), "summary_date",
+                          *[F.lit(0).cast("bigint").alias(name) for name in _MEASURES])
+    so_far = Window.partitionBy(*REPO).orderBy("time", F.asc_nulls_first("summary_date")).rowsBetween(Window.unboundedPreceding, 0)
+    totals = events.withColumn("summary_date", F.lit(None).cast("date")).unionByName(asked).select(
+        *REPO, "summary_date", *[F.sum(name).over(so_far).alias(name) for name in _MEASURES]).where("summary_date is not null")
+
+    # Summaries can be written some days after or before their date, which widens the dates a span can matter to.
+    early, late = F.datediff(F.to_date("t"), "summary_date"), F.datediff("summary_date", F.to_date("t"))
+    lags = points.agg(F.greatest(F.max(early), F.lit(0)).alias("early"), F.greatest(F.max(late), F.lit(0)).alias("late"))
+    grouped = spans.where("created_at is not null").groupBy(
+        *REPO, "start", "end", F.to_date("created_at").alias("created")).agg(F.count("*").alias("n"))
+    first = F.date_sub(F.to_date("start"), F.col("early"))
+    last = F.least(F.date_add("created", 30), F.date_add(F.to_date("end"), F.col("late")))
+    dated = grouped.crossJoin(F.broadcast(lags)).where(first <= last)
+    dated = dated.select("*", F.explode(F.sequence(first, last)).alias("summary_date"))
+    recent = points.join(dated, [*REPO, "summary_date"]).where("start <= t and (end is null or end > t)")
+    recent = recent.groupBy(*REPO, "summary_date").agg(
+        F.sum(F.when(F.col("summary_date") <= F.date_add("created", 7), F.col("n"))).alias("last_7"), F.sum("n").alias("last_30"))
+    n = lambda c: F.coalesce(c, F.lit(0)).cast("bigint")
+    return points.join(totals, [*REPO, "summary_date"]).join(recent, [*REPO, "summary_date"], "left").select(
+        *REPO, "summary_date", *[n(c).alias(c) for c in list(_MEASURES)[:5]],
+        F.try_divide("_comments", "_commented").cast("double").alias("avg_comments"),
+        n("last_7").alias("issues_last_7_days"), n("last_30").alias("issues_last_30_days"), F.col("t").alias("created_at"))

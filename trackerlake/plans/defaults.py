@@ -17,3 +17,5 @@ WEEKS_START = "2026-01-05"
 MANUAL_BATCH_ID = "manual-20260630"
 # Time of day at which a delivery day's load is stamped.
 LOAD_TIME_OF_DAY = "12:00:00"
+# Instant to which a rollback of bad loads returns.
+ROLLBACK_TO = "2026-06-15 00:00:00"

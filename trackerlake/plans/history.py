@@ -13,7 +13,7 @@ from trackerlake.operators import ingest as I
 from trackerlake.operators import quality as Q
 from trackerlake.operators import reports as R
 from trackerlake.plans import common as C
-from trackerlake.plans.defaults import LOAD_DAY, LOAD_TIME_OF_DAY, POINT_IN_TIME
+from trackerlake.plans.defaults import LOAD_DAY, LOAD_TIME_OF_DAY, POINT_IN_TIME, ROLLBACK_TO
 from trackerlake.plans.ingest import ACCEPTED_CTE
 from trackerlake.plans.runs import publish_summaries, summary_table
 from trackerlake.plans.store import VersionedHistory, write_for_version
@@ -84,7 +84,7 @@ class DayBatch:
                 entries = entries.checkpoint()
         self.entries = entries
         self.checked = I.elements_checked(entries)
-        self.accepted = I.accepted_records(self.checked, keep=("landed_at",))
+        self.accepted = I.accepted_records(self.checked, keep=("landed_at", "page_id"))
 
     def records(self) -> DataFrame:
         return self.accepted.where(F.col("id").isNotNull())
@@ -131,7 +131,7 @@ def run_log_rows(batch: DayBatch, classified: DataFrame, day) -> DataFrame:
     )
 
 
-def _audit_rows(counts: DataFrame, batch_id: str, started: dt.datetime) -> DataFrame:
+def audit_rows(counts: DataFrame, batch_id: str, started: dt.datetime) -> DataFrame:
     ended = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
     return counts.select(
         F.lit(batch_id).alias("batch_id"), "run_date", F.lit(started).alias("start_time"),
@@ -153,7 +153,7 @@ def commit_load(store: VersionedHistory, batch: DayBatch, classified: DataFrame,
     v = store.next_version()
     write_for_version(classified.groupBy(*REPO, "change_class").agg(F.count("*").alias("ids")), f"{root}/change_counts", v)
     write_for_version(I.rejected_records(batch.checked), f"{root}/rejected", v)
-    write_for_version(_audit_rows(counts, f"{started:%Y%m%d_%H%M%S}_{label}", started), f"{root}/etl_runs", v)
+    write_for_version(audit_rows(counts, f"{started:%Y%m%d_%H%M%S}_{label}", started), f"{root}/etl_runs", v)
     return store.publish_load(classified, ts, label)
 
 
@@ -257,6 +257,40 @@ def gated_daily_publish(spark: SparkSession, tables_dir: str, day=LOAD_DAY, min_
                       "open_pull_requests", "avg_comments", "issues_last_7_days", "issues_last_30_days")
 
 
+# --- corrections -----------------------------------------------------------------------------
+
+def bad_load_rollback(spark: SparkSession, tables_dir: str, to=ROLLBACK_TO, store_root: str | None = None) -> DataFrame:
+    """Undo every load since ``to``: the history and the daily summaries as they were before.
+
+    The history is committed as a new version of the store and the summaries are written
+    beside it; both stored tables stay whole.
+    """
+    store, root = _store(spark, tables_dir, "bad_load_rollback", store_root)
+    kept = C.summaries(spark, tables_dir).where(F.col("created_at") < ts_lit(to))
+    kept.select(*SUMMARY_COLUMNS).write.mode("overwrite").partitionBy("summary_date").parquet(f"{root}/{ISSUE_DAILY_SUMMARY}")
+    v = store.publish(H.roll_back(store.read(), to), f"rollback to {to}")
+    return store.read(v).select(*HISTORY_COLUMNS)
+
+
+def update_time_history(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
+    """The issue history dated by when issues changed, from stored versions and all landed records.
+
+    It is written to ``target``, by default a new folder; the stored history stays.
+    """
+    records = I.accepted_records(I.checked_records(counted_pages(C.pages(spark, tables_dir))))
+    target = target or new_run_dir(spark, "update_time_history")
+    H.history_by_update_time(C.history(spark, tables_dir), records).write.parquet(target)
+    return spark.read.parquet(target)
+
+
+def missed_edits(spark: SparkSession, tables_dir: str, day=LOAD_DAY) -> DataFrame:
+    """Issues that a day's load calls unchanged although untracked fields differ from the source."""
+    ensure_checkpoint_dir(spark)
+    history = C.history(spark, tables_dir)
+    unchanged = classify_day(history, DayBatch(C.pages(spark, tables_dir), day)).where("change_class = 'unchanged'").checkpoint()
+    return H.missed_edits(unchanged, H.live_versions(H.stored_rows_of(history, unchanged)))
+
+
 # --- DuckDB statements of the history jobs ---------------------------------------------------
 
 _ALL_COLUMNS_UTC = """id, number, title, state, timezone('UTC', created_at) AS created_at,
@@ -334,7 +368,8 @@ SELECT {_ALL_COLUMNS_UTC} FROM c"""
 _DAY_BATCH = """,
 b AS (SELECT * FROM accepted WHERE id IS NOT NULL AND fetched_at >= TIMESTAMP '2026-07-01'
         AND fetched_at < TIMESTAMP '2026-07-02'
-      QUALIFY row_number() OVER (PARTITION BY id ORDER BY updated_at DESC NULLS LAST, fetched_at, page_no, position) = 1),
+      QUALIFY row_number() OVER (PARTITION BY id ORDER BY updated_at DESC NULLS LAST, fetched_at, page_no, position,
+        repo_owner, repo_name) = 1),
 lv AS (SELECT id, state, comments, timezone('UTC', updated_at) AS updated_at FROM issue_versions
        WHERE id IS NOT NULL AND effective_end_date IS NULL
        QUALIFY row_number() OVER (PARTITION BY id ORDER BY effective_start_date DESC, updated_at DESC NULLS LAST) = 1),
@@ -418,3 +453,32 @@ s AS (SELECT *, lag(title) OVER (PARTITION BY id ORDER BY effective_start_date,
         AS previous_title FROM d)
 SELECT id, repo_owner, repo_name, previous_title, title, timezone('UTC', effective_start_date) AS changed_at
 FROM s WHERE starts_with(previous_title, '[WIP] ') AND substr(previous_title, 7) = title"""
+
+BAD_LOAD_ROLLBACK_SQL = f"""
+SELECT * REPLACE (CASE WHEN effective_end_date < TIMESTAMP '2026-06-15' THEN effective_end_date END AS effective_end_date)
+FROM (SELECT {_ALL_COLUMNS_UTC} FROM issue_versions) WHERE effective_start_date < TIMESTAMP '2026-06-15'"""
+
+UPDATE_TIME_HISTORY_SQL = ACCEPTED_CTE + f""",
+c AS (
+  SELECT {_ALL_COLUMNS_UTC}, 0 AS src, NULL::TIMESTAMP AS fetched_at, NULL::INT AS page_no, NULL::INT AS position
+  FROM issue_versions
+  UNION ALL
+  SELECT id, number, title, state, created_at, closed_at, updated_at, user_login, assignees, labels, comments,
+    milestone_title, pull_request, body, NULL, NULL, repo_owner, repo_name, 1, fetched_at, page_no, position FROM accepted),
+o AS (SELECT * FROM c WHERE id IS NOT NULL AND updated_at IS NOT NULL
+      QUALIFY row_number() OVER (PARTITION BY id, updated_at ORDER BY src, effective_start_date DESC, fetched_at, page_no,
+        position, repo_owner, repo_name) = 1)
+SELECT id, number, title, state, created_at, closed_at, updated_at, user_login, assignees, labels, comments,
+  milestone_title, pull_request, body, updated_at AS effective_start_date,
+  lead(updated_at) OVER (PARTITION BY id ORDER BY updated_at) AS effective_end_date, repo_owner, repo_name
+FROM o"""
+
+_UNTRACKED = [c for c in ISSUE_COLUMNS if c not in ("id", "state", "comments", "updated_at")]
+MISSED_EDITS_SQL = ACCEPTED_CTE + _DAY_BATCH + f""",
+s AS (SELECT {_ALL_COLUMNS_UTC} FROM issue_versions WHERE id IS NOT NULL AND effective_end_date IS NULL
+      QUALIFY row_number() OVER (PARTITION BY id ORDER BY effective_start_date DESC, updated_at DESC NULLS LAST) = 1),
+m AS (SELECT s.id, s.repo_owner, s.repo_name, list_filter([
+        {", ".join(f"CASE WHEN s.{c} IS DISTINCT FROM cls.{c} THEN '{c}' END" for c in _UNTRACKED)}],
+        lambda x: x IS NOT NULL) AS fields
+      FROM s JOIN cls ON s.id = cls.id AND change_class = 'unchanged')
+SELECT * FROM m WHERE len(fields) > 0"""

@@ -8,7 +8,7 @@ from trackerlake.operators import ingest as I
 from trackerlake.plans import common as C
 from trackerlake.schemas import ISSUE_COLUMNS
 from trackerlake.session import new_run_dir
-from trackerlake.sources.pages import PAGE_KEY, counted_pages
+from trackerlake.sources.pages import PAGE_KEY, counted_pages, page_entries
 
 
 def issue_page_ingest(spark: SparkSession, tables_dir: str, quarantine_dir: str | None = None) -> DataFrame:
@@ -55,6 +55,12 @@ def approx_daily_active_issues(spark: SparkSession, tables_dir: str) -> DataFram
     return I.approx_daily_active(accepted)
 
 
+def refetch_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The windows of update time to fetch again, because pages of a delivery failed or never landed."""
+    entries = I.checked_entries(page_entries(counted_pages(C.pages(spark, tables_dir))))
+    return I.refetch_windows(I.update_range_of_pages(entries))
+
+
 # DuckDB statement of the ingest: counted pages, array elements, reject reason and flattened fields.
 _ISO = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,9})?(Z|[+-]\d{2}:\d{2})$"
 _TS_CHECK = "(json_type(e, '$.KEY') IS NOT NULL AND json_type(e, '$.KEY') <> 'NULL' AND (VALUE) IS NULL)"
@@ -180,3 +186,24 @@ k AS (SELECT repo_owner, repo_name, fetched_at, count(*) FILTER (WHERE n IS NULL
 SELECT repo_owner, repo_name, timezone('UTC', fetched_at) AS fetched_at, pages_landed, duplicate_landings, late_pages,
   non_array_pages, empty_pages, records, last_page_no, clean_end
 FROM l JOIN k USING (repo_owner, repo_name, fetched_at)"""
+
+# Every page number of a delivery is listed, and runs without a good page are numbered by the good pages before them.
+REFETCH_WINDOWS_SQL = ACCEPTED_CTE + """,
+g AS (SELECT repo_owner, repo_name, timezone('UTC', fetched_at) AS fetched_at, page_no,
+        CASE WHEN json_valid(payload) THEN json_type(payload) = 'ARRAY' ELSE false END AS good FROM counted),
+n AS (SELECT repo_owner, repo_name, fetched_at, unnest(range(1, max(page_no) + 1))::INT AS page_no
+      FROM g GROUP BY repo_owner, repo_name, fetched_at),
+u AS (SELECT repo_owner, repo_name, fetched_at, page_no, min(updated_at) AS oldest, max(updated_at) AS newest
+      FROM accepted GROUP BY ALL),
+r AS (SELECT repo_owner, repo_name, fetched_at, page_no, coalesce(good, false) AS good,
+        count(*) FILTER (WHERE good) OVER (PARTITION BY repo_owner, repo_name, fetched_at ORDER BY page_no) AS run
+      FROM n LEFT JOIN g USING (repo_owner, repo_name, fetched_at, page_no)),
+gaps AS (SELECT repo_owner, repo_name, fetched_at, run, min(page_no) AS first_page, max(page_no) AS last_page
+         FROM r WHERE NOT good GROUP BY ALL)
+SELECT repo_owner, repo_name, fetched_at, first_page, last_page,
+  (SELECT arg_min(newest, page_no) FROM u WHERE u.repo_owner = gaps.repo_owner AND u.repo_name = gaps.repo_name
+     AND u.fetched_at = gaps.fetched_at AND u.page_no > last_page AND newest IS NOT NULL) AS window_start,
+  coalesce((SELECT arg_max(oldest, page_no) FROM u WHERE u.repo_owner = gaps.repo_owner
+     AND u.repo_name = gaps.repo_name AND u.fetched_at = gaps.fetched_at AND u.page_no < first_page
+     AND oldest IS NOT NULL), fetched_at) AS window_end
+FROM gaps"""

@@ -100,6 +100,65 @@ SELECT d.repo_owner, d.repo_name, d.summary_date, d.total_issues AS stored_total
 FROM d"""
 
 
+def summary_history_rebuild(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
+    """Every stored summary counted again from the history as it stood when the summary was written.
+
+    The new table is written to ``target``, by default a new folder, and read back from
+    there. The stored summaries stay as they are; readers move to the new table once
+    it is complete.
+    """
+    target = target or f"{new_run_dir(spark, 'summary_history_rebuild')}/{ISSUE_DAILY_SUMMARY}"
+    stored = S.latest_summaries(C.summaries(spark, tables_dir))
+    points = stored.select("repo_owner", "repo_name", "summary_date", F.col("created_at").alias("t"))
+    rebuilt = S.summaries_at(points, C.history(spark, tables_dir))
+    rebuilt.select(*SUMMARY_COLUMNS).write.partitionBy("summary_date").parquet(target)
+    return read_summaries(spark, target).select(*S.DEDUP_COLUMNS)
+
+
+SUMMARY_HISTORY_REBUILD_SQL = f"""
+WITH d AS (SELECT repo_owner, repo_name, summary_date, max(created_at) AS t FROM issue_daily_summary GROUP BY ALL),
+v AS (
+  SELECT d.repo_owner, d.repo_name, d.summary_date, v.id, v.state, v.comments, v.created_at, v.pull_request
+  FROM d JOIN issue_versions v ON v.repo_owner = d.repo_owner AND v.repo_name = d.repo_name AND v.id IS NOT NULL
+    AND {utc('v.effective_start_date')} <= {utc('t')}
+    AND (v.effective_end_date IS NULL OR {utc('v.effective_end_date')} > {utc('t')})
+  QUALIFY row_number() OVER (PARTITION BY d.repo_owner, d.repo_name, d.summary_date, v.id
+    ORDER BY v.effective_start_date DESC, v.updated_at DESC NULLS LAST) = 1)
+SELECT d.repo_owner, d.repo_name, d.summary_date, count(id) AS total_issues,
+  count(id) FILTER (WHERE state = 'open') AS open_issues, count(id) FILTER (WHERE state = 'closed') AS closed_issues,
+  count(id) FILTER (WHERE pull_request IS NOT NULL) AS total_pull_requests,
+  count(id) FILTER (WHERE pull_request IS NOT NULL AND state = 'open') AS open_pull_requests,
+  avg(comments)::DOUBLE AS avg_comments,
+  count(id) FILTER (WHERE {utc('v.created_at')} >= d.summary_date - INTERVAL 7 DAY) AS issues_last_7_days,
+  count(id) FILTER (WHERE {utc('v.created_at')} >= d.summary_date - INTERVAL 30 DAY) AS issues_last_30_days,
+  {utc('t')} AS created_at
+FROM d LEFT JOIN v USING (repo_owner, repo_name, summary_date) GROUP BY d.repo_owner, d.repo_name, d.summary_date, t"""
+
+
+def run_log_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What the run log says was loaded each day against the versions that the history gained."""
+    return L.reconcile_with_history(C.runs(spark, tables_dir), C.history(spark, tables_dir))
+
+
+RUN_LOG_RECONCILIATION_SQL = f"""
+WITH l AS (SELECT repo_owner, repo_name, run_date, count(*) FILTER (WHERE status = 'success') AS successful_runs,
+    coalesce(sum(issues_new) FILTER (WHERE status = 'success'), 0)::BIGINT AS logged_new,
+    coalesce(sum(issues_updated) FILTER (WHERE status = 'success'), 0)::BIGINT AS logged_updated
+  FROM etl_runs GROUP BY ALL),
+s AS (SELECT DISTINCT repo_owner, repo_name, id, {utc('effective_start_date')}::DATE AS run_date
+      FROM issue_versions WHERE id IS NOT NULL),
+f AS (SELECT repo_owner, repo_name, id, min(run_date) AS first FROM s GROUP BY ALL),
+h AS (SELECT repo_owner, repo_name, run_date, count(*) FILTER (WHERE run_date = first) AS history_new,
+    count(*) FILTER (WHERE run_date > first) AS history_updated
+  FROM s JOIN f USING (repo_owner, repo_name, id) GROUP BY ALL)
+SELECT repo_owner, repo_name, run_date, coalesce(successful_runs, 0) AS successful_runs,
+  coalesce(logged_new, 0) AS logged_new, coalesce(history_new, 0) AS history_new,
+  coalesce(logged_updated, 0) AS logged_updated, coalesce(history_updated, 0) AS history_updated,
+  coalesce(logged_new, 0) = coalesce(history_new, 0) AND coalesce(logged_updated, 0) = coalesce(history_updated, 0)
+    AS matches
+FROM l FULL JOIN h USING (repo_owner, repo_name, run_date)"""
+
+
 def summary_table(spark: SparkSession, target: str, stored: DataFrame) -> DataFrame:
     """The summary table at ``target``, laid out by ``summary_date``; created from ``stored`` when missing."""
     existing = read_summaries(spark, target)

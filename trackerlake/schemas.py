@@ -103,6 +103,23 @@ SUMMARY_SCHEMA = T.StructType(
 )
 SUMMARY_COLUMNS = [f.name for f in SUMMARY_SCHEMA.fields]
 
+# The declared daily summary with its leaderboards.
+FULL_SUMMARY_SCHEMA = T.StructType(
+    [
+        T.StructField("repo_owner", T.StringType()),
+        T.StructField("repo_name", T.StringType()),
+        T.StructField("summary_date", T.DateType()),
+        *(T.StructField(name, T.LongType()) for name in (
+            "total_issues", "open_issues", "closed_issues", "new_issues_today", "closed_issues_today",
+            "total_pull_requests", "open_pull_requests", "closed_pull_requests")),
+        T.StructField("top_contributors", T.ArrayType(
+            T.StructType().add("user_login", "string").add("issue_count", "long"))),
+        T.StructField("top_labels", T.ArrayType(T.StructType().add("label", "string").add("count", "long"))),
+        T.StructField("etl_timestamp", T.TimestampType()),
+        T.StructField("etl_batch_id", T.StringType()),
+    ]
+)
+
 # The issue schema contract that schema checks compare a table with, written
 # as lower-case type names.
 ISSUE_CONTRACT = [(f.name, f.dataType.simpleString()) for f in ISSUE_FIELDS]

@@ -1,4 +1,4 @@
-"""Tables kept as Parquet in a folder: ``<folder>/<name>.parquet``."""
+"""Tables kept as Parquet in a folder, ``<folder>/<name>.parquet``, or in a database of the session catalog."""
 
 from __future__ import annotations
 
@@ -26,8 +26,14 @@ def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
+# In place of a folder, ``catalog:<database>`` names a database whose tables are read by name.
+CATALOG = "catalog:"
+
+
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """A stored table by name. Known tables are read with their fixed schema, never inferred."""
+    if tables_dir.startswith(CATALOG):
+        return spark.table(f"{tables_dir.removeprefix(CATALOG)}.{name}")
     reader = spark.read
     if name in KNOWN_SCHEMAS:
         reader = reader.schema(KNOWN_SCHEMAS[name])
