@@ -12,10 +12,12 @@ documents that links connect. The join works on groups of similar documents:
 3. Each shared shingle names one of its nodes as hub. Nodes are compared with
    their hubs, and those that link form groups.
 4. The token-group matrix holds the union of each group's posted shingles. How many
-   of a node's shingles lie in a union bounds its overlap with any member. Only
-   groups whose bound allows a link are opened, and their members are bounded in
-   the same way before texts are compared. Members of a node's own group are left
-   alone: they are connected already.
+   of a node's shingles lie in a union bounds its overlap with any member. The nodes
+   of the smaller of two groups are held against the larger one, never the reverse.
+   Where the bound allows a link, it is taken again over the union of all shingles,
+   and only groups that pass are opened. Their members are bounded one by one before
+   texts are compared. Members of a node's own group are left alone: they are
+   connected already.
 
 No pair of different texts is given up: hubs and the order of shingles decide only
 how much is compared. A task holds single rows or running minima, never a whole
@@ -205,6 +207,13 @@ def _enough(shared: Column, n: Column, other: Column) -> Column:
     return shared >= F.ceil(3 * (n + other) / 7) - (n - F.floor(n / 4) - 1)
 
 
+def _may_link(shared: Column, n: Column, least: Column, most: Column) -> Column:
+    """Whether a set of n shingles can link with any of ``least`` to ``most`` that together hold so many of its posted ones."""
+    smaller, larger = F.greatest(least, F.ceil(3 * n / 4)), F.least(most, F.floor(4 * n / 3))
+    # Rounding can make a size in between need one shingle less than the largest does.
+    return ((smaller <= n) & _enough(shared, n, smaller)) | ((larger > n) & _enough(shared + 1, larger, n))
+
+
 def _able_to_link(posts: DataFrame) -> DataFrame:
     """The posts of nodes that may link with any other, with ``central``: the percentage that other nodes have too.
 
@@ -220,38 +229,56 @@ def _able_to_link(posts: DataFrame) -> DataFrame:
     met = posts.join(store(classes, "classes"), "token").where("4 * most >= 3 * n and 3 * least <= 4 * n")
     met = met.where("low <> node or high <> node").groupBy("node", "n", "class")
     met = met.agg(F.count("*").alias("shared"), F.min("least").alias("least"), F.max("most").alias("most"))
-    n, smaller = F.col("n"), F.greatest(F.col("least"), F.ceil(3 * F.col("n") / 4))
-    larger = F.least(F.col("most"), F.floor(4 * F.col("n") / 3))
-    # Rounding can make a size within the class need one shingle less than the largest does.
-    may = ((smaller <= n) & _enough(F.col("shared"), n, smaller)) | ((larger > n) & _enough(F.col("shared") + 1, larger, n))
+    may = _may_link(F.col("shared"), F.col("n"), F.col("least"), F.col("most"))
     central = F.least(F.lit(100), F.floor(100 * F.max("shared") / (F.floor(F.first("n") / 4) + 1)))
     nodes = store(met.where(may).groupBy("node").agg(central.alias("central")), "able")
     return store(posts.join(nodes, "node"), "able-posts")
 
 
-def _candidates(posts: DataFrame, groups: DataFrame) -> DataFrame:
+def _candidates(posts: DataFrame, groups: DataFrame, documents: DataFrame, sets: DataFrame) -> DataFrame:
     """Pairs (a, b) of nodes in different groups that may link, by the token-group matrix."""
     posts = posts.join(groups, "node", "left").withColumn("group", F.coalesce("group", "node"))
     posts = store(posts.select("node", "n", "token", "group"), "grouped-posts")
     split = posts.groupBy("token").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low <> high")
-    posts = store(posts.join(store(split.select("token"), "split"), "token"), "split-posts")
-    matrix = store(posts.groupBy("token", "group").agg(F.min("n").alias("least"), F.max("n").alias("most")), "matrix")
-    queries = posts.select("token", F.col("node").alias("a"), F.col("n").alias("n_a"), F.col("group").alias("own"))
+    shared = posts.join(store(split.select("token"), "split"), "token")
+    nodes = store(posts.select("node", "n", "group").distinct(), "grouped-nodes")
+    sizes = store(nodes.groupBy("group").agg(F.count("*").alias("members")), "group-sizes")
+    posts = store(shared.join(sizes, "group"), "split-posts")
+    matrix = posts.groupBy("token", "group").agg(
+        F.min("n").alias("least"), F.max("n").alias("most"), F.first("members").alias("members")
+    )
+    queries = posts.select(
+        "token", F.col("node").alias("a"), F.col("n").alias("n_a"), F.col("group").alias("own"), F.col("members").alias("own_members")
+    )
+    larger = "(own_members < members or own_members = members and own < group)"
     opened = (
-        queries.join(matrix, "token")
-        .where("own <> group and least <= n_a and 4 * most >= 3 * n_a")
+        queries.join(store(matrix, "matrix"), "token")
+        .where(f"{larger} and 4 * most >= 3 * n_a and 3 * least <= 4 * n_a")
         .groupBy("a", "n_a", "group")
-        .agg(F.count("*").alias("shared"), F.min("least").alias("least"))
-        .where(_enough(F.col("shared"), F.col("n_a"), F.greatest(F.col("least"), F.ceil(3 * F.col("n_a") / 4))))
+        .agg(F.count("*").alias("shared"), F.min("least").alias("least"), F.max("most").alias("most"))
+        .where(_may_link(F.col("shared"), F.col("n_a"), F.col("least"), F.col("most")))
     )
-    opened = store(opened.select("a", "group"), "opened")
+    opened = _opened_by_whole_sets(store(opened.select("a", "n_a", "group", "least"), "opened"), nodes, documents, sets)
     members = posts.select("token", "group", F.col("node").alias("b"), F.col("n").alias("n_b"))
-    pairs = queries.join(opened, "a").join(members, ["token", "group"]).where("n_b <= n_a and 4 * n_b >= 3 * n_a")
-    pairs = pairs.groupBy("a", "n_a", "b", "n_b").agg(F.count("*").alias("shared"))
-    pairs = pairs.where(_enough(F.col("shared"), F.col("n_a"), F.col("n_b")))
+    pairs = queries.join(opened, "a").join(members, ["token", "group"]).groupBy("a", "n_a", "b", "n_b").agg(F.count("*").alias("shared"))
+    large, small = F.greatest("n_a", "n_b"), F.least("n_a", "n_b")
+    pairs = pairs.where((4 * small >= 3 * large) & _enough(F.col("shared"), large, small))
     return pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
 
 
+def _opened_by_whole_sets(opened: DataFrame, nodes: DataFrame, documents: DataFrame, sets: DataFrame) -> DataFrame:
+    """Of the pairs (a, group), those where the union of all shingles of the group holds enough of a's for a link."""
+    asked = opened.select(F.col("a").alias("node")).distinct()
+    members = nodes.join(opened.select("group").distinct(), "group").select("node", "group")
+    texts = _texts(documents, sets, asked.unionByName(members.select("node")))
+    tokens = store(texts.select("node", F.explode(_tokens("text")).alias("token")), "whole-sets")
+    union = tokens.join(members, "node").select("group", "token").distinct()
+    own = tokens.select(F.col("node").alias("a"), "token")
+    held = opened.join(own, "a").join(union, ["group", "token"]).groupBy("a", "n_a", "group", "least").agg(F.count("*").alias("shared"))
+    needed = F.ceil(3 * (F.col("n_a") + F.greatest(F.col("least"), F.ceil(3 * F.col("n_a") / 4))) / 7)
+    return store(held.where(F.col("shared") >= needed).select("a", "group"), "opened-by-sets")
+
+
 def _text() -> Column:
     return F.coalesce("text", F.lit("")).cast("binary")
 
@@ -269,7 +296,7 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     hubs = hubs.where(F.col("shared") * HUB_SHARE >= F.col("n") / 4)
     links = _links(hubs.select(F.col("node").alias("a"), F.col("hub").alias("b")), documents, sets)
     groups = components(links)
-    more = _links(_candidates(posts.drop("central"), groups), documents, sets)
+    more = _links(_candidates(posts.drop("central"), groups, documents, sets), documents, sets)
     if not more.isEmpty():
         groups = components(groups.select(F.col("node").alias("a"), F.col("group").alias("b")).unionByName(more))
 

@@ -40,29 +40,26 @@ KINDS = [*FORMS, ENTROPY]
 
 
 class CharacterClass(NamedTuple):
-    """Strings of a class, the window's length and the entropy (bits a character) a secret exceeds."""
+    """Runs of a class, what each must contain, the window's length and the entropy (bits a character) a secret exceeds."""
 
-    pattern: re.Pattern
+    runs: re.Pattern
+    contains: tuple[re.Pattern, ...]
     window: int
     limit: float
 
 
+_UPPER, _LOWER, _DIGIT, _LETTER = (re.compile(x) for x in ("[A-Z]", "[a-z]", "[0-9]", "[A-Za-z]"))
 CLASSES = [
-    CharacterClass(re.compile(r"(?=[^0-9]*[0-9])(?=[0-9]*[A-Fa-f])[0-9A-Fa-f]{24,}"), 24, 3.0),
-    CharacterClass(re.compile(r"(?=[^0-9]*[0-9])(?=[^A-Z]*[A-Z])(?=[^a-z]*[a-z])[A-Za-z0-9+/_=-]{20,}"), 20, 3.7),
-    CharacterClass(
-        re.compile(
-            r"(?<![a-z0-9])(?=[a-z]*[0-9])(?=[0-9]*[a-z])[a-z0-9]{20,}|(?<![A-Z0-9])(?=[A-Z]*[0-9])(?=[0-9]*[A-Z])[A-Z0-9]{20,}"
-        ),
-        20,
-        3.4,
-    ),
+    CharacterClass(re.compile(r"[0-9A-Fa-f]{24,}"), (_DIGIT, _LETTER), 24, 3.0),
+    CharacterClass(re.compile(r"[A-Za-z0-9+/_=-]{20,}"), (_DIGIT, _UPPER, _LOWER), 20, 3.7),
+    CharacterClass(re.compile(r"(?<![a-z0-9])[a-z0-9]{20,}|(?<![A-Z0-9])[A-Z0-9]{20,}"), (_DIGIT, _LETTER), 20, 3.4),
 ]
 ALLOWED = re.compile(r"www\.|@|^[.~]|example|(.)\1{7}", re.IGNORECASE | re.ASCII)
-# Base64 has slashes too, so a path is known by its parts: all are words, short numbers or single letters.
+# Base64 has slashes too, so a path is known by its parts: all are words, short numbers or single letters. Repeats
+# never give back what they took, and a part's kind is settled by its first characters, so a path is read once.
 PATH = re.compile(
-    r"(?=[^/]*/)(?:[/._-]|(?:[A-Z][a-z]+|[a-z]{2,})[0-9]{0,4}(?![0-9])|[A-Z]{2,}[0-9]{0,4}(?![A-Za-z0-9])"
-    r"|(?<![A-Za-z0-9])(?:[A-Za-z]?[0-9]{1,4}|[A-Za-z])(?![A-Za-z0-9]))+"
+    r"(?=[^/]*/)(?:[/._-]|(?:[A-Z][a-z]++|[a-z]{2,}+)[0-9]{0,4}+(?![0-9])|[A-Z]{2,}+[0-9]{0,4}+(?![A-Za-z0-9])"
+    r"|(?<![A-Za-z0-9])(?:[A-Za-z]?[0-9]{1,4}+|[A-Za-z])(?![A-Za-z0-9]))++"
 )
 _CANDIDATE = re.compile(r"[^\s\"'`,;:()<>\[\]{}|]{20,}")
 
@@ -91,16 +88,21 @@ def _spans(text: str | None) -> list[tuple[str, int, int]]:
         if kind == "assign" and ":" not in text and "=" not in text:
             continue
         spans += [(kind, *m.span()) for m in pattern.finditer(text) if len(m[group]) >= least]
-    known = list(spans)
+    taken = bytearray(len(text))
+    for _, start, end in spans:
+        taken[start:end] = b"\1" * (end - start)
     for candidate in _CANDIDATE.finditer(text):
         link = text.startswith("://", candidate.start() - 1) if candidate.start() else False
         if link or ALLOWED.search(candidate[0]) or PATH.fullmatch(candidate[0]):
             continue
-        for characters, window, limit in CLASSES:
-            for m in characters.finditer(text, *candidate.span()):
-                if all(m.end() <= a or b <= m.start() for _, a, b in known) and peak_entropy(m[0], window) > limit:
-                    spans.append((ENTROPY, *m.span()))
-                    known.append(spans[-1])
+        for runs, contains, window, limit in CLASSES:
+            for m in runs.finditer(text, *candidate.span()):
+                start, end = m.span()
+                if 1 in taken[start:end] or not all(x.search(m[0]) for x in contains):
+                    continue
+                if peak_entropy(m[0], window) > limit:
+                    spans.append((ENTROPY, start, end))
+                    taken[start:end] = b"\1" * (end - start)
     return sorted(spans, key=lambda s: (s[1], KINDS.index(s[0]), s[2]))
 
 
