@@ -13,11 +13,11 @@ documents that links connect. The join works on groups of similar documents:
    their hubs, and those that link form groups.
 4. The token-group matrix holds the union of each group's posted shingles. How many
    of a node's shingles lie in a union bounds its overlap with any member. The nodes
-   of the smaller of two groups are held against the larger one, never the reverse.
-   Where the bound allows a link, it is taken again over the union of all shingles,
-   and only groups that pass are opened. Their members are bounded one by one before
-   texts are compared. Members of a node's own group are left alone: they are
-   connected already.
+   of the smaller of two groups are held against the larger one, never the reverse,
+   and only groups whose bound allows a link are opened. Members of a small group are
+   bounded one by one before texts are compared. A large group is opened in blocks of
+   whole sets, each compared with a block of the nodes that ask, and one link is enough.
+   Members of a node's own group are left alone: they are connected already.
 
 No pair of different texts is given up: hubs and the order of shingles decide only
 how much is compared. A task holds single rows or running minima, never a whole
@@ -49,6 +49,9 @@ SIZE_STEP = 1.05
 HUB_SHARE = 10
 # Nodes to fetch texts of: up to this many are broadcast, more are joined by shuffle.
 BROADCAST_NODES = 1_000_000
+# Groups with more members are opened in blocks of sets of about so many shingles.
+FEW_MEMBERS = 16
+BLOCK_SHINGLES = 1 << 16
 MOST_SEEN = 1_000_000
 
 _random = np.random.default_rng(20)
@@ -117,6 +120,28 @@ def _linked(a: bytes, b: bytes) -> bool:
     return 100 * common >= 75 * (len(x) + len(y) - common)
 
 
+@F.udf(T.BinaryType())
+def _packed_set(text: bytes) -> bytes:
+    return shingles(text).tobytes()
+
+
+@F.udf(T.ArrayType(T.StructType().add("a", "long").add("b", "long")))
+def _links_between(asked: list, members: list) -> list[tuple[int, int]]:
+    """For each asked set, the first member whose set is similar enough."""
+    tokens = np.concatenate([np.frombuffer(m["set"], dtype=np.int64) for m in members])
+    sizes = np.array([len(m["set"]) // 8 for m in members])
+    starts = np.cumsum(sizes) - sizes
+    found = []
+    for row in asked:
+        own = np.frombuffer(row["set"], dtype=np.int64)
+        at = np.minimum(np.searchsorted(own, tokens), len(own) - 1)
+        common = np.add.reduceat((own[at] == tokens).astype(np.int64), starts)
+        linked = np.flatnonzero(100 * common >= 75 * (len(own) + sizes - common))
+        if len(linked):
+            found.append((row["node"], members[linked[0]]["node"]))
+    return found
+
+
 def _sets(documents: DataFrame) -> DataFrame:
     """``doc_id``, ``text_key``, ``node``, ``n_shingles`` and ``posted`` of each document.
 
@@ -235,8 +260,8 @@ def _able_to_link(posts: DataFrame) -> DataFrame:
     return store(posts.join(nodes, "node"), "able-posts")
 
 
-def _candidates(posts: DataFrame, groups: DataFrame, documents: DataFrame, sets: DataFrame) -> DataFrame:
-    """Pairs (a, b) of nodes in different groups that may link, by the token-group matrix."""
+def _links_across(posts: DataFrame, groups: DataFrame, documents: DataFrame, sets: DataFrame) -> DataFrame:
+    """Links (a, b) between nodes of different groups, enough to join all groups that links join."""
     posts = posts.join(groups, "node", "left").withColumn("group", F.coalesce("group", "node"))
     posts = store(posts.select("node", "n", "token", "group"), "grouped-posts")
     split = posts.groupBy("token").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low <> high")
@@ -258,25 +283,33 @@ def _candidates(posts: DataFrame, groups: DataFrame, documents: DataFrame, sets:
         .agg(F.count("*").alias("shared"), F.min("least").alias("least"), F.max("most").alias("most"))
         .where(_may_link(F.col("shared"), F.col("n_a"), F.col("least"), F.col("most")))
     )
-    opened = _opened_by_whole_sets(store(opened.select("a", "n_a", "group", "least"), "opened"), nodes, documents, sets)
+    opened = store(opened.join(sizes, "group").select("a", "group", "members"), "opened")
+    large = _links_in_blocks(opened.where(F.col("members") > FEW_MEMBERS).select("a", "group"), nodes, documents, sets)
     members = posts.select("token", "group", F.col("node").alias("b"), F.col("n").alias("n_b"))
-    pairs = queries.join(opened, "a").join(members, ["token", "group"]).groupBy("a", "n_a", "b", "n_b").agg(F.count("*").alias("shared"))
-    large, small = F.greatest("n_a", "n_b"), F.least("n_a", "n_b")
-    pairs = pairs.where((4 * small >= 3 * large) & _enough(F.col("shared"), large, small))
-    return pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+    few = opened.where(F.col("members") <= FEW_MEMBERS).select("a", "group")
+    pairs = queries.join(few, "a").join(members, ["token", "group"]).groupBy("a", "n_a", "b", "n_b").agg(F.count("*").alias("shared"))
+    larger, smaller = F.greatest("n_a", "n_b"), F.least("n_a", "n_b")
+    pairs = pairs.where((4 * smaller >= 3 * larger) & _enough(F.col("shared"), larger, smaller))
+    pairs = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+    return _links(pairs, documents, sets).unionByName(large)
+
+
+def _links_in_blocks(opened: DataFrame, nodes: DataFrame, documents: DataFrame, sets: DataFrame) -> DataFrame:
+    """Links (a, b) from nodes to members of large groups: one for each node and block of members, if there is any."""
+    members = nodes.join(opened.select("group").distinct(), "group").select("group", "node", "n")
+    asked = opened.join(nodes.select(F.col("node").alias("a"), "n"), "a").select("group", F.col("a").alias("node"), "n")
+    texts = _texts(documents, sets, members.select("node").unionByName(asked.select("node")))
+    whole = store(texts.select("node", _packed_set("text").alias("set")), "whole-sets")
 
+    def blocks(rows: DataFrame, name: str) -> DataFrame:
+        """Sets of a group, dealt into blocks of about BLOCK_SHINGLES shingles."""
+        number = rows.groupBy("group").agg(F.ceil(F.sum("n") / BLOCK_SHINGLES).alias("blocks"))
+        dealt = rows.join(number, "group").withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")))
+        dealt = dealt.join(whole, "node").groupBy("group", "block")
+        return dealt.agg(F.collect_list(F.struct("node", "set")).alias(name)).drop("block")
 
-def _opened_by_whole_sets(opened: DataFrame, nodes: DataFrame, documents: DataFrame, sets: DataFrame) -> DataFrame:
-    """Of the pairs (a, group), those where the union of all shingles of the group holds enough of a's for a link."""
-    asked = opened.select(F.col("a").alias("node")).distinct()
-    members = nodes.join(opened.select("group").distinct(), "group").select("node", "group")
-    texts = _texts(documents, sets, asked.unionByName(members.select("node")))
-    tokens = store(texts.select("node", F.explode(_tokens("text")).alias("token")), "whole-sets")
-    union = tokens.join(members, "node").select("group", "token").distinct()
-    own = tokens.select(F.col("node").alias("a"), "token")
-    held = opened.join(own, "a").join(union, ["group", "token"]).groupBy("a", "n_a", "group", "least").agg(F.count("*").alias("shared"))
-    needed = F.ceil(3 * (F.col("n_a") + F.greatest(F.col("least"), F.ceil(3 * F.col("n_a") / 4))) / 7)
-    return store(held.where(F.col("shared") >= needed).select("a", "group"), "opened-by-sets")
+    both = blocks(asked, "asked").join(blocks(members, "members"), "group")
+    return store(both.select(F.inline(_links_between("asked", "members"))), "links-in-blocks")
 
 
 def _text() -> Column:
@@ -296,7 +329,7 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     hubs = hubs.where(F.col("shared") * HUB_SHARE >= F.col("n") / 4)
     links = _links(hubs.select(F.col("node").alias("a"), F.col("hub").alias("b")), documents, sets)
     groups = components(links)
-    more = _links(_candidates(posts.drop("central"), groups, documents, sets), documents, sets)
+    more = _links_across(posts.drop("central"), groups, documents, sets)
     if not more.isEmpty():
         groups = components(groups.select(F.col("node").alias("a"), F.col("group").alias("b")).unionByName(more))
 
