@@ -127,7 +127,7 @@ def test_hard_negatives_equal_a_comparison_of_all_pairs(spark, size):
     rows = [(i, int(rng.integers(4)), v.tolist()) for i, v in enumerate(vectors)]
     odd = [(None, 1, rows[0][2]), (900, None, rows[0][2]), (910, 1, None), (920, 1, [None] * size), (930, 1, [1]), (940, 1, [])]
     df = spark.createDataFrame([(*r, "x") for r in rows + odd], "id bigint, label int, vector array<bigint>, score string")
-    found = [tuple(r) for r in hard_negatives.mine(df.repartition(3), F.col("id") % 10 == 0).collect()]
+    found = [tuple(r) for r in hard_negatives.mine(df.repartition(3), F.col("id") % 10 == 0, scale=1).collect()]
     assert len(found) == len(set(found)) and set(found) == plain_negatives(rows)
     assert hard_negatives.mine(df.limit(0), F.col("id") % 10 == 0).count() == 0
 

@@ -1,7 +1,7 @@
 """Hard negatives for contrastive training: rows of another label that score nearly as high as a positive.
 
-A row's score is the inner product of its vector with the anchor's, in whole
-numbers. An anchor's positives are the ``positives`` highest-scoring other rows of
+Components of a vector are first multiplied by ``scale`` and rounded down. A row's
+score is the inner product of its vector with the anchor's, in whole numbers. An anchor's positives are the ``positives`` highest-scoring other rows of
 its label. For each of them, the negatives are the ``negatives`` highest-scoring
 rows of other labels whose score is at least ``LEAST_PERCENT`` of the positive's
 and not above it. Ties go to the smaller id.
@@ -35,9 +35,11 @@ from trackerlake.llm.storage import share, store
 POSITIVES = 5
 NEGATIVES = 5
 LEAST_PERCENT = 80
+SCALE = 256
 ANCHORS_AT_ONCE = 20_000
 # Rows and anchors whose intervals a task holds at once.
-ROWS, ANCHORS = 4096, 256
+ROWS, ANCHORS = 2048, 256
+PAIRS = 1 << 16
 ANCHOR_BITS = 8
 
 
@@ -129,8 +131,11 @@ def _batches(batches: Iterator[pa.RecordBatch]) -> Iterator[Batch]:
             yield Batch(ids.to_numpy(), labels.to_numpy(), vectors, encode(vectors.astype(float)))
 
 
-def _scores(anchors: np.ndarray, vectors: np.ndarray) -> np.ndarray:
-    return np.einsum("ij,ij->i", anchors, vectors)
+def _scores(anchors: Batch, a: np.ndarray, rows: Batch, r: np.ndarray) -> np.ndarray:
+    """The scores of pairs of places, some at a time, since most rows of a block can be among them."""
+    parts = range(0, len(a), PAIRS)
+    scores = [np.einsum("ij,ij->i", anchors.vectors[a[i : i + PAIRS]], rows.vectors[r[i : i + PAIRS]]) for i in parts]
+    return np.concatenate([np.empty(0, dtype=np.int64), *scores])
 
 
 def find_positives(batches: Iterator[Batch], anchors: Batch, depth: int) -> np.ndarray:
@@ -142,7 +147,7 @@ def find_positives(batches: Iterator[Batch], anchors: Batch, depth: int) -> np.n
             _, high = score_intervals(anchors.vectors[part].astype(float), rows.codes)
             may = (anchors.labels[part, None] == rows.labels) & (anchors.ids[part, None] != rows.ids)
             a, r = np.nonzero(may & (high >= best.least[part, None]))
-            best.offer(a + at, _scores(anchors.vectors[a + at], rows.vectors[r]), rows.ids[r])
+            best.offer(a + at, _scores(anchors, a + at, rows, r), rows.ids[r])
     return best.rows
 
 
@@ -157,7 +162,7 @@ def find_negatives(batches: Iterator[Batch], anchors: Batch, positives: np.ndarr
             least = np.maximum(best.least[at : at + ANCHORS], floor[at : at + ANCHORS])
             may = (anchors.labels[owner][:, None] != rows.labels) & (low <= score[:, None]) & (high >= least[:, None])
             p, r = np.nonzero(may)
-            scores = _scores(anchors.vectors[owner[p]], rows.vectors[r])
+            scores = _scores(anchors, owner[p], rows, r)
             fits = (floor[p + at] <= scores) & (scores <= score[p])
             best.offer(p[fits] + at, scores[fits], rows.ids[r[fits]])
     return best.rows
@@ -177,14 +182,18 @@ def _usable(rows: DataFrame) -> DataFrame:
     return rows.where(F.size("vector") == (sizes["size"] if sizes else 0)).where(F.size("vector") > 0)
 
 
-def mine(vectors: DataFrame, is_anchor: Column, positives: int = POSITIVES, negatives: int = NEGATIVES) -> DataFrame:
+def mine(
+    vectors: DataFrame, is_anchor: Column, scale: int = SCALE, positives: int = POSITIVES, negatives: int = NEGATIVES
+) -> DataFrame:
     """Columns ``anchor_id``, ``positive_id``, ``rank``, ``negative_id``, ``positive_score`` and ``negative_score``.
 
-    ``vectors`` has ``id`` (bigint), ``label`` (int) and ``vector`` (whole numbers); ``is_anchor`` is a condition on them.
+    ``vectors`` has ``id`` (bigint), ``label`` (int) and ``vector`` (numbers); ``is_anchor`` is a condition on them.
     Anchors are sent to the tasks ANCHORS_AT_ONCE at a time.
     """
     spark = vectors.sparkSession
-    rows = store(_usable(vectors.select("id", "label", F.col("vector").cast("array<bigint>").alias("vector"), is_anchor.alias("anchor"))), "vectors")
+    rows = _usable(vectors.select("id", "label", F.col("vector").cast("array<double>").alias("vector"), is_anchor.alias("anchor")))
+    whole = F.transform("vector", lambda x: F.floor(scale * x))
+    rows = store(rows.withColumn("vector", whole), "vectors")
     dealt = rows.select("id", "label", "vector")
     if dealt.rdd.getNumPartitions() < spark.sparkContext.defaultParallelism:
         dealt = dealt.repartition(spark.sparkContext.defaultParallelism)

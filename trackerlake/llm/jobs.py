@@ -1,6 +1,5 @@
 """The corpus operators over whole tables: functions of (spark, tables_dir), where
-``tables_dir`` holds ``documents.parquet``, ``labels.parquet``, ``pages.parquet``, ``benchmark.parquet`` and
-``embeddings.parquet``."""
+``tables_dir`` holds ``documents.parquet``, ``labels.parquet``, ``pages.parquet`` and ``benchmark.parquet``."""
 
 from __future__ import annotations
 
@@ -9,7 +8,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trackerlake.llm import byte_bpe, hard_negatives, language_id, license_notices, main_text, multiset_fingerprint
+from trackerlake.llm import byte_bpe, language_id, license_notices, main_text, multiset_fingerprint
 from trackerlake.llm import near_duplicates, quality_divergence, ranked_search, repeated_passages, secret_spans
 from trackerlake.llm import site_quality, source_mix
 from trackerlake.llm.storage import store
@@ -109,19 +108,3 @@ def passage_removals(spark: SparkSession, tables_dir: str) -> DataFrame:
 def search_results(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The best documents for the text of every benchmark item."""
     return ranked_search.search(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))
-
-
-def mined_negatives(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Hard negatives of every hundredth vector.
-
-    Every seventh vector is given the next label, which stands for labels that are wrong or close.
-    """
-    rows = read_table(spark, tables_dir, "embeddings")
-    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
-    finite = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) != float("inf")))
-    vectors = rows.where(finite).select(
-        F.col("vec_id").alias("id"),
-        label.alias("label"),
-        F.transform("embedding", lambda x: F.floor(256 * x.cast("double"))).alias("vector"),
-    )
-    return hard_negatives.mine(vectors, F.col("id") % 100 == 0)
