@@ -5,10 +5,9 @@ not seen is looked up by its character n-grams, longest first; the first length
 at which any n-gram is known scores the word by their mean log frequency. The
 word scores of a text add up, and its language is the one with the highest sum.
 
-Training uses at most ``per_language`` documents of each of the ``max_languages``
-most frequent languages, and the model keeps the ``table_rows`` most frequent
-(language, word) and (language, n-gram) counts, so that it fits every task at any
-corpus size. Prediction reads whole texts. A null text or one without a letter
+Training uses at most ``per_language`` documents of each language, and the model keeps
+an equal share of ``table_rows`` words and n-grams for each, the most frequent ones,
+so that it fits every task at any corpus size and rare languages keep their words. Prediction reads whole texts. A null text or one without a letter
 is ``und`` with score 0; so is every text when there was nothing to learn from.
 """
 
@@ -19,15 +18,16 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from trackerlake.llm.storage import share
+from trackerlake.llm.storage import share, store
 
 UNKNOWN = "und"
 LONGEST_GRAM = 5
 SMOOTHING = 0.5
 MEMO_WORDS = 300_000
+LEAST_ROWS, MOST_CELLS = 50, 40_000_000
 _WORD = re.compile(r"[^\W\d_]+")
 
 
@@ -64,7 +64,11 @@ class WordScores(dict):
         return row
 
     def predict(self, text: str | None) -> tuple[str, float]:
-        words = [w for w in _WORD.findall((text or "").lower()) if w.isalpha()]
+        found = _WORD.findall((text or "").lower())
+        words = [w for w in found if w.isalpha()]
+        if len(words) < len(found):  # signs such as a raised two stand in words too
+            letters = ("".join(c if c.isalpha() else " " for c in w) for w in found if not w.isalpha())
+            words += " ".join(letters).split()
         if not words or not self.model.languages:
             return UNKNOWN, 0.0
         if len(self) > MEMO_WORDS:
@@ -76,7 +80,10 @@ class WordScores(dict):
 
 
 def _log_frequencies(counts: DataFrame, key: str, languages: list[str], table_rows: int) -> dict[str, np.ndarray]:
-    top = counts.orderBy(F.desc("n"), "lang", key).limit(table_rows).toPandas()
+    # The table has a column for each language too, so a share falls with the square of their number.
+    share_of_one = max(LEAST_ROWS, min(table_rows // len(languages), MOST_CELLS // len(languages) ** 2))
+    rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), key))
+    top = counts.withColumn("rank", rank).where(F.col("rank") <= share_of_one).select("lang", key, "n").toPandas()
     if top.empty:
         return {}
     codes, keys = pd.factorize(top[key])
@@ -87,22 +94,22 @@ def _log_frequencies(counts: DataFrame, key: str, languages: list[str], table_ro
 
 
 def learn(
-    labelled: DataFrame, per_language: int = 2000, max_languages: int = 200, table_rows: int = 200_000, seed: int = 1
+    labelled: DataFrame, per_language: int = 2000, table_rows: int = 200_000, seed: int = 1
 ) -> LanguageModel:
     """Learn from rows of (text, lang); rows without either are left out."""
     labelled = labelled.select("text", "lang").dropna()
-    sizes = labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(max_languages).collect()
+    sizes = labelled.groupBy("lang").count().collect()
     languages = sorted(row["lang"] for row in sizes)
     if not languages:
         return LanguageModel([], {}, {})
     shares = {row["lang"]: min(1.0, per_language / row["count"]) for row in sizes}
-    words = (
+    words = store(
         labelled.sampleBy("lang", shares, seed)
         .select("lang", F.explode(F.split(F.lower("text"), r"\P{L}+")).alias("word"))
         .where("word <> ''")
         .groupBy("lang", "word")
-        .agg(F.count("*").alias("n"))
-        .persist()
+        .agg(F.count("*").alias("n")),
+        "language-words",
     )
     padded = F.concat(F.lit(" "), "word", F.lit(" "))
     grams = F.flatten(
@@ -116,13 +123,11 @@ def learn(
     gram_counts = (
         words.select("lang", "n", F.explode(grams).alias("gram")).groupBy("lang", "gram").agg(F.sum("n").alias("n"))
     )
-    model = LanguageModel(
+    return LanguageModel(
         languages,
         _log_frequencies(words, "word", languages, table_rows),
         _log_frequencies(gram_counts, "gram", languages, table_rows),
     )
-    words.unpersist()
-    return model
 
 
 def identify(spark: SparkSession, model: LanguageModel, text: Column) -> Column:

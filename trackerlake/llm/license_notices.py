@@ -38,6 +38,7 @@ NOTICES = {
     "all rights reserved": "reserved",
 }
 CHARS_PER_ERROR = 10
+EXACT_BELOW = 5
 
 # Bytes of words: ASCII letters in lower case, digits and non-ASCII; all others become spaces.
 _WORD_BYTES = bytes(
@@ -59,7 +60,9 @@ def _notice(phrase: str, label: str) -> Notice:
     errors = max(1, len(phrase) // CHARS_PER_ERROR)
     cuts = [round(i * len(phrase) / (errors + 1)) for i in range(errors + 2)]
     seeds = [(a, phrase[a:b].encode()) for a, b in zip(cuts, cuts[1:], strict=False)]
-    pattern = rf"(?be)(?<= )(?:{phrase}){{e<={errors}}}(?= )".encode()
+    # A short first word is another word with an error in it, so it must stand as it is.
+    first = phrase.split()[0] if len(phrase.split()[0]) < EXACT_BELOW else ""
+    pattern = rf"(?be)(?<= ){first}(?:{phrase[len(first):]}){{e<={errors}}}(?= )".encode()
     return Notice(phrase.encode(), label, seeds, regex.compile(pattern))
 
 

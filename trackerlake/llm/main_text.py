@@ -5,7 +5,8 @@ headers, footers, sidebars, notices, adverts, forms and comments are emptied
 and leave a gap. The text lengths are then summed over a sliding window of
 lines: where the sum rises from zero is a surge point, where it falls back to
 zero a dive point. The lines between the two are kept, short ones included. On
-a page with an ``article`` or ``main`` element only text inside it has length.
+a page with an ``article`` or ``main`` element only text inside it counts, with a
+headline right before it.
 On other pages link text has none, and a stretch counts if it lies in the same
 element as the longest one or holds a good part of that one's text.
 
@@ -202,6 +203,10 @@ def _main_text(html: str | None) -> str:
             lines.append((i, text, length))
     inside = [bool(text) and page.elements[i].inside for i, text, _ in lines]
     if any(inside):
+        first = inside.index(True)
+        if first and lines[first - 1][1] and page.elements[lines[first - 1][0]].tag == "h1":
+            inside[first - 1] = True  # the headline right before the article
+        lines = [(i, text if x else "", length) for (i, text, length), x in zip(lines, inside, strict=True)]
         kept = _stretches([len(text) if x else 0 for (_, text, _), x in zip(lines, inside, strict=True)])
     else:
         lengths = [length for _, _, length in lines]

@@ -1,11 +1,11 @@
 """Fingerprints of documents that do not depend on the order of their paragraphs.
 
-Every paragraph is hashed to a wide vector of plus and minus ones, one sentence
-at a time, and the vectors are added lane by lane modulo a power of two. The sum
-is the fingerprint. A paragraph is inserted by adding its vector and deleted by
+Every paragraph is hashed to a wide vector, and the vectors are added lane by lane
+modulo a power of two. The sum is the fingerprint. Most lanes hold plus and minus
+ones that are hashed one sentence at a time. A paragraph is inserted by adding its vector and deleted by
 subtracting it, so an edited document is fingerprinted from what changed alone.
 Two documents with the same paragraphs in any order have equal fingerprints. The
-squared distance of two fingerprints estimates how many sentences only one of
+squared distance of these lanes estimates how many sentences only one of
 them has, which gives their likeness: 1 for equal documents, near 0 for unrelated.
 
 Empty lines do not count. A null or empty text has the zero vector.
@@ -27,28 +27,32 @@ from pyspark.sql import types as T
 from trackerlake.llm.storage import share
 
 LANES = 256
+WIDE_LANES = 16  # of the whole paragraph, 32 bits each
 ROWS_PER_RANGE = 50_000
 _SENTENCE_END = re.compile(r"(?<=[.!?])\s+|\n")
 
 
 def paragraph_sum(text: str) -> np.ndarray:
-    """The sum of the vectors of all paragraphs, modulo 2**16 in each lane."""
+    """The sum of the vectors of all paragraphs, modulo 2**32 in each lane; the first WIDE_LANES are of whole paragraphs."""
+    lines = [line for line in map(str.strip, text.split("\n")) if line]
+    wide = np.frombuffer(b"".join(hashlib.blake2b(line.encode()).digest() for line in lines), dtype="<u4")
+    wide = wide.reshape(-1, WIDE_LANES).sum(axis=0, dtype=np.uint32)
     # Without white space around it, a sentence counts alike in the whole text and in a part that begins at its line.
     sentences = [s for s in map(str.strip, _SENTENCE_END.split(text)) if s]
     digests = b"".join(hashlib.blake2b(s.encode(), digest_size=LANES // 8).digest() for s in sentences)
     bits = np.unpackbits(np.frombuffer(digests, dtype=np.uint8)).reshape(-1, LANES)
-    return (2 * bits.sum(axis=0, dtype=np.int64) - len(sentences)).astype(np.uint16)
+    return np.concatenate([wide, (2 * bits.sum(axis=0, dtype=np.int64) - len(sentences)).astype(np.uint32)])
 
 
 def likeness(a: np.ndarray, b: np.ndarray) -> float:
     """Estimated share, from 0 to 1, of sentences that two documents have in common."""
-    squares = lambda v: float((v.astype(np.uint16).view(np.int16).astype(np.int64) ** 2).sum())
+    squares = lambda v: float((v[WIDE_LANES:].view(np.int32).astype(np.float64) ** 2).sum())
     size = squares(a) + squares(b)
     return max(0.0, 1 - squares(a - b) / size) if size else 1.0
 
 
 def packed(vector: np.ndarray) -> str:
-    return base64.b64encode(vector.astype("<u2").tobytes()).decode()
+    return base64.b64encode(vector.astype("<u4").tobytes()).decode()
 
 
 def with_next_text(documents: DataFrame) -> DataFrame:

@@ -33,10 +33,9 @@ CLASSES = {
     "symbol": f"[{SYMBOLS}]+",
     "digit": r"\p{N}+",
 }
-# The most common words of a language are short ones.
 COMMON_WORDS = 8
-LONGEST_COMMON_WORD = 4
-MAX_LANGUAGES = 500
+# References of up to this many languages are broadcast; more are joined by shuffle.
+BROADCAST_LANGUAGES = 10_000
 WINDOW = 5
 
 MIN_WORDS = 10
@@ -94,14 +93,13 @@ def language_references(documents: DataFrame) -> DataFrame:
     )
     words = store(
         texts.select("lang", F.explode(words).alias("word"))
-        .where(F.length("word") <= LONGEST_COMMON_WORD)
         .groupBy("lang", "word")
         .agg(F.count("*").alias("n")),
         "reference-words",
     )
     all_classes = classes.groupBy().agg(*(F.sum(c).alias(c) for c in sums))
     all_words = words.groupBy("word").agg(F.sum("n").alias("n"))
-    known = classes.where("lang is not null").orderBy(F.desc("n_words"), "lang").limit(MAX_LANGUAGES)
+    known = classes.where("lang is not null")
     none = F.lit(None).cast("string").alias("lang")
     classes = known.unionByName(all_classes.select(none, "*"))
     words = words.where("lang is not null").unionByName(all_words.select(none, "*"))
@@ -153,16 +151,13 @@ def _repeated_words(df: DataFrame) -> DataFrame:
 
 
 def judge(documents: DataFrame, references: DataFrame) -> DataFrame:
-    """Counts, distances and verdict of each (doc_id, text, lang).
-
-    ``references`` has at most MAX_LANGUAGES + 1 short rows and is broadcast.
-    """
-    refs = F.broadcast(references.select(F.col("lang").alias("ref_lang"), "class_shares", "common", "common_shares"))
-    known = references.select("lang").dropna()
-    known = [row["lang"] for row in known.collect()]
-    lang = F.when(F.col("lang").isin(known), F.col("lang"))
-    df = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), lang.alias("lang"))
-    df = df.join(refs, F.col("lang").eqNullSafe(F.col("ref_lang")), "left")
+    """Counts, distances and verdict of each (doc_id, text, lang). Languages without a reference are compared with all documents."""
+    parts = ["class_shares", "common", "common_shares"]
+    refs = references.where("lang is not null").select("lang", F.struct(*parts).alias("own"))
+    refs = F.broadcast(refs) if refs.count() <= BROADCAST_LANGUAGES else refs
+    overall = references.where("lang is null").select(F.struct(*parts).alias("overall"))
+    df = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), "lang").join(refs, "lang", "left")
+    df = df.join(F.broadcast(overall), F.lit(True), "left").select("doc_id", "text", F.coalesce("own", "overall").alias("ref")).select("doc_id", "text", "ref.*")
     df = class_counts(df).withColumn("words", words_of(F.col("text"))).withColumn("n_words", F.size("words"))
     lines = F.filter(F.split("text", "\n"), lambda x: F.regexp_like(x, F.lit(r"[^\x20\x09-\x0D]")))
     df = df.withColumn("lines", lines).withColumn("n_dup_lines", F.size("lines") - F.size(F.array_distinct("lines")))
