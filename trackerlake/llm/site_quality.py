@@ -18,7 +18,6 @@ import math
 from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -67,9 +66,10 @@ def repetition(text: str) -> tuple[float, float]:
     return few, float(repeated.mean())
 
 
-@F.pandas_udf(T.ArrayType(T.DoubleType()))
-def _repetition(texts: pd.Series) -> pd.Series:
-    return pd.Series([repetition(text) for text in texts], dtype=object)
+# A plain function gets a hundred rows at a time, which keeps few long texts in memory.
+@F.udf(T.ArrayType(T.DoubleType()))
+def _repetition(text: str) -> list[float]:
+    return list(repetition(text))
 
 
 def _measured(documents: DataFrame, host: Column, path: Column) -> DataFrame:
