@@ -82,27 +82,23 @@ def language_references(documents: DataFrame) -> DataFrame:
     """One row a language (and one for all documents, named by null): shares of character classes,
     the most common words and their shares of all words."""
     texts = documents.select("lang", F.coalesce("text", F.lit("")).alias("text"))
-    sums = [*CLASS_COLUMNS, "n_words"]
-    words = words_of(F.lower("text"))
     classes = store(
-        class_counts(texts)
-        .withColumn("n_words", F.size(words))
-        .groupBy("lang")
-        .agg(*(F.sum(c).cast("double").alias(c) for c in sums)),
+        class_counts(texts).groupBy("lang").agg(*(F.sum(c).cast("double").alias(c) for c in CLASS_COLUMNS)),
         "reference-classes",
     )
     words = store(
-        texts.select("lang", F.explode(words).alias("word"))
+        texts.select("lang", F.explode(words_of(F.lower("text"))).alias("word"))
         .groupBy("lang", "word")
         .agg(F.count("*").alias("n")),
         "reference-words",
     )
-    all_classes = classes.groupBy().agg(*(F.sum(c).alias(c) for c in sums))
+    all_classes = classes.groupBy().agg(*(F.sum(c).alias(c) for c in CLASS_COLUMNS))
     all_words = words.groupBy("word").agg(F.sum("n").alias("n"))
     known = classes.where("lang is not null")
     none = F.lit(None).cast("string").alias("lang")
     classes = known.unionByName(all_classes.select(none, "*"))
     words = words.where("lang is not null").unionByName(all_words.select(none, "*"))
+    totals = words.groupBy("lang").agg(F.sum("n").alias("n_words"))
     rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), "word"))
     top = (
         words.withColumn("rank", rank).where(F.col("rank") <= COMMON_WORDS)
@@ -111,6 +107,7 @@ def language_references(documents: DataFrame) -> DataFrame:
     return (
         classes.alias("c")
         .join(top.alias("w"), F.col("c.lang").eqNullSafe(F.col("w.lang")), "left")
+        .join(totals.alias("t"), F.col("c.lang").eqNullSafe(F.col("t.lang")), "left")
         .select(
             "c.lang",
             _shares(F.array(*(F.col(c) for c in CLASS_COLUMNS))).alias("class_shares"),
