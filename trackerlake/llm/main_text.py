@@ -16,6 +16,7 @@ A null or empty page, or one without text, gives an empty text.
 from __future__ import annotations
 
 import re
+from html import unescape
 from html.parser import HTMLParser
 from typing import NamedTuple
 
@@ -69,9 +70,21 @@ class _Page(HTMLParser):
         self.elements = [_Element("", 0, False, False, False, False)]
         self.lines: list[tuple[int, str | None, int]] = []
         self.open = [0]
+        # Places in ``open`` by tag, and of all blocks, so that no end tag searches through open elements.
+        self.places: dict[str, list[int]] = {}
+        self.blocks = [0]
         self.text: list[str] = []
         self.linked = 0
         self.links = 0
+        self.open_comment = 0  # length of the rest of the page known to end no comment
+
+    def parse_comment(self, i: int, report: bool = True) -> int:
+        """The end of the comment at ``i``, or -1; the rest of a page is searched in vain only once."""
+        rest = len(self.rawdata) - i
+        end = -1 if rest <= self.open_comment else super().parse_comment(i, report)
+        if end < 0:
+            self.open_comment = max(self.open_comment, rest)
+        return end
 
     def end_line(self) -> None:
         line = " ".join("".join(self.text).split())
@@ -101,6 +114,9 @@ class _Page(HTMLParser):
             self.end_line()
         readers = above.readers or (marked and any(map(READERS.search, names)))
         self.elements.append(_Element(tag, self.open[-1], above.inside or main, above.code or tag in CODE, drops, readers))
+        self.places.setdefault(tag, []).append(len(self.open))
+        if tag in BLOCKS:
+            self.blocks.append(len(self.open))
         self.open.append(len(self.elements) - 1)
         if drops:
             self.lines.append((self.open[-1], None, 0))
@@ -110,31 +126,29 @@ class _Page(HTMLParser):
         """A head without an end tag ends where the body begins."""
         tags = [self.elements[i].tag for i in self.open[1:4]] if always else [self.elements[self.open[-1]].tag]
         if "head" in tags:
-            self.close_from(next(k for k, i in enumerate(self.open) if self.elements[i].tag == "head"))
+            self.close_from(self.places["head"][0])
 
     def close_from(self, k: int) -> None:
         if any(self.elements[i].drops for i in self.open[k:]):
             self.end_line()
-        self.links -= sum(self.elements[i].tag == "a" for i in self.open[k:])
+        for i in self.open[k:]:
+            self.places[self.elements[i].tag].pop()
+            self.links -= self.elements[i].tag == "a"
         del self.open[k:]
+        while self.blocks[-1] >= k:
+            self.blocks.pop()
 
     def close_open(self, tag: str) -> None:
         """An element of this kind ends where the next one begins."""
-        for k in range(len(self.open) - 1, 0, -1):
-            name = self.elements[self.open[k]].tag
-            if name == tag:
-                self.close_from(k)
-                return
-            if name in BLOCKS:
-                return
+        places = self.places.get(tag)
+        if places and places[-1] >= self.blocks[-1]:
+            self.close_from(places[-1])
 
     def handle_endtag(self, tag: str) -> None:
         if tag in BLOCKS:
             self.end_line()
-        for k in range(len(self.open) - 1, 0, -1):
-            if self.elements[self.open[k]].tag == tag:
-                self.close_from(k)
-                return
+        if places := self.places.get(tag):
+            self.close_from(places[-1])
 
     def handle_data(self, data: str) -> None:
         if data.strip():
@@ -191,8 +205,12 @@ def _stretches(lengths: list[int]) -> list[tuple[int, int]]:
 
 def _main_text(html: str | None) -> str:
     page = _Page()
-    page.feed(html or "")
+    # After the last ">" no tag ends, so that part is text; the parser would look for the end of each tag in it.
+    html = html or ""
+    end = html.rfind(">") + 1
+    page.feed(html[:end])
     page.close()
+    page.handle_data(unescape(html[end:]))
     page.end_line()
     dropped = page.dropped()
     lines: list[tuple[int, str, int]] = []
