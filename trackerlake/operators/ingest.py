@@ -92,14 +92,20 @@ def raw_field_profile(pages: DataFrame) -> DataFrame:
 
 def page_landing_audit(pages: DataFrame, counted: DataFrame) -> DataFrame:
     """Per delivery: landings, duplicates, late arrivals, error and empty pages, records, clean end."""
+    elements = parse_page("payload")
+    return landing_audit(pages, counted.select(
+        *PAGE_KEY, elements.isNotNull().alias("is_array"), F.size(elements).alias("elements")))
+
+
+def landing_audit(pages: DataFrame, status: DataFrame) -> DataFrame:
+    """The audit of ``page_landing_audit`` from the ``page_status`` of pages that are parsed already."""
     landed = pages.groupBy(*DELIVERY_KEY).agg(
         F.count("*").alias("pages_landed"),
         (F.count("*") - F.count_distinct("page_no")).alias("duplicate_landings"),
         F.count_if(F.col("landed_at") > F.col("fetched_at") + F.expr("INTERVAL 24 HOURS")).alias("late_pages"),
         F.max("page_no").alias("last_page_no"),
     )
-    n = F.size(parse_page("payload"))
-    per_page = counted.select(*DELIVERY_KEY, "page_no", F.when(parse_page("payload").isNotNull(), n).alias("n"))
+    per_page = status.select(*DELIVERY_KEY, "page_no", F.when(F.col("is_array"), F.col("elements")).alias("n"))
     content = per_page.groupBy(*DELIVERY_KEY).agg(
         F.count_if(F.col("n").isNull()).alias("non_array_pages"),
         F.count_if(F.col("n") == 0).alias("empty_pages"),

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from trackerlake.functions.raw_records import flatten
 from trackerlake.operators import ingest as I
 from trackerlake.plans import common as C
 from trackerlake.schemas import ISSUE_COLUMNS
@@ -16,15 +18,20 @@ def issue_page_ingest(spark: SparkSession, tables_dir: str, quarantine_dir: str
 
     The rejected elements (page, position, reason) and the per-delivery page audit,
     which counts pages that are not arrays, are written to ``quarantine_dir``, by
-    default a new folder under the checkpoint folder.
+    default a new folder under the checkpoint folder. Pages are parsed once: all three
+    come from a table of the flattened elements.
     """
     quarantine_dir = quarantine_dir or new_run_dir(spark, "quarantine")
     landed = C.pages(spark, tables_dir)
-    counted = counted_pages(landed)
-    checked = I.checked_records(counted)
-    I.rejected_records(checked).write.mode("overwrite").parquet(f"{quarantine_dir}/rejected")
-    I.page_landing_audit(landed, counted).write.mode("overwrite").parquet(f"{quarantine_dir}/deliveries")
-    return I.accepted_records(checked).select(*PAGE_KEY, "position", *ISSUE_COLUMNS)
+    entries = I.checked_entries(page_entries(counted_pages(landed)))
+    flat = entries.select(*PAGE_KEY, "landed_at", "page_id", "is_array", "position", "reason", *flatten(F.col("rec")))
+    path = f"{new_run_dir(spark, 'ingest')}/elements"
+    flat.write.parquet(path)
+    parsed = spark.read.schema(flat.schema).parquet(path)
+    I.rejected_records(parsed).write.mode("overwrite").parquet(f"{quarantine_dir}/rejected")
+    I.landing_audit(landed, I.page_status(parsed)).write.mode("overwrite").parquet(f"{quarantine_dir}/deliveries")
+    accepted = parsed.where(F.col("position").isNotNull() & F.col("reason").isNull())
+    return accepted.select(*PAGE_KEY, "position", *ISSUE_COLUMNS)
 
 
 def reject_reasons_report(spark: SparkSession, tables_dir: str) -> DataFrame:
