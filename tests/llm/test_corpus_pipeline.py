@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from trackerlake.llm.storage import TEXTS_AT_ONCE, hold_few_texts
 
 WORDS = "river stone lamp garden winter cloud bridge copper valley engine paper signal harbor meadow".split()
 # Columns that a stage might use for itself are among those that documents may bring along.
@@ -86,3 +87,17 @@ def test_tokens_of_what_all_stages_keep(spark, folder):
     ids = {r.doc_id for r in rows}
     assert all(len(r.ids) == 4 * r.n_tokens > 0 for r in rows)
     assert len(ids) > 20 and ids <= {None, *range(40), 62}
+
+
+def test_texts_are_read_in_batches_that_fit_them(spark):
+    records, columns = "spark.sql.execution.arrow.maxRecordsPerBatch", "spark.sql.parquet.columnarReaderBatchSize"
+    before = {name: spark.conf.get(name) for name in (records, columns)}
+    try:
+        for set_to, held in (("10000", TEXTS_AT_ONCE[records]), ("0", TEXTS_AT_ONCE[records]), ("7", 7)):
+            spark.conf.set(records, set_to)
+            hold_few_texts(spark)
+            assert int(spark.conf.get(records)) == held
+        assert int(spark.conf.get(columns)) <= TEXTS_AT_ONCE[columns]
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)

@@ -13,6 +13,9 @@ from trackerlake.session import new_run_dir
 
 Model = TypeVar("Model")
 
+# Rows that Parquet readers and Python functions take at once; Spark's own settings fit short rows.
+TEXTS_AT_ONCE = {"spark.sql.parquet.columnarReaderBatchSize": 512, "spark.sql.execution.arrow.maxRecordsPerBatch": 1000}
+
 
 def share(spark: SparkSession, model: Model) -> Callable[[], Model]:
     """Broadcast a model of bounded size; tasks call the result to get it, and unpack it once."""
@@ -37,3 +40,13 @@ def store(df: DataFrame, name: str) -> DataFrame:
     path = new_run_dir(spark, name)
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def hold_few_texts(spark: SparkSession) -> None:
+    """Set the session to read whole texts, and hand them to Python, in batches that fit long rows.
+
+    A task holds each batch in memory as a whole. Smaller settings stay as they are.
+    """
+    for setting, most in TEXTS_AT_ONCE.items():
+        if not 0 < int(spark.conf.get(setting)) <= most:
+            spark.conf.set(setting, most)
