@@ -6,6 +6,7 @@ import os
 import random
 import re
 import time
+from collections import Counter
 
 import pytest
 import regex
@@ -274,6 +275,31 @@ def test_every_stretch_of_the_mix_is_close_to_the_weights(spark, monkeypatch):
     assert before != after and all(after[i] == (3 * 20 if i % 3 == 0 else 0) for i in after)
 
 
+def test_slots_take_the_blocks_of_their_source_in_turn(spark, monkeypatch):
+    monkeypatch.setattr(source_mix, "MOST_SLOTS", 60)
+    rows = [(i, prose(i, 5 + i % 9), "abc"[i % 2 + (i == 7)]) for i in range(60)] + [(3, prose(3, 8), "b"), (70, None, "a")]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, source string")
+    filled = source_mix._filled(docs).collect()
+    block = sum(len((text or "").split()) for _, text, _ in rows) // 60
+    taken = Counter()
+    for source in range(3):
+        own = [r for r in filled if r.source_no == source]
+        places = sorted({(r.before, r.size, r.doc_id) for r in own if r.size})
+        words = [doc_id for _, size, doc_id in places for _ in range(size)]
+        for k, slot in enumerate(sorted({r.slot for r in own} - {None})):
+            here = Counter((words * 3)[k * block : (k + 1) * block])
+            held = Counter()
+            for r in own:
+                if r.slot == slot:
+                    held[r.doc_id] += r.words
+            assert +held == here
+            taken += here
+    given = Counter()
+    for r in source_mix.mix(docs).collect():
+        given[r.doc_id] += r.taken
+    assert block > 1 and +given == taken
+
+
 def test_secrets(spark):
     key = "Zq8Lr3Xw9Tn2Vb7Kp4Md6"
     texts = [f"Api_Key = 'abcd1234' then {key}", "token=short", None, "see https://example.org/" + key, "AKIA" + "Q1" * 8, "0f" * 20]

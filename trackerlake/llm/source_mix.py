@@ -31,6 +31,7 @@ MOST_SLOTS = 1_000_000
 MOST_REPEATS = 3
 WEIGHTS = (1, 2, 3)
 SLOTS_PER_GROUP = 1 << 16
+DOCUMENT = ["source_no", "part", "nth"]
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)  # the golden ratio's fraction, in units of 2**-64
 
 
@@ -99,7 +100,7 @@ def schedule(spark: SparkSession, sources: list[Source]) -> Slots:
 
 
 def _laid_out(documents: DataFrame) -> tuple[DataFrame, Slots]:
-    """Each document's place in its source (``before``) and the words that the slots take of the source (``given``).
+    """Each document with its place in its source (``before``), and the slots of the mix.
 
     One row for each source is held on the driver.
     """
@@ -108,25 +109,40 @@ def _laid_out(documents: DataFrame) -> tuple[DataFrame, Slots]:
     sums = {row["source"]: row["size"] for row in sized.groupBy("source").agg(F.sum("size").alias("size")).collect()}
     names = sorted(sums, key=lambda name: (name is None, name or ""))
     sources = [Source(name, sums[name], goal) for name, goal in zip(names, targets([sums[name] for name in names]), strict=True)]
-    slots = schedule(spark, sources)
-    dealt = {row["source_no"]: row["count"] for row in slots.table.groupBy("source_no").count().collect()}
-    given = [min(dealt.get(no, 0) * slots.block, MOST_REPEATS * source.size) for no, source in enumerate(sources)]
     table = spark.createDataFrame(
-        [(no, *source, words) for no, (source, words) in enumerate(zip(sources, given, strict=True))],
-        "source_no int, name string, source_size bigint, target double, given bigint",
+        [(no, *source) for no, source in enumerate(sources)], "source_no int, name string, source_size bigint, target double"
     )
     df = sized.join(table, F.col("source").eqNullSafe(F.col("name"))).drop("source", "name")
     # A place in the shuffled order: 31 bits of a hash, of which the first ten choose the group.
     df = df.withColumn("place", F.xxhash64("doc_id", "size").bitwiseAND(2**31 - 1))
-    return _before(df, "source_no", F.shiftright("place", 21), [F.col("place"), F.col("doc_id"), F.col("size")], "size"), slots
+    df = _before(df, "source_no", F.shiftright("place", 21), [F.col("place"), F.col("doc_id"), F.col("size")], "size")
+    return df, schedule(spark, sources)
+
+
+def _filled(documents: DataFrame) -> DataFrame:
+    """The slots filled with words: the k-th slot of a source takes the k-th block of its documents.
+
+    One row for each block that a reading of a document touches, with the ``slot`` that takes the
+    block, null if none does, and the ``words`` that it takes there. ``DOCUMENT`` tells rows of
+    ``documents`` apart, equal ones too.
+    """
+    df, slots = _laid_out(documents)
+    numbered = _before(slots.table.withColumn("one", F.lit(1)), "source_no", F.floor(F.col("slot") / SLOTS_PER_GROUP), [F.col("slot")], "one")
+    numbered = numbered.select("source_no", "slot", F.col("before").alias("block"))
+    df = df.withColumn("reading", F.explode(F.sequence(F.lit(0), F.lit(MOST_REPEATS - 1))))
+    df = df.withColumn("start", F.col("before") + F.col("reading") * F.col("source_size"))
+    df = df.withColumn("end", F.col("start") + F.col("size"))
+    block = F.lit(slots.block).cast("long")
+    touched = F.sequence(F.floor(F.col("start") / block), F.floor(F.greatest(F.col("start"), F.col("end") - 1) / block))
+    df = df.withColumn("block", F.explode(touched)).join(numbered, ["source_no", "block"], "left")
+    words = F.least(F.col("end"), (F.col("block") + 1) * block) - F.greatest(F.col("start"), F.col("block") * block)
+    return df.withColumn("words", F.when(F.col("slot").isNotNull(), words).otherwise(0))
 
 
 def mix(documents: DataFrame) -> DataFrame:
     """Columns ``doc_id``, ``size``, ``source_size``, ``target`` and ``taken``, one row a document."""
-    df, _ = _laid_out(documents)
-    whole, rest = F.expr("given div greatest(source_size, 1)"), F.expr("given % greatest(source_size, 1)")
-    last = F.least(F.greatest(rest - F.col("before"), F.lit(0)), F.col("size"))
-    return df.select("doc_id", "size", "source_size", "target", (whole * F.col("size") + last).cast("long").alias("taken"))
+    columns = ["doc_id", "size", "source_size", "target"]
+    return _filled(documents).groupBy(*DOCUMENT, *columns).agg(F.sum("words").alias("taken")).select(*columns, "taken")
 
 
 def mixed_documents(documents: DataFrame) -> DataFrame:
@@ -135,16 +151,12 @@ def mixed_documents(documents: DataFrame) -> DataFrame:
     A document is there each time that the mix takes half of it or more. Rows that repeat an
     id and a size share what the mix takes of them.
     """
-    df, slots = _laid_out(documents)
-    last = F.expr("(given - 1 - before) div greatest(source_size, 1)")
-    df = df.where("size > 0").withColumn("reading", F.explode(F.when(last >= 0, F.sequence(F.lit(0).cast("long"), last)).otherwise(F.array(F.lit(0).cast("long")))))
-    df = df.withColumn("start", F.col("before") + F.col("reading") * F.col("source_size"))
-    df = df.withColumn("block", F.when(2 * (F.col("given") - F.col("start")) >= F.col("size"), F.floor(F.col("start") / slots.block)))
-    number = slots.table.withColumn("one", F.lit(1))
-    number = _before(number, "source_no", F.floor(F.col("slot") / SLOTS_PER_GROUP), [F.col("slot")], "one")
-    number = number.select("source_no", "slot", F.col("before").alias("block"))
-    placed = df.join(number, ["source_no", "block"], "left").groupBy("doc_id", "size").agg(
-        F.array_sort(F.collect_list("slot")).alias("slots"), F.count_if(F.col("reading") == 0).alias("rows")
+    readings = _filled(documents).where("size > 0").groupBy(*DOCUMENT, "doc_id", "size", "reading").agg(
+        F.sum("words").alias("taken"), F.min("slot").alias("slot")
+    )
+    begun = F.when(2 * F.col("taken") >= F.col("size"), F.col("slot"))
+    placed = readings.groupBy("doc_id", "size").agg(
+        F.array_sort(F.collect_list(begun)).alias("slots"), F.count_if(F.col("reading") == 0).alias("rows")
     )
     own = F.filter("slots", lambda slot, i: i % F.col("rows") == 0)
     plan = placed.select("doc_id", "size", F.explode(own).alias("slot")).alias("p")
