@@ -64,11 +64,12 @@ def load_page_files(spark: SparkSession, folder: str, table: str = f"{DATABASE}.
     use_utc(spark)
     ensure_checkpoint_dir(spark)
     root = root or new_run_dir(spark, "page_files")
-    entries = I.checked_entries(page_entries(read_page_files(spark, folder))).checkpoint()
+    pages = read_page_files(spark, folder)
+    entries = I.checked_entries(page_entries(pages)).checkpoint()
     I.page_status(entries).where("not is_array").select(*PAGE_KEY).write.parquet(f"{root}/unreadable")
     checked = I.elements_checked(entries)
     I.rejected_records(checked).select(*PAGE_KEY, "position", "reason").write.parquet(f"{root}/rejected")
-    columns = ISSUE_FIELDS + [f for f in read_page_files(spark, folder).schema.fields if f.name in PAGE_KEY]
+    columns = ISSUE_FIELDS + [f for f in pages.schema.fields if f.name in PAGE_KEY]
     schema = type(HISTORY_SCHEMA)(columns)
     catalog.create_table(spark, table, schema, f"{root}/issues", "The newest fetched record of every issue")
     catalog.insert(H.latest_per_id(I.accepted_records(checked)).select(*schema.fieldNames()), table)
