@@ -13,7 +13,7 @@ import regex
 import tiktoken
 from pyspark.sql import functions as F
 
-from trackerlake.llm import byte_bpe, language_id, license_notices, main_text, multiset_fingerprint, near_duplicates
+from trackerlake.llm import byte_bpe, jobs, language_id, license_notices, main_text, multiset_fingerprint, near_duplicates
 from trackerlake.llm import quality_divergence, secret_spans, site_quality, source_mix
 
 WORDS = "river stone lamp garden winter cloud bridge copper valley engine paper signal harbor meadow".split()
@@ -384,3 +384,11 @@ def test_byte_pairs_match_the_reference_library(spark):
     for row, text in zip(rows, [*texts, ""], strict=True):
         want = library.encode_ordinary(text)
         assert bytes(row.ids) == b"".join(i.to_bytes(4, "little") for i in want) and bytes(row.back).decode() == text
+
+
+def test_tokens_of_whole_texts_are_made_in_small_batches(spark, documents, tmp_path):
+    documents.write.parquet(str(tmp_path / "documents.parquet"))
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    spark.conf.set(setting, 10_000)
+    assert jobs.token_digests(spark, str(tmp_path)).count() == documents.count()
+    assert int(spark.conf.get(setting)) <= 1000
