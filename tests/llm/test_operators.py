@@ -8,6 +8,7 @@ import re
 import time
 from collections import Counter
 
+import numpy as np
 import pytest
 import regex
 import tiktoken
@@ -386,6 +387,29 @@ def test_byte_pairs_match_the_reference_library(spark):
         assert bytes(row.ids) == b"".join(i.to_bytes(4, "little") for i in want) and bytes(row.back).decode() == text
 
 
+@pytest.fixture(scope="module")
+def words():
+    """Made-up words that the vocabulary does not hold as one token."""
+    letters = np.random.default_rng(3).choice(list(b"etaoinshr"), (100_000, 12)).astype(np.uint8)
+    return [b" " + word.tobytes() for word in letters]
+
+
+def test_new_words_are_merged_about_as_fast_as_by_the_reference_library(words):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
+    vocabulary = byte_bpe.Vocabulary.read(path)
+    library = tiktoken.Encoding("own", pat_str=byte_bpe.SPLIT_PATTERN, mergeable_ranks=vocabulary.ranks, special_tokens={})
+    texts = [word.decode() for word in words]
+
+    def seconds(run):
+        start = time.process_time()
+        return run(), time.process_time() - start
+
+    ours, own = min((seconds(lambda: vocabulary.encode_pieces(words)) for _ in range(3)), key=lambda x: x[1])
+    theirs, other = min((seconds(lambda: [library.encode_ordinary(text) for text in texts]) for _ in range(3)), key=lambda x: x[1])
+    assert ours == [np.array(ids, dtype="<u4").tobytes() for ids in theirs]
+    assert own < 2 * other
+
+
 def test_tokens_of_whole_texts_are_made_in_small_batches(spark, documents, tmp_path):
     documents.write.parquet(str(tmp_path / "documents.parquet"))
     setting = "spark.sql.execution.arrow.maxRecordsPerBatch"

@@ -1,10 +1,10 @@
 """Byte-level BPE over whole texts, merged in bulk as numpy matrices.
 
-A text is cut by a split pattern, and each piece becomes a row of byte tokens.
-Rows of similar length share a padded matrix. In every round each row merges
+A text is cut by a split pattern, and each piece becomes a line of byte tokens.
+Pieces of similar length share a padded matrix. In every round each piece merges
 its leftmost pair of lowest rank, which is looked up in a hash table of token
-pairs, and closes the gap; rows without a pair left are finished. Pieces that
-occur again within a task are taken from a bounded memo.
+pairs, until no piece has a pair left. Pieces that occur again within a task are
+taken from a bounded memo.
 
 Token ids are packed as little-endian unsigned 32-bit integers, the usual
 format of token shards. A null or empty text has no ids and decodes to an
@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import base64
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
@@ -31,10 +32,11 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 SPACE_IN_RUN = regex.compile(r" \s|\s ")
 
 NO_MERGE = np.iinfo(np.int32).max
+NO_PAIR = np.iinfo(np.int64).max
 PAD = -1
 MEMO_PARTS = 300_000
 CHUNK_CHARS = 1_000_000
-MATRIX_CELLS = 2_000_000
+MATRIX_CELLS = 100_000
 LONG_ROW = 512
 
 
@@ -96,6 +98,7 @@ class Vocabulary:
         ]
         left, right, merged = np.array(pairs, dtype=np.int32).reshape(-1, 3).T
         self.merge = PairTable(left, right, merged)
+        self.byte_pairs = self.merge(np.repeat(self.byte_ids, 256), np.tile(self.byte_ids, 256))
 
     @classmethod
     def read(cls, path: str) -> Vocabulary:
@@ -114,48 +117,63 @@ class Vocabulary:
             elif piece:
                 buckets.setdefault(len(piece).bit_length(), []).append(i)
         for bucket in buckets.values():
-            width = max(len(pieces[i]) for i in bucket) + 1
+            width = max(len(pieces[i]) for i in bucket)
             step = 1 if width > LONG_ROW else max(1, MATRIX_CELLS // width)
             for start in range(0, len(bucket), step):
                 rows = bucket[start : start + step]
                 merged = self._merge_long if width > LONG_ROW else self._merge_rows
                 for i, ids in zip(rows, merged([pieces[i] for i in rows]), strict=True):
-                    out[i] = ids.astype("<u4").tobytes()
+                    out[i] = ids
         return out
 
-    def _merge_rows(self, pieces: list[bytes]) -> list[np.ndarray]:
-        """Merge all rows of one padded matrix, a pair a row and round."""
-        width = max(map(len, pieces)) + 1
-        ids = np.full((len(pieces), width), PAD, dtype=np.int32)
-        for row, piece in zip(ids, pieces, strict=True):
-            row[: len(piece)] = self.byte_ids[np.frombuffer(piece, dtype=np.uint8)]
-        ranks = self._pair_ranks(ids[:, :-1], ids[:, 1:])
-        out: list[np.ndarray] = [ids[0]] * len(pieces)
-        rows = np.arange(len(pieces))
-        while rows.size:
-            at = ranks.argmin(axis=1)
-            best = ranks[np.arange(len(rows)), at]
-            ended = best == NO_MERGE
-            for i in np.flatnonzero(ended):
-                out[rows[i]] = ids[i][ids[i] != PAD]
-            rows, ids, ranks, at, best = (x[~ended] for x in (rows, ids, ranks, at, best))
-            n, width = ids.shape
-            each = np.arange(n)
-            ids[each, at] = best
-            stay = np.ones(ids.shape, dtype=bool)
-            stay[each, at + 1] = False
-            ids = ids[stay].reshape(n, width - 1)
-            stay = np.ones(ranks.shape, dtype=bool)
-            stay[each, at] = False
-            ranks = ranks[stay].reshape(n, width - 2)
-            inner = np.flatnonzero(at < width - 2)
-            ranks[inner, at[inner]] = self._pair_ranks(ids[inner, at[inner]], ids[inner, at[inner] + 1])
-            inner = np.flatnonzero(at > 0)
-            ranks[inner, at[inner] - 1] = self._pair_ranks(ids[inner, at[inner] - 1], ids[inner, at[inner]])
-        return out
-
-    def _merge_long(self, pieces: list[bytes]) -> list[np.ndarray]:
-        """The same for one very long row, closing each gap in place."""
+    def _merge_rows(self, pieces: list[bytes]) -> list[bytes]:
+        """Merge all pieces of one padded matrix, a pair a piece and round.
+
+        Each piece is a column. Its tokens stay where they start, linked to the tokens
+        before and after them. The last row is padding, which every piece ends with.
+        """
+        n, sizes = len(pieces), np.fromiter(map(len, pieces), dtype=np.int64, count=len(pieces))
+        width = int(sizes.max()) + 1
+        place, each = np.arange(width)[:, None], np.arange(n)
+        letters = np.frombuffer(b"".join(pieces), dtype=np.uint8)
+        letters = letters[np.minimum(np.cumsum(sizes) - sizes + place, len(letters) - 1)]
+        ids = np.where(place < sizes, self.byte_ids[letters], PAD)
+        # The lowest of these is the leftmost pair of lowest rank.
+        order = np.full((width, n), NO_PAIR)
+        ranks = self.byte_pairs[letters[:-1].astype(np.int32) << 8 | letters[1:]]
+        np.copyto(order[:-1], ranks.astype(np.int64) * width + place[:-1], where=(ranks != NO_MERGE) & (place[1:] < sizes))
+        after = np.repeat(np.minimum(place + 1, width - 1), n, axis=1).ravel()
+        before = np.repeat(place - 1, n, axis=1).ravel()
+        flat_ids, flat_order = ids.ravel(), order.ravel()
+        while True:
+            best = order.min(axis=0)
+            columns = np.flatnonzero(best != NO_PAIR)
+            if not columns.size:
+                break
+            merged, at = np.divmod(best[columns], width)
+            here = at * n + columns
+            gone = after[here] * n + columns
+            right = after[gone]
+            next_ = right * n + columns
+            flat_ids[here], flat_ids[gone] = merged, PAD
+            flat_order[gone] = NO_PAIR
+            after[here], before[next_] = right, at
+            flat_order[here] = self._order(merged, flat_ids[next_], at, width)
+            left = before[here]
+            inner = np.flatnonzero(left >= 0)
+            left, previous = left[inner], left[inner] * n + columns[inner]
+            flat_order[previous] = self._order(flat_ids[previous], merged[inner], left, width)
+        stay = ids.T != PAD
+        ends = np.cumsum(stay.sum(axis=1)) * 4
+        packed = ids.T[stay].astype("<u4").tobytes()
+        return [packed[a:b] for a, b in pairwise([0, *ends.tolist()])]
+
+    def _order(self, left: np.ndarray, right: np.ndarray, at: np.ndarray, width: int) -> np.ndarray:
+        ranks = self._pair_ranks(left, right)
+        return np.where(ranks == NO_MERGE, NO_PAIR, ranks.astype(np.int64) * width + at)
+
+    def _merge_long(self, pieces: list[bytes]) -> list[bytes]:
+        """The same for one very long piece, closing each gap in place."""
         ids = np.append(self.byte_ids[np.frombuffer(pieces[0], dtype=np.uint8)], np.int32(PAD))
         ranks = self._pair_ranks(ids[:-1], ids[1:])
         size = len(ranks)
@@ -166,7 +184,7 @@ class Vocabulary:
             size -= 1
             near = np.arange(max(0, at - 1), min(size, at + 1))
             ranks[near] = self._pair_ranks(ids[near], ids[near + 1])
-        return [ids[:size]]
+        return [ids[:size].astype("<u4").tobytes()]
 
     def _pair_ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         ranks = self.merge(left.ravel(), right.ravel())
