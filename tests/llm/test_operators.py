@@ -6,6 +6,7 @@ import os
 import random
 import re
 import time
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -394,6 +395,16 @@ def words():
     return [b" " + word.tobytes() for word in letters]
 
 
+def test_new_words_are_merged_in_little_memory(words):
+    vocabulary = byte_bpe.Vocabulary.read(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))
+    tracemalloc.start()
+    try:
+        vocabulary.encode_pieces(words)
+        assert tracemalloc.get_traced_memory()[1] < 30e6
+    finally:
+        tracemalloc.stop()
+
+
 def test_new_words_are_merged_about_as_fast_as_by_the_reference_library(words):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
     vocabulary = byte_bpe.Vocabulary.read(path)

@@ -18,7 +18,7 @@ from collections.abc import Iterator
 from itertools import pairwise
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 import regex
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
@@ -34,8 +34,8 @@ SPACE_IN_RUN = regex.compile(r" \s|\s ")
 NO_MERGE = np.iinfo(np.int32).max
 NO_PAIR = np.iinfo(np.int64).max
 PAD = -1
-MEMO_PARTS = 300_000
-CHUNK_CHARS = 1_000_000
+MEMO_PARTS = 150_000
+CHUNK_CHARS = 250_000
 MATRIX_CELLS = 100_000
 LONG_ROW = 512
 
@@ -196,8 +196,8 @@ def encode(spark: SparkSession, vocabulary: Vocabulary, text: Column) -> Column:
     """The token ids of ``text``, packed as little-endian unsigned 32-bit integers."""
     shared = share(spark, vocabulary)
 
-    @F.pandas_udf("binary")
-    def packed_ids(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    @F.arrow_udf("binary")
+    def packed_ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         vocabulary, split, memo = shared(), regex.compile(SPLIT_PATTERN), {}
         for texts in batches:
             out: list[bytes] = []
@@ -211,7 +211,7 @@ def encode(spark: SparkSession, vocabulary: Vocabulary, text: Column) -> Column:
                 out.extend(b"".join(map(memo.__getitem__, p)) for p in parts)
                 if len(memo) > MEMO_PARTS:
                     memo.clear()
-            yield pd.Series(out, dtype=object)
+            yield pa.array(out, pa.binary())
 
     return packed_ids(F.coalesce(text, F.lit("")))
 
@@ -220,11 +220,12 @@ def decode(spark: SparkSession, vocabulary: Vocabulary, ids: Column) -> Column:
     """The bytes that packed token ids stand for."""
     shared = share(spark, vocabulary.tokens)
 
-    @F.pandas_udf("binary")
-    def text_bytes(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    @F.arrow_udf("binary")
+    def text_bytes(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         token = shared().__getitem__
         for packed in batches:
-            yield pd.Series([b"".join(map(token, np.frombuffer(x, dtype="<u4").tolist())) for x in packed], dtype=object)
+            texts = (b"".join(map(token, np.frombuffer(ids.as_buffer(), dtype="<u4").tolist())) for ids in packed)
+            yield pa.array(texts, pa.binary())
 
     return text_bytes(F.coalesce(ids, F.lit(b"")))
 
@@ -241,13 +242,13 @@ def _parts(text: str, split: regex.Pattern) -> list[str]:
     return [first, *map(" ".__add__, rest)]
 
 
-def _chunks(texts: pd.Series) -> Iterator[list[str]]:
+def _chunks(texts: pa.Array) -> Iterator[list[str]]:
     """Runs of texts of about CHUNK_CHARS characters, so that few pieces are held at once."""
     chunk: list[str] = []
     size = 0
     for text in texts:
-        chunk.append(text)
-        size += len(text)
+        chunk.append(text.as_py())
+        size += len(chunk[-1])
         if size >= CHUNK_CHARS:
             yield chunk
             chunk, size = [], 0
