@@ -8,6 +8,7 @@ import re
 import time
 import tracemalloc
 from collections import Counter
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -16,7 +17,7 @@ import tiktoken
 from pyspark.sql import functions as F
 
 from trackerlake.llm import byte_bpe, jobs, language_id, license_notices, main_text, multiset_fingerprint, near_duplicates
-from trackerlake.llm import quality_divergence, secret_spans, site_quality, source_mix
+from trackerlake.llm import quality_divergence, secret_spans, site_quality, source_mix, storage
 
 WORDS = "river stone lamp garden winter cloud bridge copper valley engine paper signal harbor meadow".split()
 SCHEMA = "doc_id bigint, text string, lang string, source string, node string, row int"
@@ -421,6 +422,19 @@ def test_new_words_are_merged_about_as_fast_as_by_the_reference_library(words):
     assert own < 2 * other
 
 
+def test_stored_steps_leave_no_shuffle_files(spark, tmp_path):
+    def shuffle_files():
+        folders = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirsString()
+        return {f for folder in folders for f in Path(folder).rglob("shuffle_*.data")}
+
+    before = shuffle_files()
+    counts = storage.store(spark.range(1000).groupBy((F.col("id") % 7).alias("rest")).count(), "counts")
+    until = time.time() + 20
+    while (left := shuffle_files() - before) and time.time() < until:
+        time.sleep(0.2)
+    assert not left and counts.count() == 7
+
+
 def test_tokens_of_whole_texts_are_made_in_small_batches(spark, documents, tmp_path):
     documents.write.parquet(str(tmp_path / "documents.parquet"))
     setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
