@@ -6,6 +6,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -64,6 +65,30 @@ def test_repeated_passages_of_odd_rows(spark):
     assert repeated_passages.without_repeats(empty).count() == 0
 
 
+def test_shared_anchors_stand_under_several_ids():
+    columns = {"anchor": [1, 2, 2, 3, 3, 4, 4, 4, 5], "at": range(9), "id": [7, 7, 7, 8, 7, 9, 7, 7, 7], "text_no": [0] * 9}
+    places = pa.RecordBatch.from_pydict({name: list(values) for name, values in columns.items()})
+    batches = iter([places, places.slice(0, 0), places.slice(1, 2)])
+    kept = [batch["at"].to_pylist() for batch in repeated_passages.shared_places(batches)]
+    # The anchors at the edges of a batch stay, since other batches may hold more of their places.
+    assert kept == [[0, 3, 4, 5, 6, 7, 8], [], [1, 2]]
+
+
+@pytest.mark.parametrize("at_once", [1, 7])
+def test_passages_repeated_everywhere_are_found_in_any_batches(spark, at_once):
+    rng = random.Random(4)
+    everywhere = words(rng, 24)
+    texts = {i: " ".join(words(rng, i % 5) + everywhere + words(rng, i % 3)) for i in range(40)}
+    df = spark.createDataFrame(list(texts.items()), "doc_id bigint, text string")
+    before = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", at_once)
+    try:
+        found = {r.doc_id: (r.n_words, r.n_removed, r.kept) for r in repeated_passages.without_repeats(df).collect()}
+    finally:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", before)
+    assert found == plain_removal(texts)
+
+
 def plain_search(texts, items, depth):
     terms = {i: re.findall(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+", re.sub("[A-Z]", lambda m: m[0].lower(), t or "")) for i, t in texts.items()}
     n = sum(map(bool, terms.values()))

@@ -7,8 +7,9 @@ Not every window is compared. COVER holds places modulo PERIOD such that any two
 equal windows, wherever they start, have an equal run of words at the same
 distance from their starts, both at cover places. So:
 
-1. Runs of ANCHOR words are hashed at cover places only (4 of 13), and the hashes
-   that occur twice or more are kept: the shared anchors.
+1. Runs of ANCHOR words are hashed at cover places only (4 of 13). Sorted by hash,
+   equal ones are neighbours, and those that stand under several ids are kept: the
+   shared anchors.
 2. A shared anchor extends to the windows that hold it at a cover distance.
    Only these are hashed as a whole, and the smallest id of each hash is found.
 3. A document's windows whose smallest id is another one's are marked in its text.
@@ -95,6 +96,20 @@ def _anchors(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         yield _lists(found)
 
 
+def shared_places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Of places sorted by ``anchor``, those whose anchor stands under more than one id.
+
+    The first and the last anchor of a batch may go on in another one. They always
+    stay: an anchor too many only costs a comparison of its windows.
+    """
+    for batch in batches:
+        ids = batch["id"].to_numpy()
+        _, starts, sizes = np.unique(batch["anchor"].to_numpy(), return_index=True, return_counts=True)
+        shared = np.minimum.reduceat(ids, starts) < np.maximum.reduceat(ids, starts)
+        shared[:1] = shared[-1:] = True
+        yield batch.select(["id", "text_no", "at"]).filter(pa.array(np.repeat(shared, sizes)))
+
+
 @F.arrow_udf(T.ArrayType(T.LongType()))
 def _windows(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
     numbers = WordNumbers()
@@ -150,9 +165,10 @@ def repeated_windows(documents: DataFrame) -> DataFrame:
     key = ["id", "text_no"]
     texts = documents.select(*_document())
     anchors = store(texts.select(*key, _anchors("text").alias("anchors")), "anchors")
-    counts = anchors.select(F.explode("anchors").alias("anchor")).groupBy("anchor").count()
-    shared = store(counts.where("count > 1").select("anchor"), "shared-anchors")
-    places = anchors.select(*key, F.posexplode("anchors").alias("at", "anchor")).join(shared, "anchor")
+    places = anchors.select(*key, F.posexplode("anchors").alias("at", "anchor")).select("anchor", "at", *key)
+    # Ranges of places, not of anchors alone, so that many tasks share an anchor that stands everywhere.
+    places = places.repartitionByRange("anchor", "id", "at").sortWithinPartitions("anchor")
+    places = places.mapInArrow(shared_places, "id bigint, text_no bigint, at int")
     places = store(places.groupBy(key).agg(F.collect_set("at").alias("at")), "shared-places")
 
     windows = texts.join(places, key).select(*key, F.explode(_windows("text", "at")).alias("window"))
