@@ -3,7 +3,10 @@
 import datetime as dt
 import tempfile
 
+import pytest
+
 from trackerlake.operators import history as H
+from trackerlake.plans import store as stores
 from trackerlake.plans.store import VersionedHistory
 from trackerlake.schemas import HISTORY_SCHEMA, ISSUE_COLUMNS
 
@@ -40,3 +43,26 @@ def test_delta_commits_equal_full_apply(spark):
     assert _rows(store.read()) == _rows(full)
     assert [kind for _, kind, _ in store.log()] == ["load", "load", "snapshot"]
     assert _rows(store.read(1)) != _rows(full)
+
+
+@pytest.mark.parametrize("limit, scans", [(10, 1), (0, 2)])
+def test_closures_end_only_open_rows_that_are_older(spark, monkeypatch, limit, scans):
+    """Few closures are applied in one scan of the stored rows, many to its open rows only, with the same result."""
+    monkeypatch.setattr(stores._close_open_rows, "__defaults__", (limit,))
+    end, start = D1 + dt.timedelta(1), D1 + dt.timedelta(2)
+    base_dir = tempfile.mkdtemp(prefix="run-base-", dir="/tmp")
+    base = [issue(1), issue(1), issue(1, end=end), issue(2), issue(2, end=end), issue(None), issue(None, end=end)]
+    spark.createDataFrame(base, HISTORY_SCHEMA).write.mode("overwrite").parquet(base_dir)
+    store = VersionedHistory(spark, tempfile.mkdtemp(prefix="run-store-", dir="/tmp"), base=base_dir)
+    for k, closing in enumerate((start, start + dt.timedelta(1))):
+        record = issue(1, comments=k + 2)
+        classified = spark.createDataFrame([record], HISTORY_SCHEMA).selectExpr("*", "'changed' AS change_class")
+        store.publish_load(classified, closing, f"load {k}")
+    found = store.read()
+    last = start + dt.timedelta(1)
+    expected = [issue(1, end=start), issue(1, end=start), issue(1, end=end), *base[3:],
+                issue(1, comments=2, start=start, end=last), issue(1, comments=3, start=last)]
+    assert sorted(map(str, found.select(*HISTORY_SCHEMA.fieldNames()).collect())) == sorted(
+        map(str, spark.createDataFrame(expected, HISTORY_SCHEMA).collect()))
+    plan = found._jdf.queryExecution().optimizedPlan()
+    assert plan.collectLeaves().mkString("\n").count("effective_end_date") == 2 * scans  # the stored and the opened rows

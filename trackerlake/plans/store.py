@@ -164,20 +164,18 @@ class VersionedHistory:
 def _close_open_rows(rows: DataFrame, closed: DataFrame, limit: int = BROADCAST_CLOSURES_LIMIT) -> DataFrame:
     """Set the end of each open row to its id's first closure committed after the row's own version.
 
-    Rows that already have an end are not joined at all; the closures are
-    grouped per id (one short, ordered list each) and broadcast only when
-    their count is within ``limit``.
+    The closures are grouped per id (one short, ordered list each). Up to
+    ``limit`` of these are broadcast, and one scan of the rows is enough. More
+    need a shuffle, which the rows that already have an end are kept out of.
     """
-    ended = rows.where(F.col("effective_end_date").isNotNull())
-    open_rows = rows.where(F.col("effective_end_date").isNull())
     per_id = closed.groupBy("id").agg(F.array_sort(F.collect_list(F.struct("_v", "closed_at"))).alias("_closes"))
+    later = F.filter("_closes", lambda c: c["_v"] > F.col("_v"))
+    end = F.coalesce("effective_end_date", F.try_element_at(later, F.lit(1))["closed_at"])
     if per_id.count() <= limit:
-        per_id = F.broadcast(per_id)
-    joined = open_rows.join(per_id, "id", "left").withColumn(
-        "effective_end_date",
-        F.try_element_at(F.filter("_closes", lambda c: c["_v"] > F.col("_v")), F.lit(1))["closed_at"],
-    ).drop("_closes")
-    return ended.unionByName(joined)
+        return rows.join(F.broadcast(per_id), "id", "left").withColumn("effective_end_date", end).drop("_closes")
+    ended = rows.where(F.col("effective_end_date").isNotNull())
+    open_rows = rows.where(F.col("effective_end_date").isNull())
+    return ended.unionByName(open_rows.join(per_id, "id", "left").withColumn("effective_end_date", end).drop("_closes"))
 
 
 def write_for_version(rows: DataFrame, path: str, version: int) -> None:
