@@ -157,6 +157,27 @@ def test_hard_negatives_equal_a_comparison_of_all_pairs(spark, size):
     assert hard_negatives.mine(df.limit(0), F.col("id") % 10 == 0).count() == 0
 
 
+@pytest.mark.parametrize("scale", [1, 2**20])
+def test_rows_are_compared_once_for_all_positives_of_an_anchor(monkeypatch, scale):
+    rng = np.random.default_rng(2)
+    vectors, labels = rng.integers(-99, 99, size=(700, 8)) * scale, rng.integers(3, size=700)
+    vectors[300:320] = vectors[0]
+    rows = hard_negatives.Batch(np.arange(700), labels, vectors, hard_negatives.encode(vectors.astype(float)))
+    anchors = hard_negatives.Batch(*(x[:300] for x in rows[:3]), None)
+    positives = hard_negatives.find_positives(iter([rows]), anchors, 5)
+    compared, intervals = [], hard_negatives.score_intervals
+    monkeypatch.setattr(hard_negatives, "score_intervals", lambda a, codes: compared.append(len(a)) or intervals(a, codes))
+    positives = positives[np.argsort(positives[:, 0], kind="stable")][2:]  # the first anchor has fewer than the others
+    found = hard_negatives.find_negatives(iter([rows]), anchors, positives[:, :2], 5)
+    assert sum(compared) == 300
+    expected = set()
+    for pair, (a, positive, _) in enumerate(positives.tolist()):
+        scores = (vectors @ vectors[a]).tolist()
+        near = [(-s, i) for i, s in enumerate(scores) if labels[i] != labels[a] and 80 * positive <= 100 * s <= 100 * positive]
+        expected |= {(pair, -s, i) for s, i in sorted(near)[:5]}
+    assert len(found) == len(expected) and set(map(tuple, found.tolist())) == expected
+
+
 def test_intervals_hold_the_true_scores():
     rng = np.random.default_rng(1)
     rows, anchors = (np.floor(256 * rng.normal(size=(n, 64)) / 8) for n in (500, 40))

op13_hard_negatives: compare a row once for all positives of an anchor

Symptom: Mining hard negatives took far more CPU than reading and comparing the vectors needs, and the time grew faster than the table.
Evidence: 42 of about 49 task seconds went to the search for negatives. It compared each row again for every positive of an anchor, paired the vectors one by one for the scores, and sorted the lists of all anchors again for each block.
Fix: A row is now compared and scored once for an anchor and then offered to each of its positives. When many rows of a block pass the one-bit codes, one matrix product gives their exact scores. Each block of anchors sorts only its own lists.
Effect: at 0.6 GB of input CPU 274 -> 196 s, shuffle 0.04 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 0.07 -> 0.07 GB, longest task 12 -> 4 s, peak JVM execution memory of a task 38 -> 38 MB; at 6 GB of input CPU 15921 -> 1412 s, shuffle 0.03 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 0.68 -> 0.68 GB, longest task 1321 -> 63 s, peak JVM execution memory of a task 44 -> 44 MB; with hot keys, at 0.6 GB of input CPU 258 -> 178 s, shuffle 0.03 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 0.06 -> 0.06 GB, longest task 8 -> 4 s, peak JVM execution memory of a task 38 -> 38 MB.

@@ -22,6 +22,7 @@ id are rows of their own, but none is a positive of its own id.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import cache
 from itertools import batched
 from typing import NamedTuple
 
@@ -40,6 +41,8 @@ ANCHORS_AT_ONCE = 20_000
 # Rows and anchors whose intervals a task holds at once.
 ROWS, ANCHORS = 2048, 256
 PAIRS = 1 << 16
+# One pair costs as much by itself as this many in a matrix product.
+SPARSE = 16
 ANCHOR_BITS = 8
 
 
@@ -51,6 +54,7 @@ class Codes(NamedTuple):
     alignment: np.ndarray
 
 
+@cache
 def rotation(size: int) -> np.ndarray:
     """A random orthogonal matrix, the same in every task."""
     return np.linalg.qr(np.random.default_rng(13).standard_normal((size, size)))[0]
@@ -77,11 +81,11 @@ def score_intervals(anchors: np.ndarray, codes: Codes) -> tuple[np.ndarray, np.n
     low, high = turned.min(axis=1, keepdims=True), turned.max(axis=1, keepdims=True)
     unit = np.maximum((high - low) / (2**ANCHOR_BITS - 1), 1e-300)
     steps = np.rint((turned - low) / unit).astype(np.int64)
-    ones = np.zeros((len(anchors), len(codes.bits)))
+    ones = np.zeros((len(anchors), len(codes.bits)), dtype=np.int32)
     for bit in range(ANCHOR_BITS):
         plane = _packed(steps >> bit & 1 == 1)
         for word in range(plane.shape[1]):
-            ones += np.bitwise_count(plane[:, word, None] & codes.bits[None, :, word]).astype(float) * 2**bit
+            ones += np.bitwise_count(plane[:, word, None] & codes.bits[None, :, word]).astype(np.int32) << bit
     positive = np.bitwise_count(codes.bits).sum(axis=1, dtype=np.int64)
     rounded = low + steps * unit
     product = (2 * (ones * unit + positive * low) - rounded.sum(axis=1, keepdims=True)) / np.sqrt(size)
@@ -131,41 +135,73 @@ def _batches(batches: Iterator[pa.RecordBatch]) -> Iterator[Batch]:
             yield Batch(ids.to_numpy(), labels.to_numpy(), vectors, encode(vectors.astype(float)))
 
 
-def _scores(anchors: Batch, a: np.ndarray, rows: Batch, r: np.ndarray) -> np.ndarray:
-    """The scores of pairs of places, some at a time, since most rows of a block can be among them."""
+def _scores(anchors: np.ndarray, a: np.ndarray, rows: np.ndarray, r: np.ndarray) -> np.ndarray:
+    """The scores of pairs of places.
+
+    When many pairs of a block are left, one matrix product is cheaper than pairing
+    vectors. It is taken if floats hold every sum exactly.
+    """
+    if len(a) * SPARSE > len(anchors) * len(rows):
+        x, y = anchors.astype(float), rows.astype(float)
+        if np.abs(x).max() * np.abs(y).max() * x.shape[1] < 2**53:
+            return (x @ y.T)[a, r].astype(np.int64)
     parts = range(0, len(a), PAIRS)
-    scores = [np.einsum("ij,ij->i", anchors.vectors[a[i : i + PAIRS]], rows.vectors[r[i : i + PAIRS]]) for i in parts]
+    scores = [np.einsum("ij,ij->i", anchors[a[i : i + PAIRS]], rows[r[i : i + PAIRS]]) for i in parts]
     return np.concatenate([np.empty(0, dtype=np.int64), *scores])
 
 
+def _parts(n: int) -> list[slice]:
+    return [slice(at, min(at + ANCHORS, n)) for at in range(0, n, ANCHORS)]
+
+
+def _joined(best: list[Ranked], starts: list[int]) -> np.ndarray:
+    """The rows of all parts, whose lists are numbered from ``starts``."""
+    return np.concatenate([np.empty((0, 3), dtype=np.int64), *(b.rows + [start, 0, 0] for b, start in zip(best, starts, strict=True))])
+
+
 def find_positives(batches: Iterator[Batch], anchors: Batch, depth: int) -> np.ndarray:
     """Rows (place of the anchor, score, id) of the same label."""
-    best = Ranked(len(anchors.ids), depth)
+    parts = _parts(len(anchors.ids))
+    best = [Ranked(part.stop - part.start, depth) for part in parts]
     for rows in batches:
-        for at in range(0, len(anchors.ids), ANCHORS):
-            part = slice(at, at + ANCHORS)
-            _, high = score_intervals(anchors.vectors[part].astype(float), rows.codes)
+        for part, found in zip(parts, best, strict=True):
+            vectors = anchors.vectors[part]
+            _, high = score_intervals(vectors.astype(float), rows.codes)
             may = (anchors.labels[part, None] == rows.labels) & (anchors.ids[part, None] != rows.ids)
-            a, r = np.nonzero(may & (high >= best.least[part, None]))
-            best.offer(a + at, _scores(anchors, a + at, rows, r), rows.ids[r])
-    return best.rows
+            a, r = np.nonzero(may & (high >= found.least[:, None]))
+            found.offer(a, _scores(vectors, a, rows.vectors, r), rows.ids[r])
+    return _joined(best, [part.start for part in parts])
 
 
 def find_negatives(batches: Iterator[Batch], anchors: Batch, positives: np.ndarray, depth: int) -> np.ndarray:
-    """Rows (place in ``positives``, score, id) of other labels. ``positives`` holds the anchor's place and the score."""
-    best = Ranked(len(positives), depth)
-    floor = -(-LEAST_PERCENT * positives[:, 1] // 100)
+    """Rows (place in ``positives``, score, id) of other labels.
+
+    ``positives`` holds the anchor's place and the score, in order of the places. A row is
+    scored once for an anchor and then offered to each of its positives.
+    """
+    owners, first, counts = np.unique(positives[:, 0], return_index=True, return_counts=True)
+    score, floor = positives[:, 1], -(-LEAST_PERCENT * positives[:, 1] // 100)
+    parts, ends = _parts(len(owners)), np.append(first, len(positives))
+    lists = [slice(ends[part.start], ends[part.stop]) for part in parts]
+    best = [Ranked(pairs.stop - pairs.start, depth) for pairs in lists]
     for rows in batches:
-        for at in range(0, len(positives), ANCHORS):
-            owner, score = positives[at : at + ANCHORS].T
-            low, high = score_intervals(anchors.vectors[owner].astype(float), rows.codes)
-            least = np.maximum(best.least[at : at + ANCHORS], floor[at : at + ANCHORS])
-            may = (anchors.labels[owner][:, None] != rows.labels) & (low <= score[:, None]) & (high >= least[:, None])
-            p, r = np.nonzero(may)
-            scores = _scores(anchors, owner[p], rows, r)
-            fits = (floor[p + at] <= scores) & (scores <= score[p])
-            best.offer(p[fits] + at, scores[fits], rows.ids[r[fits]])
-    return best.rows
+        for part, pairs, found in zip(parts, lists, best, strict=True):
+            owner, start, count = owners[part], first[part] - pairs.start, counts[part]
+            least = np.minimum.reduceat(np.maximum(found.least, floor[pairs]), start)
+            most = np.maximum.reduceat(score[pairs], start)
+            vectors = anchors.vectors[owner]
+            low, high = score_intervals(vectors.astype(float), rows.codes)
+            may = (anchors.labels[owner, None] != rows.labels) & (low <= most[:, None]) & (high >= least[:, None])
+            a, r = np.nonzero(may)
+            scores = _scores(vectors, a, rows.vectors, r)
+            near = (least[a] <= scores) & (scores <= most[a])
+            a, r, scores = a[near], r[near], scores[near]
+            for k in range(count.max()):
+                has = np.flatnonzero(k < count[a])
+                pair, reached = start[a[has]] + k, scores[has]
+                fits = (floor[pairs][pair] <= reached) & (reached <= score[pairs][pair]) & (found.least[pair] <= reached)
+                found.offer(pair[fits], reached[fits], rows.ids[r[has[fits]]])
+    return _joined(best, [pairs.start for pairs in lists])
 
 
 def _first(found: DataFrame, key: str, depth: int) -> DataFrame:
@@ -209,6 +245,7 @@ def mine(
 
         found = _first(dealt.mapInArrow(same_label, "anchor bigint, score bigint, id bigint"), "anchor", positives)
         found = found.select("anchor", "score", "id").toPandas().to_numpy(dtype=np.int64).reshape(-1, 3)
+        found = found[np.argsort(found[:, 0], kind="stable")]
         pairs = share(spark, found[:, :2])
 
         def other_labels(batches: Iterator[pa.RecordBatch], shared=shared, pairs=pairs) -> Iterator[pa.RecordBatch]:
